@@ -144,8 +144,14 @@ def interval_join(
     if delay is not None:
         left = left.withWatermark(left_time, delay)
         right = right.withWatermark(right_time, delay)
-    cond = (left[left_key] == right[right_key]) & within_interval(
-        right[right_time], left[left_time], bound
+    # Null keys never match. Spark's streaming join looks partners up by key, so two null
+    # keys would find each other in state; the explicit checks reject such pairs, which
+    # then count as unmatched on both preserved sides.
+    cond = (
+        (left[left_key] == right[right_key])
+        & left[left_key].isNotNull()
+        & right[right_key].isNotNull()
+        & within_interval(right[right_time], left[left_time], bound)
     )
     return left.join(right, cond, how)
 

@@ -87,19 +87,24 @@ def _fold_last_n(n: int, fields: Sequence[str]):
 
 
 def history_last_n_stream(
-    events: DataFrame, n: int = 100, key: str = "key", fields: Sequence[str] = EVENT_FIELDS
+    events: DataFrame,
+    n: int = 100,
+    key: str = "key",
+    fields: Sequence[str] = EVENT_FIELDS,
+    mode: str = "Update",
 ) -> DataFrame:
     """Streaming newest-``n`` history per key; state holds at most ``n`` events per key.
 
-    Emits, in ``update`` mode, each key that got data with its running total and its newest
-    ``n`` events ascending by counter.
+    Each batch emits every key that got data with its running total and its newest ``n``
+    events ascending by counter. In ``Append`` mode the emitted rows go to any append sink;
+    a key's latest row is the one with the largest ``total``, which only grows.
     """
     state_schema = "total BIGINT, events STRING"
     return events.groupBy(F.col(key)).applyInPandasWithState(
         _fold_last_n(n, fields),
         last_n_schema(fields),
         state_schema,
-        "Update",
+        mode,
         GroupStateTimeout.NoTimeout,
     )
 

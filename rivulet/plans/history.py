@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators.state import history_last_n_stream, keyed_history as _keyed_history
 from rivulet.plans.context import JobRun
@@ -25,7 +26,11 @@ def history_last_n(spark: SparkSession, tables: str, n: int = 100, key: str = "k
     events per key and survives every restart of the replay."""
     run = JobRun(spark, tables, "history_last_n")
     replay = run.replay("history_events")
-    hist = history_last_n_stream(replay.stream(), n=n, key=key)
-    spec = run.group.to_changelog("history_last_n", hist, "update")
+    hist = history_last_n_stream(replay.stream(), n=n, key=key, mode="Append")
+    spec = run.group.to_table("history_last_n", hist)
     run_replay(run.group, [replay])
-    return latest_per_key(read_changelog(spark, spec.path, hist.schema), ["key"])
+    emitted = run.read(spec.path)
+    latest = emitted.groupBy("key").agg(
+        F.max_by(F.struct("total", "events"), F.col("total")).alias("_last")
+    )
+    return latest.select("key", "_last.total", "_last.events")

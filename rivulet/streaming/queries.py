@@ -3,9 +3,12 @@
 Every query gets the checkpoint ``<run folder>/checkpoints/<query name>``; names and
 checkpoint paths are checked for clashes (within the group and against queries already
 active in the session) before any query starts, so one bad query can never take another's
-checkpoint. A group runs either until stopped, or bounded: each call of ``run`` starts every
-query, lets it drain what is available, and stops it, so the next call resumes from the
-committed offsets and state. When one query fails, the failure is recorded with its error
+checkpoint. A group runs either until stopped (``start``, each query under its own
+trigger: default, processing-time interval, available-now or continuous), or bounded: each
+call of ``run`` starts every query with Spark's available-now trigger, which processes what
+has landed and stops by itself, so the next call resumes from the committed offsets and
+state. A trigger interval only moves batch boundaries, so a bounded run gives the same
+result as the deployed query. When one query fails, the failure is recorded with its error
 text, the sibling queries are stopped cleanly, and the error is raised.
 """
 
@@ -50,7 +53,6 @@ class QuerySpec:
     checkpoint: str
     path: str | None
     trigger: dict | None
-    bounded_by_trigger: bool
 
 
 @dataclass
@@ -78,10 +80,7 @@ class QueryGroup:
         if any(s.checkpoint == ckpt for s in self.specs):
             raise ValueError(f"checkpoint {ckpt!r} is used twice")
         writer = writer.queryName(name).option("checkpointLocation", ckpt)
-        if trigger is not None:
-            writer = writer.trigger(**trigger)
-        bounded = bool(trigger) and ("availableNow" in trigger or "once" in trigger)
-        spec = QuerySpec(name, writer, ckpt, path, trigger, bounded)
+        spec = QuerySpec(name, writer, ckpt, path, trigger)
         self.specs.append(spec)
         return spec
 
@@ -136,9 +135,13 @@ class QueryGroup:
             raise ValueError(f"queries already active with these names: {sorted(clash)}")
 
     def start(self) -> list[StreamingQuery]:
-        """Start every query and leave it running (for unbounded sources)."""
+        """Start every query under its own trigger and leave it running."""
         self._check_active()
-        return [s.writer.start() for s in self.specs]
+        out = []
+        for s in self.specs:
+            writer = s.writer if s.trigger is None else s.writer.trigger(**s.trigger)
+            out.append(writer.start())
+        return out
 
     def run(self) -> None:
         """Start every query, drain what is available, stop; resumable from checkpoints."""
@@ -146,12 +149,9 @@ class QueryGroup:
         started: list[tuple[QuerySpec, StreamingQuery]] = []
         try:
             for spec in self.specs:
-                started.append((spec, spec.writer.start()))
+                started.append((spec, spec.writer.trigger(availableNow=True).start()))
             for spec, query in started:
-                if spec.bounded_by_trigger:
-                    query.awaitTermination()
-                else:
-                    query.processAllAvailable()
+                query.awaitTermination()
         except Exception as exc:
             failed = self._record(started, exc)
             raise QueryFailed(failed, str(exc)) from exc
