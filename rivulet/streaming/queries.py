@@ -144,12 +144,26 @@ class QueryGroup:
         return out
 
     def run(self) -> None:
-        """Start every query, drain what is available, stop; resumable from checkpoints."""
+        """Start every query, drain what is available, stop; resumable from checkpoints.
+
+        Bounded runs skip Spark's no-data micro-batches, which exist only to evict state as
+        the watermark moves while no data arrives: the next run's data batch evicts the
+        same state, and whatever is left at the end is read by the flush. This halves the
+        batches of a bounded replay without changing any result.
+        """
         self._check_active()
         started: list[tuple[QuerySpec, StreamingQuery]] = []
+        conf = self.spark.conf
+        key = "spark.sql.streaming.noDataMicroBatches.enabled"
+        before = conf.get(key, None)
         try:
+            conf.set(key, "false")
             for spec in self.specs:
                 started.append((spec, spec.writer.trigger(availableNow=True).start()))
+            if before is None:
+                conf.unset(key)
+            else:
+                conf.set(key, before)
             for spec, query in started:
                 query.awaitTermination()
         except Exception as exc:
