@@ -7,6 +7,9 @@ In a streaming query the running totals live in Spark's state store.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,15 @@ def window_counts(
     )
 
 
+def _distinct_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen = None
+    for pdf in batches:
+        both = pdf if seen is None else pd.concat([seen, pdf], ignore_index=True)
+        seen = both.drop_duplicates()
+    if seen is not None and len(seen):
+        yield seen
+
+
 def distinct_groups_sql(
     spark: SparkSession, records: DataFrame, key: str = "key", view: str = "record_keys"
 ) -> DataFrame:
@@ -49,8 +61,12 @@ def distinct_groups_sql(
 
     The view holds the stream's keys after de-duplication (a stateful de-duplication, which
     Spark allows below an aggregation), and SQL counts its rows. Run it in ``complete`` mode.
+    Spark's streaming de-duplication has no map-side step, so each partition first drops
+    its own repeated keys: a key carried by a third of all rows reaches the shuffle once per
+    partition, not once per row.
     """
-    keys = records.where(F.col(key).isNotNull()).select(F.col(key).alias("k")).dropDuplicates()
+    keys = records.where(F.col(key).isNotNull()).select(F.col(key).alias("k"))
+    keys = keys.mapInPandas(_distinct_in_partition, keys.schema).dropDuplicates()
     keys.createOrReplaceTempView(view)
     return spark.sql(f"SELECT count(*) AS groups FROM {view}")
 

@@ -23,7 +23,9 @@ from pyspark.sql.types import StringType
 from rivulet.functions import parse_int_id, within_interval
 
 LOOKUP_KEY = "_lookup_key"
+SALT = "_salt"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_SALTS = 16
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -47,6 +49,15 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTE
     return F.broadcast(table) if measured_bytes(table) <= max_bytes else table
 
 
+def _salted(stream: DataFrame, keyed: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Spread each key over ``salts`` partitions: stream rows get a salt from a hash of the
+    row (stable when a task is retried), lookup rows are copied once per salt."""
+    row_hash = F.xxhash64(*[F.col(c) for c in stream.columns])
+    s = stream.withColumn(SALT, F.pmod(row_hash, F.lit(salts)))
+    k = keyed.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return s, k
+
+
 def keyed_lookup(table: DataFrame, id_col: str = "id") -> DataFrame:
     """The lookup with its text id parsed to a number (null when unusable)."""
     return table.withColumn(LOOKUP_KEY, parse_int_id(id_col))
@@ -60,6 +71,7 @@ def lookup_join(
     how: str = "inner",
     table_first: bool = False,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Join a stream (or batch) to a static lookup on ``stream_key = int(trim(table_id))``.
 
@@ -67,15 +79,25 @@ def lookup_join(
     ``inner`` or ``right`` when ``table_first``. Null stream keys and unusable ids match
     nothing. Stream columns come first unless ``table_first``; the table's columns are
     returned exactly as stored.
+
+    A lookup measured under ``max_broadcast_bytes`` is broadcast, so the stream is never
+    shuffled. A larger one is joined by shuffle with salted keys: a department holding a
+    large share of the events is spread over ``salts`` tasks instead of one.
     """
-    keyed = broadcast_if_small(keyed_lookup(table, table_id), max_broadcast_bytes)
-    cond = stream[stream_key] == keyed[LOOKUP_KEY]
+    keyed = keyed_lookup(table, table_id)
+    if measured_bytes(keyed) <= max_broadcast_bytes:
+        keyed = F.broadcast(keyed)
+        cond = stream[stream_key] == keyed[LOOKUP_KEY]
+    else:
+        stream, keyed = _salted(stream, keyed, salts)
+        cond = (stream[stream_key] == keyed[LOOKUP_KEY]) & (stream[SALT] == keyed[SALT])
+    stream_cols = [c for c in stream.columns if c != SALT]
     if table_first:
         joined = keyed.join(stream, cond, how)
-        cols = [keyed[c] for c in table.columns] + [stream[c] for c in stream.columns]
+        cols = [keyed[c] for c in table.columns] + [stream[c] for c in stream_cols]
     else:
         joined = stream.join(keyed, cond, how)
-        cols = [stream[c] for c in stream.columns] + [keyed[c] for c in table.columns]
+        cols = [stream[c] for c in stream_cols] + [keyed[c] for c in table.columns]
     return joined.select(*cols)
 
 

@@ -75,7 +75,7 @@ def _fold_last_n(n: int, fields: Sequence[str]):
         else:
             total, kept = 0, []
         for pdf in batches:
-            total += len(pdf)
+            total += int(pdf["_rows"].sum())
             rows = pdf[list(fields)].astype(object).where(pdf[list(fields)].notna(), None)
             kept.extend(rows.to_dict("records"))
             kept.sort(key=lambda r: (_sort_key(r["value"]), json.dumps(r, sort_keys=True)))
@@ -86,6 +86,26 @@ def _fold_last_n(n: int, fields: Sequence[str]):
     return fold
 
 
+def _precombine(n: int, key: str, fields: Sequence[str]):
+    """Per partition of a micro-batch: each key's newest ``n`` rows, the first of them
+    carrying the key's row count in ``_rows`` (the others 0)."""
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        counts = pdf.groupby(key, dropna=False, sort=False)[key].transform("size")
+        pdf = pdf.assign(_o=pd.to_numeric(pdf["value"].str.strip(), errors="coerce"), _c=counts)
+        pdf = pdf.sort_values(["_o"] + list(fields), na_position="first", kind="stable")
+        top = pdf.groupby(key, dropna=False, sort=False).tail(n)
+        first = ~top.duplicated(subset=[key], keep="first")
+        top = top.assign(_rows=top["_c"].where(first, 0).astype("int64"))
+        yield top[list(fields) + ["_rows"]]
+
+    return combine
+
+
 def history_last_n_stream(
     events: DataFrame,
     n: int = 100,
@@ -96,11 +116,16 @@ def history_last_n_stream(
     """Streaming newest-``n`` history per key; state holds at most ``n`` events per key.
 
     Each batch emits every key that got data with its running total and its newest ``n``
-    events ascending by counter. In ``Append`` mode the emitted rows go to any append sink;
-    a key's latest row is the one with the largest ``total``, which only grows.
+    events ascending by counter. Before the shuffle, every partition keeps only its newest
+    ``n`` rows per key and their count (a map-side combine), so a hot key sends at most ``n``
+    rows per partition to its one stateful task. In ``Append`` mode the emitted rows go to
+    any append sink; a key's latest row is the one with the largest ``total``.
     """
+    rows = events.select(*fields)
+    out_schema = StructType(rows.schema.fields + [StructField("_rows", LongType())])
+    combined = rows.mapInPandas(_precombine(n, key, fields), out_schema)
     state_schema = "total BIGINT, events STRING"
-    return events.groupBy(F.col(key)).applyInPandasWithState(
+    return combined.groupBy(F.col(key)).applyInPandasWithState(
         _fold_last_n(n, fields),
         last_n_schema(fields),
         state_schema,

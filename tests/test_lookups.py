@@ -91,3 +91,13 @@ def test_quality_reports(spark):
         "departmentId NOT IN (1, 2, 3, 44)").count()
     heads = dict(rows(headcount(emps, table)))
     assert heads == {1: 9, 2: 9, 3: 9}  # the repeated tick counts once
+
+
+def test_salted_shuffle_join_equals_broadcast_join(spark):
+    emps, table = employees(spark), dirty_table(spark)
+    for how in ("inner", "left"):
+        salted = lookup_join(emps, table, how=how, max_broadcast_bytes=0, salts=5)
+        assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
+        assert rows(salted) == rows(lookup_join(emps, table, how=how))
+    flipped = lookup_join(emps, table, how="right", table_first=True, max_broadcast_bytes=0, salts=3)
+    assert rows(flipped) == rows(lookup_join(emps, table, how="right", table_first=True))
