@@ -121,6 +121,17 @@ class QueryGroup:
         )
         return self._add(name, writer, None, trigger)
 
+    def to_memory(
+        self, name: str, frame: DataFrame, mode: str = "append", trigger: dict | None = DEFAULT
+    ) -> QuerySpec:
+        """Query into an in-memory table named ``name`` on the Spark driver.
+
+        For previews and checks of small streams only: every row is kept on the driver. It is
+        one of the sinks continuous processing accepts (with Kafka and the console).
+        """
+        writer = frame.writeStream.format("memory").outputMode(mode)
+        return self._add(name, writer, None, trigger)
+
     def to_writer(
         self, name: str, writer: DataStreamWriter, trigger: dict | None = DEFAULT
     ) -> QuerySpec:
