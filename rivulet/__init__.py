@@ -14,3 +14,11 @@ DataFrame, SQL and Structured Streaming APIs:
 """
 
 __all__ = ["sources", "functions", "operators", "streaming", "plans"]
+
+# Functions and classes of this package that run inside Spark tasks (pandas folds, the
+# changelog writer) are shipped to the executors with the task itself, so the executors
+# need no installed copy of the package.
+from pyspark import cloudpickle as _cloudpickle
+import sys as _sys
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -20,7 +20,7 @@ TIME_COLUMNS = {
 }
 
 # Micro-batches a bounded replay is cut into.
-REPLAY_SLICES = 3
+REPLAY_SLICES = 2
 
 
 class JobRun:
@@ -32,7 +32,8 @@ class JobRun:
         self.tables = tables
         self.job = job
         self.folder = run_folder(spark, job)
-        self.group = QueryGroup(spark, self.folder)
+        # Stateful operators get one state partition per core of the cluster.
+        self.group = QueryGroup(spark, self.folder, spark.sparkContext.defaultParallelism)
         self._topics: TopicStore | None = None
 
     def table(self, name: str) -> DataFrame:

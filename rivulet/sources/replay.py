@@ -58,7 +58,6 @@ class Replay:
         self.time_col = time_col
         self.cuts = list(cuts)
         self.fed = 0
-        self._prepared = False
 
     @property
     def slices(self) -> int:
@@ -87,15 +86,13 @@ class Replay:
         self.fed += 1
         return True
 
-    def prepare(self) -> None:
-        """Create the landing folder with the table's schema and no rows."""
-        if not self._prepared:
-            self.table.limit(0).write.mode("append").parquet(self.folder)
-            self._prepared = True
-
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The landing folder as a streaming DataFrame with the table's schema."""
-        self.prepare()
+        """The landing folder as a streaming DataFrame with the table's schema.
+
+        The first slice lands here if none has, so the folder exists when the stream is
+        defined."""
+        if self.fed == 0:
+            self.feed()
         reader = self.spark.readStream.schema(self.table.schema)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

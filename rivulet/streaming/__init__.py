@@ -14,12 +14,17 @@ from rivulet.streaming.flush import complete_outer_join, open_aggregates, waitin
 
 
 def run_replay(group: QueryGroup, replays) -> int:
-    """Feed the replays slice by slice, running the group after each slice lands.
+    """Run the group once per replay slice, landing the next slice before each run.
 
-    Returns the number of runs. Every run after the first restarts the queries from their
-    checkpoints, as a deployed query does after a stop.
+    The first slice lands when a replay's stream is defined. Returns the number of runs.
+    Every run after the first restarts the queries from their checkpoints, as a deployed
+    query does after a stop.
     """
-    runs = 0
+    for r in replays:
+        if r.fed == 0:
+            r.feed()
+    group.run()
+    runs = 1
     while True:
         fed = [r.feed() for r in replays]
         if not any(fed):

@@ -61,6 +61,7 @@ class QueryGroup:
 
     spark: SparkSession
     folder: str
+    state_partitions: int | None = None
     specs: list[QuerySpec] = field(default_factory=list)
     log: list[dict] = field(default_factory=list)
 
@@ -145,14 +146,39 @@ class QueryGroup:
         if clash:
             raise ValueError(f"queries already active with these names: {sorted(clash)}")
 
+    def _start_with(self, overrides: dict[str, str], start) -> list:
+        """Start queries with session settings that each query captures when it starts.
+
+        ``state_partitions`` becomes the shuffle partition count of a query's stateful
+        operators on its first run; later runs take it from the checkpoint.
+        """
+        conf = self.spark.conf
+        if self.state_partitions is not None:
+            overrides = {**overrides, "spark.sql.shuffle.partitions": str(self.state_partitions)}
+        before = {k: conf.get(k, None) for k in overrides}
+        try:
+            for k, v in overrides.items():
+                conf.set(k, v)
+            return start()
+        finally:
+            for k, v in before.items():
+                if v is None:
+                    conf.unset(k)
+                else:
+                    conf.set(k, v)
+
     def start(self) -> list[StreamingQuery]:
         """Start every query under its own trigger and leave it running."""
         self._check_active()
-        out = []
-        for s in self.specs:
-            writer = s.writer if s.trigger is None else s.writer.trigger(**s.trigger)
-            out.append(writer.start())
-        return out
+
+        def go():
+            out = []
+            for s in self.specs:
+                writer = s.writer if s.trigger is None else s.writer.trigger(**s.trigger)
+                out.append(writer.start())
+            return out
+
+        return self._start_with({}, go)
 
     def run(self) -> None:
         """Start every query, drain what is available, stop; resumable from checkpoints.
@@ -164,17 +190,13 @@ class QueryGroup:
         """
         self._check_active()
         started: list[tuple[QuerySpec, StreamingQuery]] = []
-        conf = self.spark.conf
-        key = "spark.sql.streaming.noDataMicroBatches.enabled"
-        before = conf.get(key, None)
-        try:
-            conf.set(key, "false")
+
+        def go():
             for spec in self.specs:
                 started.append((spec, spec.writer.trigger(availableNow=True).start()))
-            if before is None:
-                conf.unset(key)
-            else:
-                conf.set(key, before)
+
+        try:
+            self._start_with({"spark.sql.streaming.noDataMicroBatches.enabled": "false"}, go)
             for spec, query in started:
                 query.awaitTermination()
         except Exception as exc:

@@ -1,5 +1,7 @@
 """Streaming behaviour batch by batch, on small tick tables built here."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +157,20 @@ def test_guard_passes_rows_when_no_row_breaks_the_rule(spark):
     # The check survives when no later step reads the checked column.
     with pytest.raises(Exception):
         guard_rows(ticks(spark, [(1, 31)]), F.col("value") > 30, "x").select("timestamp").collect()
+
+
+def test_state_partitions_are_fixed_at_the_first_run(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, [(v, v) for v in range(10)])
+    group = QueryGroup(spark, scratch, state_partitions=3)
+    counts = minute_of_hour_counts(tick_stream(spark, landing))
+    group.to_changelog("counts", counts, "complete")
+    group.run()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    land(spark, landing, [(v, v) for v in range(10, 20)])
+    group.state_partitions = 6
+    group.run()
+    parts = [op["numShufflePartitions"] for e in group.log if e["kind"] == "progress"
+             for op in json.loads(e["body"])["stateOperators"]]
+    assert parts and set(parts) == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
