@@ -21,16 +21,22 @@ from pyspark.sql.types import StructField, StructType, LongType
 
 
 class ChangelogWriter:
-    """``foreach`` writer: buffers one partition of one batch, writes it as one Parquet file."""
+    """``foreach`` writer: streams one partition of one batch into one Parquet file.
 
-    def __init__(self, path: str, schema: StructType) -> None:
+    Rows are written in row groups of ``chunk_rows``, so a task holds at most one chunk in
+    memory however many rows its partition emits.
+    """
+
+    def __init__(self, path: str, schema: StructType, chunk_rows: int = 8192) -> None:
         self.path = path.rstrip("/")
         self.schema_json = schema.json()
+        self.chunk_rows = chunk_rows
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         self.partition_id = partition_id
         self.epoch_id = epoch_id
         self.rows: list[dict] = []
+        self.writer = None
         return True
 
     def process(self, row) -> None:
@@ -39,24 +45,37 @@ class ChangelogWriter:
             if isinstance(v, _dt.datetime) and v.tzinfo is None:
                 values[k] = v.astimezone(_dt.timezone.utc)
         self.rows.append(values)
+        if len(self.rows) >= self.chunk_rows:
+            self._flush()
 
-    def close(self, error) -> None:
-        if error is not None or not self.rows:
-            return
+    def _flush(self) -> None:
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        schema = StructType.fromJson(json.loads(self.schema_json))
-        table = pa.Table.from_pylist(self.rows, schema=to_arrow_schema(schema))
-        fs, base = pafs.FileSystem.from_uri(self.path)
-        folder = f"{base}/batch={self.epoch_id}"
-        fs.create_dir(folder, recursive=True)
-        final = f"{folder}/part-{self.partition_id:05d}.parquet"
-        aside = f"{folder}/.part-{self.partition_id:05d}-{uuid.uuid4().hex}.tmp"
-        pq.write_table(table, aside, filesystem=fs)
-        fs.move(aside, final)
+        if self.writer is None:
+            self.arrow_schema = to_arrow_schema(StructType.fromJson(json.loads(self.schema_json)))
+            self.fs, base = pafs.FileSystem.from_uri(self.path)
+            folder = f"{base}/batch={self.epoch_id}"
+            self.fs.create_dir(folder, recursive=True)
+            self.final = f"{folder}/part-{self.partition_id:05d}.parquet"
+            self.aside = f"{folder}/.part-{self.partition_id:05d}-{uuid.uuid4().hex}.tmp"
+            self.writer = pq.ParquetWriter(self.aside, self.arrow_schema, filesystem=self.fs)
+        self.writer.write_table(pa.Table.from_pylist(self.rows, schema=self.arrow_schema))
+        self.rows = []
+
+    def close(self, error) -> None:
+        if error is not None:
+            if self.writer is not None:
+                self.writer.close()
+                self.fs.delete_file(self.aside)
+            return
+        if self.rows:
+            self._flush()
+        if self.writer is not None:
+            self.writer.close()
+            self.fs.move(self.aside, self.final)
 
 
 def changelog_schema(schema: StructType) -> StructType:

@@ -174,3 +174,17 @@ def test_state_partitions_are_fixed_at_the_first_run(spark, scratch):
              for op in json.loads(e["body"])["stateOperators"]]
     assert parts and set(parts) == {3}
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_changelog_writes_large_partitions_in_chunks(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, [(v, v) for v in range(2500)])
+    group = QueryGroup(spark, scratch)
+    from rivulet.streaming import ChangelogWriter
+
+    stream = tick_stream(spark, landing).select("value")
+    writer = stream.writeStream.foreach(ChangelogWriter(f"{scratch}/log", stream.schema, chunk_rows=100))
+    group.to_writer("chunked", writer.outputMode("append"))
+    group.run()
+    got = read_changelog(spark, f"{scratch}/log", stream.schema)
+    assert sorted(r.value for r in got.collect()) == list(range(2500))
