@@ -146,6 +146,32 @@ def join_streams_on(
     return left.join(right, left[left_key] == right[right_key], "inner")
 
 
+LEFT_BUCKET = "_left_bucket"
+RIGHT_BUCKET = "_right_bucket"
+COPY = "_copy"
+
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def interval_micros(bound: str) -> int:
+    """``'<number> <unit>'`` (second, minute, hour or day; plural allowed) in microseconds."""
+    number, unit = bound.split()
+    return int(float(number) * _UNIT_SECONDS[unit.lower().rstrip("s")] * 1_000_000)
+
+
+def _own_bucket(df: DataFrame, time_col: str, width: int, out: str) -> DataFrame:
+    return df.withColumn(out, F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)))
+
+
+def _spread_buckets(df: DataFrame, time_col: str, bound: int, width: int, out: str) -> DataFrame:
+    """Each row once per time bucket its partners can fall in (one or two, with ``_copy``
+    0 and 1): partners lie within ``bound`` and buckets are ``2 * bound`` wide."""
+    t = F.unix_micros(F.col(time_col))
+    lo = F.floor((t - F.lit(bound)) / F.lit(width))
+    hi = F.floor((t + F.lit(bound)) / F.lit(width))
+    return df.select("*", F.posexplode(F.array_distinct(F.array(lo, hi))).alias(COPY, out))
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -156,16 +182,37 @@ def interval_join(
     bound: str = "1 minute",
     how: str = "inner",
     delay: str | None = "10 seconds",
+    bucketed: bool = True,
 ) -> DataFrame:
     """Rows with equal keys whose times lie within ``bound`` of each other, ends included.
 
     With ``delay`` both inputs get a watermark, which bounds the join state and lets outer
     joins emit their unmatched rows. Pass ``delay=None`` when the inputs already carry
     watermarks.
+
+    ``bucketed`` adds a time bucket (``2 * bound`` wide) to the equality key. Spark's
+    streaming join finds partners by scanning every buffered row of the same key, so a
+    department with a large share of the events would be scanned in full for each new
+    event, on one task; with the bucket a lookup touches only rows within reach, and one
+    department's events spread over many partitions. One side's rows are copied into the
+    (at most two) buckets their partners can fall in, so every pair is found exactly once.
+    The side kept whole by an outer join is never the copied one: a right join copies the
+    left side, every other join copies the right side. In a full join the right side's
+    copies that found no partner in their bucket are emitted too; ``complete_outer_join``
+    with ``copied="right"`` keeps only the unmatched rows that are truly unmatched.
     """
     if delay is not None:
         left = left.withWatermark(left_time, delay)
         right = right.withWatermark(right_time, delay)
+    if bucketed:
+        b = interval_micros(bound)
+        width = 2 * b
+        if how == "right_outer":
+            left = _spread_buckets(left, left_time, b, width, LEFT_BUCKET)
+            right = _own_bucket(right, right_time, width, RIGHT_BUCKET)
+        else:
+            left = _own_bucket(left, left_time, width, LEFT_BUCKET)
+            right = _spread_buckets(right, right_time, b, width, RIGHT_BUCKET)
     # Null keys never match. Spark's streaming join looks partners up by key, so two null
     # keys would find each other in state; the explicit checks reject such pairs, which
     # then count as unmatched on both preserved sides.
@@ -175,8 +222,6 @@ def interval_join(
         & right[right_key].isNotNull()
         & within_interval(right[right_time], left[left_time], bound)
     )
+    if bucketed:
+        cond = cond & (left[LEFT_BUCKET] == right[RIGHT_BUCKET])
     return left.join(right, cond, how)
-
-
-def interval_join_columns(left: DataFrame, right: DataFrame) -> Sequence[str]:
-    return list(left.columns) + list(right.columns)

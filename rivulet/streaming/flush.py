@@ -61,27 +61,43 @@ def complete_outer_join(
     right_cols: Sequence[str],
     left_marker: str,
     right_marker: str,
+    copied: str | None = None,
+    copy_col: str = "_copy",
 ) -> DataFrame:
     """Final result of a stream-stream outer join over a bounded input.
 
-    ``emitted`` is what the query wrote (matched pairs and rows already evicted unmatched).
+    ``emitted`` is what the query wrote: matched pairs and rows already evicted unmatched.
     A buffered row is unmatched exactly when no pair in ``emitted`` carries an identical
-    row of its side: identical rows have identical partners. ``left_marker`` and
+    row of its side (identical rows have identical partners). ``left_marker`` and
     ``right_marker`` are columns that are never null when their side is present (the event
     times the watermarks are defined on).
+
+    ``copied`` names a side whose rows entered the join once per time bucket (see
+    ``interval_join``); its unmatched rows count only when the row is in no pair, and only
+    its first copy (``copy_col`` = 0) is kept. ``emitted`` must then carry ``copy_col``.
     """
-    out = emitted
+    result = list(left_cols) + list(right_cols)
     pairs = emitted.where(F.col(left_marker).isNotNull() & F.col(right_marker).isNotNull())
+    out = pairs.select(*result)
+    if how == "inner":
+        return out
     sides = []
     if how in ("left_outer", "full_outer"):
-        sides.append(("left", left_cols, right_cols))
+        sides.append(("left", left_cols, right_cols, right_marker))
     if how in ("right_outer", "full_outer"):
-        sides.append(("right", right_cols, left_cols))
-    for side, cols, other in sides:
-        waiting = waiting_join_rows(spark, checkpoint, side).select(*cols)
+        sides.append(("right", right_cols, left_cols, left_marker))
+    for side, cols, other, other_marker in sides:
         matched = pairs.select(*cols).distinct()
-        unmatched = _null_safe_anti(waiting, matched, cols)
+        evicted = emitted.where(F.col(other_marker).isNull())
+        state = waiting_join_rows(spark, checkpoint, side)
+        if side == copied:
+            keep = list(cols) + [copy_col]
+            rows = evicted.select(*keep).unionByName(state.select(*keep))
+            rows = _null_safe_anti(rows.where(F.col(copy_col) == 0).select(*cols), matched, cols)
+        else:
+            waiting = _null_safe_anti(state.select(*cols), matched, cols)
+            rows = evicted.select(*cols).unionByName(waiting)
         for c in other:
-            unmatched = unmatched.withColumn(c, F.lit(None).cast(emitted.schema[c].dataType))
-        out = out.unionByName(unmatched.select(*emitted.columns))
+            rows = rows.withColumn(c, F.lit(None).cast(emitted.schema[c].dataType))
+        out = out.unionByName(rows.select(*result))
     return out

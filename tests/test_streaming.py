@@ -39,22 +39,24 @@ DEPT = ["depTimestamp", "name", "id"]
 EMP = ["empTimestamp", "value", "firstName", "lastName", "departmentId"]
 
 
-def interval_result(spark, scratch, how):
+def interval_result(spark, scratch, how, bucketed=True):
     table = ticks(spark, BOUNDS)
     replay = Replay(spark, table, f"{scratch}/landing", "timestamp", [int(at(100).timestamp() * 1e6)])
     stream = replay.stream()
     dept = rename_drop(derive_departments(stream), {"timestamp": "depTimestamp", "departmentId": "id"})
     emp = rename_drop(derive_employees(stream), {"timestamp": "empTimestamp"})
     joined = interval_join(dept, emp, "id", "departmentId", "depTimestamp", "empTimestamp",
-                           "1 minute", how, "10 seconds").select(*DEPT, *EMP)
+                           "1 minute", how, "10 seconds", bucketed=bucketed)
+    extra = ["_copy"] if bucketed and how == "full_outer" else []
     group = QueryGroup(spark, scratch)
-    spec = group.to_table("bounds", joined)
+    spec = group.to_table("bounds", joined.select(*DEPT, *EMP, *extra))
     assert run_replay(group, [replay]) == 2
     emitted = spark.read.parquet(spec.path)
     if how == "inner":
         return emitted
+    copied = "right" if extra else None
     return complete_outer_join(spark, emitted, spec.checkpoint, how, DEPT, EMP,
-                               "depTimestamp", "empTimestamp")
+                               "depTimestamp", "empTimestamp", copied=copied)
 
 
 @pytest.mark.parametrize("how,expected", [
@@ -63,8 +65,10 @@ def interval_result(spark, scratch, how):
     ("right_outer", {(10, 11), (10, 12), (None, 13), (None, 14), (None, 31)}),
     ("full_outer", {(10, 11), (10, 12), (20, None), (None, 13), (None, 14), (None, 31)}),
 ])
-def test_interval_join_bounds_are_inclusive_and_unmatched_rows_flush(spark, scratch, how, expected):
-    out = interval_result(spark, scratch, how)
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_interval_join_bounds_are_inclusive_and_unmatched_rows_flush(spark, scratch, how, expected,
+                                                                     bucketed):
+    out = interval_result(spark, scratch, how, bucketed)
     got = [(None if r.id is None else r.id * 10, r.value) for r in out.collect()]
     assert len(got) == len(expected)
     assert set(got) == expected
