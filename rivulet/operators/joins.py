@@ -165,7 +165,8 @@ def _own_bucket(df: DataFrame, time_col: str, width: int, out: str) -> DataFrame
 
 def _spread_buckets(df: DataFrame, time_col: str, bound: int, width: int, out: str) -> DataFrame:
     """Each row once per time bucket its partners can fall in (one or two, with ``_copy``
-    0 and 1): partners lie within ``bound`` and buckets are ``2 * bound`` wide."""
+    0 and 1): partners lie within ``bound`` and buckets are at least ``2 * bound`` wide, so
+    only rows near a bucket edge are copied."""
     t = F.unix_micros(F.col(time_col))
     lo = F.floor((t - F.lit(bound)) / F.lit(width))
     hi = F.floor((t + F.lit(bound)) / F.lit(width))
@@ -183,6 +184,7 @@ def interval_join(
     how: str = "inner",
     delay: str | None = "10 seconds",
     bucketed: bool = True,
+    bucket_bounds: int = 4,
 ) -> DataFrame:
     """Rows with equal keys whose times lie within ``bound`` of each other, ends included.
 
@@ -190,7 +192,8 @@ def interval_join(
     joins emit their unmatched rows. Pass ``delay=None`` when the inputs already carry
     watermarks.
 
-    ``bucketed`` adds a time bucket (``2 * bound`` wide) to the equality key. Spark's
+    ``bucketed`` adds a time bucket (``bucket_bounds * bound`` wide, at least two bounds)
+    to the equality key. Spark's
     streaming join finds partners by scanning every buffered row of the same key, so a
     department with a large share of the events would be scanned in full for each new
     event, on one task; with the bucket a lookup touches only rows within reach, and one
@@ -206,7 +209,7 @@ def interval_join(
         right = right.withWatermark(right_time, delay)
     if bucketed:
         b = interval_micros(bound)
-        width = 2 * b
+        width = max(2, bucket_bounds) * b
         if how == "right_outer":
             left = _spread_buckets(left, left_time, b, width, LEFT_BUCKET)
             right = _own_bucket(right, right_time, width, RIGHT_BUCKET)
