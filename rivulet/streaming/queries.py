@@ -180,6 +180,28 @@ class QueryGroup:
 
         return self._start_with({}, go)
 
+    def await_any(self, queries: list[StreamingQuery], timeout: float | None = None) -> bool:
+        """Wait until any of the started ``queries`` ends (or ``timeout`` seconds pass).
+
+        When one fails, its error is recorded, every sibling is stopped cleanly and the
+        error is raised as ``QueryFailed``. Returns whether a query ended.
+        """
+        specs = {s.name: s for s in self.specs}
+        pairs = [(specs.get(q.name), q) for q in queries]
+        try:
+            if timeout is None:
+                self.spark.streams.awaitAnyTermination()
+                ended = True
+            else:
+                ended = bool(self.spark.streams.awaitAnyTermination(int(timeout)))
+        except Exception as exc:
+            failed = self._record(pairs, exc)
+            for _, q in pairs:
+                if q.isActive:
+                    q.stop()
+            raise QueryFailed(failed, str(exc)) from exc
+        return ended
+
     def run(self) -> None:
         """Start every query, drain what is available, stop; resumable from checkpoints.
 

@@ -192,3 +192,18 @@ def test_changelog_writes_large_partitions_in_chunks(spark, scratch):
     group.run()
     got = read_changelog(spark, f"{scratch}/log", stream.schema)
     assert sorted(r.value for r in got.collect()) == list(range(2500))
+
+
+def test_await_any_stops_siblings_when_one_fails(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, [(v, v) for v in range(40)])
+    group = QueryGroup(spark, scratch)
+    group.to_table("bad_branch", guard_rows(tick_stream(spark, landing), F.col("value") > 30, "too big"))
+    group.to_table("good_branch", tick_stream(spark, landing))
+    spark.streams.resetTerminated()
+    queries = group.start()
+    with pytest.raises(QueryFailed) as err:
+        group.await_any(queries, timeout=120)
+    assert "too big" in err.value.message
+    assert not any(q.isActive for q in queries)
+    spark.streams.resetTerminated()
