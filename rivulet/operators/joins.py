@@ -14,8 +14,6 @@ event time passes and emits unmatched rows of outer joins once they can no longe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType

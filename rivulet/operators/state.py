@@ -7,9 +7,10 @@ executors; its state grows with the input, by design.
 
 ``history_last_n`` keeps only the newest ``n`` events per key, so state stays bounded even
 under a hot key. On a stream it is an ``applyInPandasWithState`` fold whose state is at most
-``n`` events and a total; on a table it is an exact two-level top-n: each key's rows are
-spread over salt buckets, the top ``n`` of every bucket are kept, and the top ``n`` of those
-candidates are the answer, so no single task sorts a hot key's full row set.
+``n`` events and a total; on a table it is an exact two-level top-n. Both first keep each
+key's newest ``n`` rows inside every input partition (a map-side combine with
+``mapInPandas``), so a hot key reaches the shuffle as at most ``n`` rows per partition and no
+single task sorts its full row set.
 """
 
 from __future__ import annotations
