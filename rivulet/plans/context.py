@@ -26,7 +26,9 @@ REPLAY_SLICES = 2
 class JobRun:
     """One run of a job over the tables in ``tables``."""
 
-    def __init__(self, spark: SparkSession, tables: str, job: str) -> None:
+    def __init__(
+        self, spark: SparkSession, tables: str, job: str, servers: str | None = None
+    ) -> None:
         ensure_utc(spark)
         self.spark = spark
         self.tables = tables
@@ -35,6 +37,7 @@ class JobRun:
         # Stateful operators get one state partition per core of the cluster.
         self.group = QueryGroup(spark, self.folder, spark.sparkContext.defaultParallelism)
         self._topics: TopicStore | None = None
+        self._servers = servers
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables, name)
@@ -57,8 +60,9 @@ class JobRun:
 
     @property
     def topics(self) -> TopicStore:
+        """Kafka topics when the job was given servers, else topic folders of this run."""
         if self._topics is None:
-            self._topics = TopicStore(folder=f"{self.folder}/topics")
+            self._topics = TopicStore(servers=self._servers, folder=f"{self.folder}/topics")
         return self._topics
 
     def read(self, path: str) -> DataFrame:

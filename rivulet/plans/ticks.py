@@ -41,13 +41,23 @@ def _text_copy(spark: SparkSession, tables: str, job: str, trigger, name: str) -
     return run.read(spec.path)
 
 
-def ticks_to_console(spark: SparkSession, tables: str) -> DataFrame:
+def ticks_to_console(
+    spark: SparkSession, tables: str, console_rows: int | None = None
+) -> DataFrame:
     """Ticks as text under a named, checkpointed query; every printed row, all batches.
 
-    The rows go to a table sink so that they can be kept and checked; pass the same stream
-    to ``QueryGroup.to_console`` to print batches (the console brings them to the driver).
+    The rows go to a table sink so that they can be kept and checked. With ``console_rows``
+    a second named query also prints each batch (values untruncated, up to that many rows);
+    the console brings every batch to the Spark driver, so keep it for small streams.
     """
-    return _text_copy(spark, tables, "ticks_to_console", DEFAULT, "ticks_console")
+    run = JobRun(spark, tables, "ticks_to_console")
+    replay = run.replay("rate_ticks")
+    text = project_as_text(replay.stream())
+    spec = run.group.to_table("ticks_console", text)
+    if console_rows is not None:
+        run.group.to_console("ticks_console_print", text, rows=console_rows)
+    run_replay(run.group, [replay])
+    return run.read(spec.path)
 
 
 def mode_append(spark: SparkSession, tables: str) -> DataFrame:
@@ -116,9 +126,9 @@ def fan_out_mixed_triggers(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
-def route(spark: SparkSession, tables: str) -> DataFrame:
+def route(spark: SparkSession, tables: str, servers: str | None = None) -> DataFrame:
     """Small counters to a topic, large ones to a table; 20..30 reach neither sink."""
-    run = JobRun(spark, tables, "route")
+    run = JobRun(spark, tables, "route", servers)
     replay = run.replay("rate_ticks")
     ticks = replay.stream()
     low = project_as_text(filter_range(ticks, F.col("value") < 20))
@@ -157,9 +167,11 @@ def guard_rows_job(
     return run.read(spec.path)
 
 
-def ticks_to_topic(spark: SparkSession, tables: str, topic: str = "ticks") -> DataFrame:
+def ticks_to_topic(
+    spark: SparkSession, tables: str, topic: str = "ticks", servers: str | None = None
+) -> DataFrame:
     """Each tick counter as UTF-8 decimal text to a topic, with no key."""
-    run = JobRun(spark, tables, "ticks_to_topic")
+    run = JobRun(spark, tables, "ticks_to_topic", servers)
     replay = run.replay("rate_ticks")
     values = replay.stream().select(F.col("value").cast("string").cast("binary").alias("value"))
     run.group.to_writer("ticks_to_topic", run.topics.writer(values, topic, "ticks_to_topic"), interval(10))
@@ -167,9 +179,11 @@ def ticks_to_topic(spark: SparkSession, tables: str, topic: str = "ticks") -> Da
     return run.topics.read(spark, topic)
 
 
-def ticks_fan_out_to_topic(spark: SparkSession, tables: str, topic: str = "ticks") -> DataFrame:
+def ticks_fan_out_to_topic(
+    spark: SparkSession, tables: str, topic: str = "ticks", servers: str | None = None
+) -> DataFrame:
     """Two independently named queries publish the same ticks to one topic."""
-    run = JobRun(spark, tables, "ticks_fan_out_to_topic")
+    run = JobRun(spark, tables, "ticks_fan_out_to_topic", servers)
     replay = run.replay("rate_ticks")
     values = replay.stream().select(F.col("value").cast("string").cast("binary").alias("value"))
     for name in ("ticks_publisher_a", "ticks_publisher_b"):

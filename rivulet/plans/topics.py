@@ -103,10 +103,10 @@ def watermark_late_data(spark: SparkSession, tables: str, delay_seconds: int = 1
 
 def topic_relay(
     spark: SparkSession, tables: str, source_topic: str = "app.activity",
-    target_topic: str = "activity.relay",
+    target_topic: str = "activity.relay", servers: str | None = None,
 ) -> DataFrame:
     """Copy every record of one topic to another, key and value byte for byte."""
-    run = JobRun(spark, tables, "topic_relay")
+    run = JobRun(spark, tables, "topic_relay", servers)
     records = run.table("topic_records").where(F.col("topic") == source_topic)
     replay = run.replay("topic_records", records)
     relay = run.topics.writer(replay.stream().select("key", "value"), target_topic, "topic_relay")

@@ -68,6 +68,20 @@ class TopicStore:
         out = out.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
         return out.writeStream.format("parquet").option("path", path)
 
+    def publish(self, records: DataFrame, topic: str, producer: str) -> None:
+        """Batch-publish ``key``/``value`` records (a table, not a stream) to ``topic``."""
+        key = F.col("key") if "key" in records.columns else F.lit(None)
+        out = records.select(key.cast("binary").alias("key"), F.col("value").cast("binary"))
+        if self.servers is not None:
+            (out.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+             .option("topic", topic).save())
+            return
+        path = self.producer_path(topic, producer)
+        self._producers.setdefault(topic, [])
+        if path not in self._producers[topic]:
+            self._producers[topic].append(path)
+        out.write.mode("append").parquet(path)
+
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """What ``topic`` holds now, as ``key BINARY, value BINARY`` records."""
         if self.servers is not None:

@@ -90,3 +90,23 @@ def test_spark_refuses_unsupported_streaming_plans(spark, scratch):
                     F.col("value") == F.col("v2"))
     with pytest.raises(AnalysisException):
         QueryGroup(spark, f"{scratch}/f").to_changelog("join_update", joined, "update").writer.start()
+
+
+def test_console_printing_beside_the_kept_rows(spark, tables_root):
+    from rivulet.plans.ticks import ticks_to_console
+
+    folder = str(tables_root / "sf0.001")
+    out = ticks_to_console(spark, folder, console_rows=5)
+    assert out.count() == spark.read.parquet(f"{folder}/rate_ticks.parquet").count()
+
+
+def test_topic_store_keeps_each_producer_apart_and_reads_the_union(spark, scratch):
+    from rivulet.sources import TopicStore
+
+    store = TopicStore(folder=f"{scratch}/topics")
+    recs = spark.createDataFrame([(b"k", b"v1"), (None, b"v2")], "key BINARY, value BINARY")
+    store.publish(recs, "t", "a")
+    store.publish(recs.select("value"), "t", "b")
+    got = sorted((r.key, r.value) for r in store.read(spark, "t").collect())
+    assert got == sorted([(b"k", b"v1"), (None, b"v2"), (None, b"v1"), (None, b"v2")])
+    assert store.read(spark, "empty").count() == 0
