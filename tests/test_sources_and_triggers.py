@@ -107,6 +107,6 @@ def test_topic_store_keeps_each_producer_apart_and_reads_the_union(spark, scratc
     recs = spark.createDataFrame([(b"k", b"v1"), (None, b"v2")], "key BINARY, value BINARY")
     store.publish(recs, "t", "a")
     store.publish(recs.select("value"), "t", "b")
-    got = sorted((r.key, r.value) for r in store.read(spark, "t").collect())
-    assert got == sorted([(b"k", b"v1"), (None, b"v2"), (None, b"v1"), (None, b"v2")])
+    got = sorted(((r.key, r.value) for r in store.read(spark, "t").collect()), key=repr)
+    assert got == sorted([(b"k", b"v1"), (None, b"v2"), (None, b"v1"), (None, b"v2")], key=repr)
     assert store.read(spark, "empty").count() == 0
