@@ -1 +1 @@
-SELECT "timestamp", "value" FROM rate_ticks
+SELECT timezone('UTC', "timestamp") AS "timestamp", "value" FROM rate_ticks

@@ -1,4 +1,4 @@
-SELECT d."timestamp" AS depTimestamp, d.name, d.departmentId AS id, s."timestamp" AS empTimestamp,
+SELECT timezone('UTC', d."timestamp") AS depTimestamp, d.name, d.departmentId AS id, timezone('UTC', s."timestamp") AS empTimestamp,
        s."value", s.firstName, s.lastName, s.departmentId
 FROM dept_stream d JOIN staff_stream s
   ON d.departmentId = s.departmentId

@@ -3,5 +3,5 @@ WITH t AS (
          CASE WHEN regexp_matches(trim(id), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(id) AS BIGINT) END AS k
   FROM dept_table
 )
-SELECT t.id, t.name, s."timestamp", s."value", s.firstName, s.lastName, s.departmentId
+SELECT t.id, t.name, timezone('UTC', s."timestamp") AS "timestamp", s."value", s.firstName, s.lastName, s.departmentId
 FROM t FULL JOIN staff_stream s ON s.departmentId = t.k

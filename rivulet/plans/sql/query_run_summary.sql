@@ -16,5 +16,5 @@ WITH e AS (
 SELECT id, count(*) AS runs, sum(batches) AS batches,
        count(*) FILTER (WHERE failed > 0) AS failed_runs,
        count(*) FILTER (WHERE terminated = 0) AS open_runs,
-       min(first_logged) AS first_logged, max(last_logged) AS last_logged
+       timezone('UTC', min(first_logged)) AS first_logged, timezone('UTC', max(last_logged)) AS last_logged
 FROM r GROUP BY id

@@ -1 +1 @@
-SELECT "timestamp" AS depTimestamp, name, departmentId AS id FROM dept_stream
+SELECT timezone('UTC', "timestamp") AS depTimestamp, name, departmentId AS id FROM dept_stream

@@ -1,3 +1,3 @@
 SELECT DISTINCT ON (topic, "partition", "offset")
-       "key", "value", topic, "partition", "offset", "timestamp", timestampType
+       "key", "value", topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
 FROM topic_records

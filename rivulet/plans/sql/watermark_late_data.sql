@@ -6,6 +6,6 @@ WITH records AS (
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
   FROM records
 )
-SELECT topic, "partition", "offset", "timestamp", epoch_us(before) - epoch_us("timestamp") AS lag_us
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", epoch_us(before) - epoch_us("timestamp") AS lag_us
 FROM prior
 WHERE epoch_us(before) - epoch_us("timestamp") > 10000000
