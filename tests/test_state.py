@@ -10,6 +10,7 @@ SCHEMA = ", ".join(f"{c} STRING" for c in COLS)
 
 
 def events(n_rows=300, seed=7):
+    """Made-up history events: a hot key, a null-key group, null documents and repeats."""
     rnd = random.Random(seed)
     out = []
     for i in range(n_rows):
