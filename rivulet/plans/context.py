@@ -19,8 +19,10 @@ TIME_COLUMNS = {
     "history_events": "timestamp",
 }
 
-# Micro-batches a bounded replay is cut into.
+# Micro-batches a bounded replay is cut into: at least two, and more for large tables so
+# that no micro-batch carries more than this many rows (and the state it builds).
 REPLAY_SLICES = 2
+MAX_ROWS_PER_SLICE = 250_000
 
 
 class JobRun:
@@ -49,7 +51,7 @@ class JobRun:
         """Replays of several stored streams, cut at common event-time instants."""
         frames = list(frames) if frames is not None else [self.table(n) for n in names]
         pairs = [(f, TIME_COLUMNS[n]) for f, n in zip(frames, names)]
-        cuts = time_cuts(pairs, slices)
+        cuts = time_cuts(pairs, slices, MAX_ROWS_PER_SLICE)
         return [
             Replay(self.spark, f, f"{self.folder}/landing/{n}", TIME_COLUMNS[n], cuts)
             for f, n in zip(frames, names)

@@ -23,22 +23,39 @@ def _micros(col: Column) -> Column:
     return F.unix_micros(col.cast("timestamp"))
 
 
-def time_cuts(frames: Sequence[tuple[DataFrame, str]], slices: int) -> list[int]:
+GRID = 128
+
+
+def time_cuts(
+    frames: Sequence[tuple[DataFrame, str]],
+    slices: int,
+    max_rows_per_slice: int | None = None,
+) -> list[int]:
     """Common cut points (epoch microseconds) for several tables replayed together.
 
     Streams that are joined on time must be cut at the same instants, otherwise one side
     runs ahead of the other and its watermark evicts state the other side still needs.
+    At least ``slices`` slices are cut; with ``max_rows_per_slice`` more are cut when the
+    tables are large, so that the state a micro-batch builds stays bounded. One aggregate
+    (a row count and a grid of approximate percentiles) is the only pass over the data.
     """
-    if slices < 2:
-        return []
     union = None
     for df, time_col in frames:
         part = df.select(_micros(F.col(time_col)).alias("t"))
         union = part if union is None else union.unionAll(part)
-    fractions = [i / slices for i in range(1, slices)]
-    row = union.agg(F.percentile_approx("t", fractions, 10000).alias("q")).first()
-    cuts = sorted({int(x) for x in (row["q"] or []) if x is not None})
-    return cuts
+    fractions = [i / GRID for i in range(1, GRID)]
+    row = union.agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("t", fractions, 10000).alias("q")
+    ).first()
+    rows = int(row["n"] or 0)
+    if max_rows_per_slice:
+        slices = max(slices, -(-rows // max_rows_per_slice))
+    slices = min(slices, GRID)
+    if slices < 2 or not row["q"]:
+        return []
+    grid = row["q"]
+    picks = [grid[round(i * GRID / slices) - 1] for i in range(1, slices)]
+    return sorted({int(x) for x in picks if x is not None})
 
 
 class Replay:

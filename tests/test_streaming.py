@@ -207,3 +207,19 @@ def test_await_any_stops_siblings_when_one_fails(spark, scratch):
     assert "too big" in err.value.message
     assert not any(q.isActive for q in queries)
     spark.streams.resetTerminated()
+
+
+def test_time_cuts_split_by_quantile_and_by_size(spark):
+    from rivulet.sources import time_cuts
+
+    df = ticks(spark, [(s, s) for s in range(1000)])
+    (mid,) = time_cuts([(df, "timestamp")], 2)
+    assert abs(mid - micros_at(500)) <= 20 * 1_000_000
+    many = time_cuts([(df, "timestamp")], 2, max_rows_per_slice=100)
+    assert len(many) == 9 and many == sorted(many)
+    same = ticks(spark, [(7, v) for v in range(50)])
+    assert time_cuts([(same, "timestamp")], 4) == [micros_at(7)]
+
+
+def micros_at(seconds):
+    return int(at(seconds).timestamp() * 1_000_000)
