@@ -22,7 +22,7 @@ TIME_COLUMNS = {
 # Micro-batches a bounded replay is cut into: at least two, and more for large tables so
 # that no micro-batch carries more than this many rows (and the state it builds).
 REPLAY_SLICES = 2
-MAX_ROWS_PER_SLICE = 250_000
+MAX_ROWS_PER_SLICE = 500_000
 
 
 class JobRun:

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def _micros(col: Column) -> Column:
@@ -58,8 +59,16 @@ def time_cuts(
     return sorted({int(x) for x in picks if x is not None})
 
 
+SLICE = "_slice"
+
+
 class Replay:
-    """Replays ``table`` into ``folder`` in event-time slices and exposes it as a stream."""
+    """Replays ``table`` into ``folder`` in event-time slices and exposes it as a stream.
+
+    With two slices each slice is filtered straight from the table. With more, the table is
+    first staged once, partitioned by slice number, and each slice is copied from its own
+    partition, so the table is read once rather than once per slice.
+    """
 
     def __init__(
         self,
@@ -75,6 +84,7 @@ class Replay:
         self.time_col = time_col
         self.cuts = list(cuts)
         self.fed = 0
+        self._staged: str | None = None
 
     @property
     def slices(self) -> int:
@@ -94,11 +104,31 @@ class Replay:
             cond = cond | t.isNull()
         return cond
 
+    def _slice_number(self) -> Column:
+        """Slice of each row: how many cuts its time has reached (nulls go last)."""
+        t = _micros(F.col(self.time_col))
+        number = F.lit(0)
+        for c in self.cuts:
+            number = number + (t >= F.lit(c)).cast("int")
+        return F.when(t.isNull(), F.lit(len(self.cuts))).otherwise(number)
+
+    def _stage(self) -> str:
+        staged = f"{self.folder}-staged"
+        self.table.withColumn(SLICE, self._slice_number()).write.partitionBy(SLICE).parquet(staged)
+        return staged
+
     def feed(self) -> bool:
         """Land the next slice; False when the table is exhausted."""
         if self.fed >= self.slices:
             return False
-        part = self.table.where(self._slice_filter(self.fed))
+        if self.slices <= 2:
+            part = self.table.where(self._slice_filter(self.fed))
+        else:
+            if self._staged is None:
+                self._staged = self._stage()
+            schema = StructType(self.table.schema.fields + [StructField(SLICE, IntegerType())])
+            staged = self.spark.read.schema(schema).parquet(self._staged)
+            part = staged.where(F.col(SLICE) == self.fed).drop(SLICE)
         part.write.mode("append").parquet(self.folder)
         self.fed += 1
         return True

@@ -223,3 +223,17 @@ def test_time_cuts_split_by_quantile_and_by_size(spark):
 
 def micros_at(seconds):
     return int(at(seconds).timestamp() * 1_000_000)
+
+
+def test_staged_replay_lands_every_row_once_in_time_order(spark, scratch):
+    pairs = [((v * 37) % 500, v) for v in range(500)] + [(3, 3)]
+    table = ticks(spark, pairs)
+    cuts = [micros_at(100), micros_at(250), micros_at(400)]
+    replay = Replay(spark, table, f"{scratch}/landing", "timestamp", cuts)
+    group = QueryGroup(spark, scratch)
+    spec = group.to_table("copy", replay.stream())
+    assert run_replay(group, [replay]) == 4
+    got = sorted(r.value for r in spark.read.parquet(spec.path).collect())
+    assert got == sorted(v for _, v in pairs)
+    lows = [p for p in group.log if p["kind"] == "progress"]
+    assert len([p for p in lows if '"numInputRows": 0' not in p["body"]]) == 4
