@@ -60,14 +60,15 @@ def time_cuts(
 
 
 SLICE = "_slice"
+STAGE_FROM = 4
 
 
 class Replay:
     """Replays ``table`` into ``folder`` in event-time slices and exposes it as a stream.
 
-    With two slices each slice is filtered straight from the table. With more, the table is
-    first staged once, partitioned by slice number, and each slice is copied from its own
-    partition, so the table is read once rather than once per slice.
+    With few slices each slice is filtered straight from the table. From ``STAGE_FROM``
+    slices on, the table is first staged once, partitioned by slice number, and each slice is
+    copied from its own partition, so the table is read once rather than once per slice.
     """
 
     def __init__(
@@ -121,7 +122,7 @@ class Replay:
         """Land the next slice; False when the table is exhausted."""
         if self.fed >= self.slices:
             return False
-        if self.slices <= 2:
+        if self.slices < STAGE_FROM:
             part = self.table.where(self._slice_filter(self.fed))
         else:
             if self._staged is None:

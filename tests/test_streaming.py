@@ -228,7 +228,7 @@ def micros_at(seconds):
 def test_staged_replay_lands_every_row_once_in_time_order(spark, scratch):
     pairs = [((v * 37) % 500, v) for v in range(500)] + [(3, 3)]
     table = ticks(spark, pairs)
-    cuts = [micros_at(100), micros_at(250), micros_at(400)]
+    cuts = [micros_at(100), micros_at(250), micros_at(400)]  # four slices: staged
     replay = Replay(spark, table, f"{scratch}/landing", "timestamp", cuts)
     group = QueryGroup(spark, scratch)
     spec = group.to_table("copy", replay.stream())
