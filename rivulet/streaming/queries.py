@@ -22,6 +22,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rivulet.streaming.sinks import ChangelogWriter
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULT = None
 AVAILABLE_NOW = {"availableNow": True}
 ONCE = {"once": True}
@@ -62,6 +64,7 @@ class QueryGroup:
     spark: SparkSession
     folder: str
     state_partitions: int | None = None
+    rocksdb: bool = False
     specs: list[QuerySpec] = field(default_factory=list)
     log: list[dict] = field(default_factory=list)
 
@@ -150,11 +153,19 @@ class QueryGroup:
         """Start queries with session settings that each query captures when it starts.
 
         ``state_partitions`` becomes the shuffle partition count of a query's stateful
-        operators on its first run; later runs take it from the checkpoint.
+        operators on its first run; later runs take it from the checkpoint. ``rocksdb``
+        keeps state in RocksDB (native memory and local disk, with changelog
+        checkpointing) instead of the executors' JVM heap, for state larger than the heap.
         """
         conf = self.spark.conf
         if self.state_partitions is not None:
             overrides = {**overrides, "spark.sql.shuffle.partitions": str(self.state_partitions)}
+        if self.rocksdb:
+            overrides = {
+                **overrides,
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            }
         before = {k: conf.get(k, None) for k in overrides}
         try:
             for k, v in overrides.items():

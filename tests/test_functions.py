@@ -1,3 +1,5 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rivulet.functions import (
@@ -72,3 +74,47 @@ def test_minute_of_hour_and_interval_bounds(spark):
     )
     got = [r[0] for r in probe.select(within_interval("t", "c", "1 minute")).collect()]
     assert got == [True, True, False, False]
+
+
+# Made-up contact-line alphabet: letters, spaces, quotes, commas and an accented letter.
+LINES = st.text(alphabet=st.sampled_from(list('ab ,"é@.')), max_size=12)
+
+
+def split_like_the_writer(line):
+    """Reference behaviour: drop trailing commas, split at every comma, need three fields."""
+    if line is None:
+        return None
+    parts = line.rstrip(",").split(",")
+    return tuple(parts[:3]) if len(parts) >= 3 else None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), LINES), min_size=1, max_size=40))
+def test_contact_split_matches_the_plain_rule(spark, lines):
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i INT, value STRING")
+    out = df.select("i", is_malformed_contact(F.col("value")).alias("bad"),
+                    *contact_fields(F.col("value"))).collect()
+    for r in out:
+        want = split_like_the_writer(lines[r["i"]])
+        assert r["bad"] == (want is None)
+        if want is not None:
+            assert (r["name"], r["department"], r["mail"]) == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list(" 0123+-x")), max_size=6)),
+                min_size=1, max_size=40))
+def test_id_parsing_matches_the_plain_rule(spark, ids):
+    def plain(text):
+        if text is None:
+            return None
+        t = text.strip(" ")
+        digits = t[1:] if t[:1] in "+-" else t
+        if not digits.isdigit():
+            return None
+        v = int(t)
+        return v if -(2**63) <= v < 2**63 else None
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(ids)], "i INT, id STRING")
+    for r in df.select("i", parse_int_id("id").alias("n")).collect():
+        assert r["n"] == plain(ids[r["i"]])

@@ -237,3 +237,19 @@ def test_staged_replay_lands_every_row_once_in_time_order(spark, scratch):
     assert got == sorted(v for _, v in pairs)
     lows = [p for p in group.log if p["kind"] == "progress"]
     assert len([p for p in lows if '"numInputRows": 0' not in p["body"]]) == 4
+
+
+def test_rocksdb_state_gives_the_same_counts(spark, scratch):
+    landing = f"{scratch}/landing"
+    group = QueryGroup(spark, scratch, rocksdb=True)
+    land(spark, landing, [(v, v) for v in range(0, 55)])
+    counts = minute_of_hour_counts(tick_stream(spark, landing))
+    spec = group.to_changelog("minute_counts", counts, "update")
+    group.run()
+    land(spark, landing, [(v, v) for v in range(55, 100)])
+    group.run()
+    metrics = [json.loads(e["body"])["stateOperators"][0]["customMetrics"]
+               for e in group.log if e["kind"] == "progress"]
+    assert any(any(k.startswith("rocksdb") for k in m) for m in metrics)
+    assert rows(latest_per_key(read_changelog(spark, spec.path, counts.schema), ["key"])) == [
+        ("00", 60), ("01", 40)]
