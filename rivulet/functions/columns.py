@@ -26,10 +26,10 @@ def label(prefix: str, col: Column | str) -> Column:
 def floor_div(col: Column | str, width: int) -> Column:
     """``col`` divided by ``width`` and rounded down, exact for every 64-bit value.
 
-    ``floor(col / width)`` goes through a double and loses precision on large values; this
-    subtracts the non-negative remainder first and divides exactly."""
+    ``floor(col / width)`` goes through a double and loses precision above 2**53; dividing
+    as a 20-digit decimal keeps every digit."""
     c = F.col(col) if isinstance(col, str) else col
-    return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
+    return F.floor(c.cast("decimal(20,0)") / F.lit(width)).cast("long")
 
 
 def minute_of_hour(ts: Column | str) -> Column:

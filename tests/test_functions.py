@@ -47,7 +47,7 @@ def test_contact_lines_split_like_the_database_writer(spark):
 
 
 def test_floor_div_rounds_down_exactly(spark):
-    vals = [0, 9, 10, 11, -1, -10, -11, 9007199254740993]
+    vals = [0, 9, 10, 11, -1, -10, -11, 9007199254740993, 2**63 - 1, -(2**63), 2**62 + 7]
     df = spark.createDataFrame([(v,) for v in vals], "v BIGINT")
     got = [r[0] for r in df.select(floor_div("v", 10)).collect()]
     assert got == [v // 10 for v in vals]
