@@ -1,2 +1,8 @@
-SELECT q.query, CAST(timezone('UTC', t."timestamp") AS VARCHAR) AS "timestamp", CAST(t."value" AS VARCHAR) AS "value"
-FROM rate_ticks t CROSS JOIN (VALUES ('default'), ('once'), ('interval')) AS q(query)
+SELECT 'default' AS query, CAST(timezone('UTC', "timestamp") AS VARCHAR) AS "timestamp", CAST("value" AS VARCHAR) AS "value"
+FROM rate_ticks
+UNION ALL
+SELECT 'once' AS query, CAST(timezone('UTC', "timestamp") AS VARCHAR) AS "timestamp", CAST("value" AS VARCHAR) AS "value"
+FROM rate_ticks
+UNION ALL
+SELECT 'interval' AS query, CAST(timezone('UTC', "timestamp") AS VARCHAR) AS "timestamp", CAST("value" AS VARCHAR) AS "value"
+FROM rate_ticks
