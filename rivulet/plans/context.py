@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.session import ensure_utc, run_folder
-from rivulet.sources import Replay, TopicStore, read_table, time_cuts
+from rivulet.sources import Replay, TopicStore, read_table, stream_table, time_cuts
 from rivulet.streaming import QueryGroup
 
 # Time column each stored stream is replayed by; history times are stored as text.
@@ -44,6 +44,11 @@ class JobRun:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables, name)
 
+    def stream(self, name: str) -> DataFrame:
+        """A stored table read in place as a stream (for jobs that keep no event-time
+        state, where neither the order nor the cut of batches can change the result)."""
+        return stream_table(self.spark, self.tables, name)
+
     def replays(
         self, names: Sequence[str], frames: Sequence[DataFrame] | None = None,
         slices: int = REPLAY_SLICES,

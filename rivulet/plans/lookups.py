@@ -1,6 +1,6 @@
 """Employee events against the static department file.
 
-The staff events are replayed as a stream and joined to the static file (all columns text)
+The staff events are streamed in place and joined to the static file (all columns text)
 on ``departmentId = int(trim(id))``. The outer forms Spark cannot stream (those that keep
 static rows no event matched) stream the supported join into a table, then add the
 unmatched static rows from one read of that table.
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.operators.joins import lookup_join, with_unmatched_lookup_rows
 from rivulet.operators.quality import headcount, lookup_conflicts, orphaned_rows
 from rivulet.plans.context import JobRun
-from rivulet.streaming import run_replay
 
 STAFF = ["timestamp", "value", "firstName", "lastName", "departmentId"]
 
@@ -21,10 +20,10 @@ STAFF = ["timestamp", "value", "firstName", "lastName", "departmentId"]
 def _streamed_lookup(spark, tables, job, how, table_first) -> tuple[JobRun, DataFrame, DataFrame]:
     run = JobRun(spark, tables, job)
     table = run.table("dept_table").select("id", "name")
-    replay = run.replay("staff_stream")
-    joined = lookup_join(replay.stream().select(*STAFF), table, how=how, table_first=table_first)
+    joined = lookup_join(run.stream("staff_stream").select(*STAFF), table, how=how,
+                         table_first=table_first)
     spec = run.group.to_table(job, joined)
-    run_replay(run.group, [replay])
+    run.group.run()
     return run, run.read(spec.path), table
 
 

@@ -1,8 +1,9 @@
 """Jobs over the tick stream: text copies under each output mode and trigger, guarded
 streams, routing, fan-out, topics and the restart check.
 
-Every streaming job replays the stored ticks as a bounded stream (one micro-batch per
-event-time slice, each run resuming from the checkpoint) and returns what its sinks hold.
+These jobs keep no event-time state, so they stream the stored ticks in place (no copy) and
+return what their sinks hold. The restart check replays the ticks slice by slice instead,
+stopping and restarting its query between slices.
 """
 
 from __future__ import annotations
@@ -35,9 +36,8 @@ from rivulet.streaming import (
 
 def _text_copy(spark: SparkSession, tables: str, job: str, trigger, name: str) -> DataFrame:
     run = JobRun(spark, tables, job)
-    replay = run.replay("rate_ticks")
-    spec = run.group.to_table(name, project_as_text(replay.stream()), trigger)
-    run_replay(run.group, [replay])
+    spec = run.group.to_table(name, project_as_text(run.stream("rate_ticks")), trigger)
+    run.group.run()
     return run.read(spec.path)
 
 
@@ -51,12 +51,11 @@ def ticks_to_console(
     the console brings every batch to the Spark driver, so keep it for small streams.
     """
     run = JobRun(spark, tables, "ticks_to_console")
-    replay = run.replay("rate_ticks")
-    text = project_as_text(replay.stream())
+    text = project_as_text(run.stream("rate_ticks"))
     spec = run.group.to_table("ticks_console", text)
     if console_rows is not None:
         run.group.to_console("ticks_console_print", text, rows=console_rows)
-    run_replay(run.group, [replay])
+    run.group.run()
     return run.read(spec.path)
 
 
@@ -81,9 +80,8 @@ def trigger_once(spark: SparkSession, tables: str) -> DataFrame:
     After the last slice one more run finds no new data and writes nothing.
     """
     run = JobRun(spark, tables, "trigger_once")
-    replay = run.replay("rate_ticks")
-    spec = run.group.to_table("ticks_once", project_as_text(replay.stream()), AVAILABLE_NOW)
-    run_replay(run.group, [replay])
+    spec = run.group.to_table("ticks_once", project_as_text(run.stream("rate_ticks")), AVAILABLE_NOW)
+    run.group.run()
     run.group.run()
     return run.read(spec.path)
 
@@ -91,10 +89,9 @@ def trigger_once(spark: SparkSession, tables: str) -> DataFrame:
 def mode_update(spark: SparkSession, tables: str, seconds: float = 10) -> DataFrame:
     """Ticks as text in update output mode; without an aggregate every row comes once."""
     run = JobRun(spark, tables, "mode_update")
-    replay = run.replay("rate_ticks")
-    stream = project_as_text(replay.stream())
+    stream = project_as_text(run.stream("rate_ticks"))
     spec = run.group.to_changelog("ticks_update", stream, "update", interval(seconds))
-    run_replay(run.group, [replay])
+    run.group.run()
     return read_changelog(spark, spec.path, stream.schema).drop("batch")
 
 
@@ -111,14 +108,13 @@ def checkpoint_resume(spark: SparkSession, tables: str) -> DataFrame:
 def fan_out_mixed_triggers(spark: SparkSession, tables: str) -> DataFrame:
     """One tick stream under default, run-once and 20-second triggers, one sink each."""
     run = JobRun(spark, tables, "fan_out_mixed_triggers")
-    replay = run.replay("rate_ticks")
-    text = project_as_text(replay.stream())
+    text = project_as_text(run.stream("rate_ticks"))
     specs = {
         "default": run.group.to_table("default", text, DEFAULT),
         "once": run.group.to_table("once", text, AVAILABLE_NOW),
         "interval": run.group.to_table("interval", text, interval(20)),
     }
-    run_replay(run.group, [replay])
+    run.group.run()
     out = None
     for query, spec in specs.items():
         part = run.read(spec.path).select(F.lit(query).alias("query"), "timestamp", "value")
@@ -129,14 +125,13 @@ def fan_out_mixed_triggers(spark: SparkSession, tables: str) -> DataFrame:
 def route(spark: SparkSession, tables: str, servers: str | None = None) -> DataFrame:
     """Small counters to a topic, large ones to a table; 20..30 reach neither sink."""
     run = JobRun(spark, tables, "route", servers)
-    replay = run.replay("rate_ticks")
-    ticks = replay.stream()
+    ticks = run.stream("rate_ticks")
     low = project_as_text(filter_range(ticks, F.col("value") < 20))
     high = project_as_text(filter_range(filter_range(ticks, F.col("value") > 21), F.col("value") > 30))
     low_records = low.select(F.to_json(F.struct("timestamp", "value")).cast("binary").alias("value"))
     run.group.to_writer("route_low", run.topics.writer(low_records, "ticks.low", "route_low"))
     high_spec = run.group.to_table("route_high", high)
-    run_replay(run.group, [replay])
+    run.group.run()
     low_back = run.topics.read(spark, "ticks.low").select(
         F.from_json(F.col("value").cast("string"), "timestamp STRING, value STRING").alias("r")
     ).select(F.lit("low").alias("branch"), "r.timestamp", "r.value")
@@ -154,14 +149,13 @@ def guard_rows_job(
     ``QueryFailed``; the failing batch commits no output.
     """
     run = JobRun(spark, tables, "guard_rows")
-    replay = run.replay("rate_ticks")
     guarded = guard_rows(
-        replay.stream().select("timestamp", "value"), F.col("value") > F.lit(limit),
+        run.stream("rate_ticks").select("timestamp", "value"), F.col("value") > F.lit(limit),
         f"{message} ({limit})",
     )
     spec = run.group.to_table("guarded_ticks", guarded)
     try:
-        run_replay(run.group, [replay])
+        run.group.run()
     finally:
         run.group.write_log()
     return run.read(spec.path)
@@ -172,10 +166,11 @@ def ticks_to_topic(
 ) -> DataFrame:
     """Each tick counter as UTF-8 decimal text to a topic, with no key."""
     run = JobRun(spark, tables, "ticks_to_topic", servers)
-    replay = run.replay("rate_ticks")
-    values = replay.stream().select(F.col("value").cast("string").cast("binary").alias("value"))
+    values = run.stream("rate_ticks").select(
+        F.col("value").cast("string").cast("binary").alias("value")
+    )
     run.group.to_writer("ticks_to_topic", run.topics.writer(values, topic, "ticks_to_topic"), interval(10))
-    run_replay(run.group, [replay])
+    run.group.run()
     return run.topics.read(spark, topic)
 
 
@@ -184,11 +179,12 @@ def ticks_fan_out_to_topic(
 ) -> DataFrame:
     """Two independently named queries publish the same ticks to one topic."""
     run = JobRun(spark, tables, "ticks_fan_out_to_topic", servers)
-    replay = run.replay("rate_ticks")
-    values = replay.stream().select(F.col("value").cast("string").cast("binary").alias("value"))
+    values = run.stream("rate_ticks").select(
+        F.col("value").cast("string").cast("binary").alias("value")
+    )
     for name in ("ticks_publisher_a", "ticks_publisher_b"):
         run.group.to_writer(name, run.topics.writer(values, topic, name), interval(10))
-    run_replay(run.group, [replay])
+    run.group.run()
     return run.topics.read(spark, topic)
 
 

@@ -16,7 +16,7 @@ from rivulet.operators.quality import (
 )
 from rivulet.operators.transforms import decode_records as _decode
 from rivulet.plans.context import JobRun
-from rivulet.streaming import read_changelog, run_replay
+from rivulet.streaming import read_changelog
 from rivulet.streaming.sinks import publish_to_jdbc
 
 CONTACTS_TOPIC = "hr.contacts"
@@ -56,8 +56,7 @@ def contacts_to_jdbc(
     JDBC writer. Returns the rows the table receives.
     """
     run = JobRun(spark, tables, "contacts_to_jdbc")
-    replay = run.replay("topic_records", _contacts(run))
-    lines = replay.stream()
+    lines = run.stream("topic_records").where(F.col("topic") == CONTACTS_TOPIC)
     line = F.col("value").cast("string")
     name, dept, mail = contact_fields(line)
     accepted = lines.where(~is_malformed_contact(line)).select(
@@ -68,7 +67,7 @@ def contacts_to_jdbc(
     )
     outbox = run.group.to_changelog("contacts_outbox", accepted, "append")
     run.group.to_table("contacts_rejects", rejected)
-    run_replay(run.group, [replay])
+    run.group.run()
     rows = read_changelog(spark, outbox.path, accepted.schema)
     if url is not None:
         publish_to_jdbc(rows.drop("batch"), url, table, properties or {})
@@ -107,9 +106,8 @@ def topic_relay(
 ) -> DataFrame:
     """Copy every record of one topic to another, key and value byte for byte."""
     run = JobRun(spark, tables, "topic_relay", servers)
-    records = run.table("topic_records").where(F.col("topic") == source_topic)
-    replay = run.replay("topic_records", records)
-    relay = run.topics.writer(replay.stream().select("key", "value"), target_topic, "topic_relay")
+    records = run.stream("topic_records").where(F.col("topic") == source_topic)
+    relay = run.topics.writer(records.select("key", "value"), target_topic, "topic_relay")
     run.group.to_writer("topic_relay", relay)
-    run_replay(run.group, [replay])
+    run.group.run()
     return run.topics.read(spark, target_topic)

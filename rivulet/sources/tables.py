@@ -14,6 +14,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1000
+) -> DataFrame:
+    """A stored Parquet table read in place as a stream, ``max_files_per_trigger`` files per
+    micro-batch.
+
+    A table stored as a folder of files is streamed as that folder; a table stored as one
+    file is streamed from its parent folder with a file-name filter (the file stream source
+    reads folders). Nothing is copied, so stateless jobs scale with the table's own files.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = table.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
+
+
 def read_header_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A static lookup file with a header line.
 
