@@ -48,7 +48,8 @@ def ticks_to_console(
 
     The rows go to a table sink so that they can be kept and checked. With ``console_rows``
     a second named query also prints each batch (values untruncated, up to that many rows);
-    the console brings every batch to the Spark driver, so keep it for small streams.
+    the console brings every batch to the Spark driver, so keep it for small streams. The
+    query is restarted once from its checkpoint, which prints and writes nothing again.
     """
     run = JobRun(spark, tables, "ticks_to_console")
     text = project_as_text(run.stream("rate_ticks"))
@@ -56,6 +57,7 @@ def ticks_to_console(
     if console_rows is not None:
         run.group.to_console("ticks_console_print", text, rows=console_rows)
     run.group.run()
+    run.group.run()
     return run.read(spec.path)
 
 
