@@ -79,10 +79,11 @@ def trigger_interval(spark: SparkSession, tables: str, seconds: float = 20) -> D
 def trigger_once(spark: SparkSession, tables: str) -> DataFrame:
     """Ticks as text, each run processing what is available and stopping by itself.
 
-    After the last slice one more run finds no new data and writes nothing.
+    A second run on the same checkpoint finds no new data and writes nothing.
     """
     run = JobRun(spark, tables, "trigger_once")
-    spec = run.group.to_table("ticks_once", project_as_text(run.stream("rate_ticks")), AVAILABLE_NOW)
+    text = project_as_text(run.stream("rate_ticks"))
+    spec = run.group.to_table("ticks_once", text, AVAILABLE_NOW)
     run.group.run()
     run.group.run()
     return run.read(spec.path)
