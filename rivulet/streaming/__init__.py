@@ -1,5 +1,7 @@
 """Running streaming queries: groups of named, checkpointed queries, sinks, triggers and flush."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from rivulet.streaming.queries import (
     AVAILABLE_NOW,
     DEFAULT,
@@ -13,6 +15,14 @@ from rivulet.streaming.sinks import ChangelogWriter, latest_batch, latest_per_ke
 from rivulet.streaming.flush import complete_outer_join, open_aggregates, waiting_join_rows
 
 
+def _feed_all(replays) -> list[bool]:
+    """Land the next slice of every replay; several replays land as concurrent Spark jobs."""
+    if len(replays) == 1:
+        return [replays[0].feed()]
+    with ThreadPoolExecutor(max_workers=len(replays)) as pool:
+        return list(pool.map(lambda r: r.feed(), replays))
+
+
 def run_replay(group: QueryGroup, replays) -> int:
     """Run the group once per replay slice, landing the next slice before each run.
 
@@ -20,13 +30,13 @@ def run_replay(group: QueryGroup, replays) -> int:
     Every run after the first restarts the queries from their checkpoints, as a deployed
     query does after a stop.
     """
-    for r in replays:
-        if r.fed == 0:
-            r.feed()
+    first = [r for r in replays if r.fed == 0]
+    if first:
+        _feed_all(first)
     group.run()
     runs = 1
     while True:
-        fed = [r.feed() for r in replays]
+        fed = _feed_all(list(replays))
         if not any(fed):
             return runs
         group.run()
