@@ -110,3 +110,26 @@ def test_topic_store_keeps_each_producer_apart_and_reads_the_union(spark, scratc
     got = sorted(((r.key, r.value) for r in store.read(spark, "t").collect()), key=repr)
     assert got == sorted([(b"k", b"v1"), (None, b"v2"), (None, b"v1"), (None, b"v2")], key=repr)
     assert store.read(spark, "empty").count() == 0
+
+
+def test_more_refused_plans_and_name_clashes(spark, scratch):
+    s = stream_of_ticks(spark, f"{scratch}/a")
+    other = stream_of_ticks(spark, f"{scratch}/b").selectExpr("timestamp AS t2", "value AS v2")
+    # An outer stream-stream join needs a watermark on the side it may leave unmatched.
+    outer = s.withWatermark("timestamp", "10 seconds").join(
+        other, (F.col("value") == F.col("v2"))
+        & (F.col("t2") >= F.col("timestamp") - F.expr("INTERVAL 1 MINUTE")), "left_outer")
+    with pytest.raises(AnalysisException):
+        QueryGroup(spark, f"{scratch}/c").to_table("outer_no_wm", outer).writer.start()
+    # A query name already active in the session is refused before anything starts.
+    first = QueryGroup(spark, f"{scratch}/d")
+    first.to_table("same_name", s, interval(1))
+    running = first.start()
+    try:
+        second = QueryGroup(spark, f"{scratch}/e")
+        second.to_table("same_name", s)
+        with pytest.raises(ValueError):
+            second.run()
+    finally:
+        for q in running:
+            q.stop()
