@@ -52,7 +52,8 @@ def _salted(stream: DataFrame, keyed: DataFrame, salts: int) -> tuple[DataFrame,
     row (stable when a task is retried), lookup rows are copied once per salt."""
     row_hash = F.xxhash64(*[F.col(c) for c in stream.columns])
     s = stream.withColumn(SALT, F.pmod(row_hash, F.lit(salts)))
-    k = keyed.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")
+    k = keyed.withColumn(SALT, F.explode(every_salt))
     return s, k
 
 

@@ -42,7 +42,9 @@ def orphaned_rows(
 ) -> DataFrame:
     """Rows whose key is null or matches no usable id of the lookup, with a ``reason``."""
     ids = broadcast_if_small(known_ids(table, id_col, key))
-    unknown = stream.where(F.col(key).isNotNull()).join(ids, key, "left_anti").select(*stream.columns)
+    unknown = (
+        stream.where(F.col(key).isNotNull()).join(ids, key, "left_anti").select(*stream.columns)
+    )
     nulls = stream.where(F.col(key).isNull())
     return unknown.withColumn("reason", F.lit("unknown_department")).unionByName(
         nulls.withColumn("reason", F.lit("null_department"))

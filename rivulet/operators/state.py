@@ -45,7 +45,9 @@ def keyed_history(
     Rows with a null key form one group. Identical rows sort next to each other.
     """
     packed = F.struct(whole_number(order).alias(_ORDER), *[F.col(c) for c in fields])
-    hist = events.groupBy(F.col(key).alias("key")).agg(F.sort_array(F.collect_list(packed)).alias("h"))
+    hist = events.groupBy(F.col(key).alias("key")).agg(
+        F.sort_array(F.collect_list(packed)).alias("h")
+    )
     strip = F.transform("h", lambda e: F.struct(*[e[c].alias(c) for c in fields]))
     return hist.select("key", strip.alias("events"))
 

@@ -72,7 +72,8 @@ def count_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_groups_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct record keys with a fixed-size sketch."""
-    return approx_distinct_groups(JobRun(spark, tables, "count_groups_approx").table("topic_records"))
+    run = JobRun(spark, tables, "count_groups_approx")
+    return approx_distinct_groups(run.table("topic_records"))
 
 
 def record_key_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -130,8 +130,12 @@ def route(spark: SparkSession, tables: str, servers: str | None = None) -> DataF
     run = JobRun(spark, tables, "route", servers)
     ticks = run.stream("rate_ticks")
     low = project_as_text(filter_range(ticks, F.col("value") < 20))
-    high = project_as_text(filter_range(filter_range(ticks, F.col("value") > 21), F.col("value") > 30))
-    low_records = low.select(F.to_json(F.struct("timestamp", "value")).cast("binary").alias("value"))
+    high = project_as_text(
+        filter_range(filter_range(ticks, F.col("value") > 21), F.col("value") > 30)
+    )
+    low_records = low.select(
+        F.to_json(F.struct("timestamp", "value")).cast("binary").alias("value")
+    )
     run.group.to_writer("route_low", run.topics.writer(low_records, "ticks.low", "route_low"))
     high_spec = run.group.to_table("route_high", high)
     run.group.run()
@@ -172,7 +176,8 @@ def ticks_to_topic(
     values = run.stream("rate_ticks").select(
         F.col("value").cast("string").cast("binary").alias("value")
     )
-    run.group.to_writer("ticks_to_topic", run.topics.writer(values, topic, "ticks_to_topic"), interval(10))
+    writer = run.topics.writer(values, topic, "ticks_to_topic")
+    run.group.to_writer("ticks_to_topic", writer, interval(10))
     run.group.run()
     return run.topics.read(spark, topic)
 
