@@ -133,3 +133,23 @@ def test_more_refused_plans_and_name_clashes(spark, scratch):
     finally:
         for q in running:
             q.stop()
+
+
+def test_stream_table_reads_single_files_and_folders_in_place(spark, scratch, tables_root):
+    from rivulet.sources import stream_table
+
+    folder = str(tables_root / "sf0.001")
+    expected = spark.read.parquet(f"{folder}/rate_ticks.parquet").count()
+    as_file = QueryGroup(spark, f"{scratch}/a")
+    spec = as_file.to_table("file_copy", stream_table(spark, folder, "rate_ticks"))
+    as_file.run()
+    assert spark.read.parquet(spec.path).count() == expected
+    spark.read.parquet(f"{folder}/rate_ticks.parquet").repartition(3).write.parquet(
+        f"{scratch}/tables/rate_ticks.parquet")
+    as_folder = QueryGroup(spark, f"{scratch}/b")
+    spec = as_folder.to_table(
+        "folder_copy", stream_table(spark, f"{scratch}/tables", "rate_ticks", max_files_per_trigger=1))
+    as_folder.run()
+    assert spark.read.parquet(spec.path).count() == expected
+    batches = [e for e in as_folder.log if e["kind"] == "progress" and '"numInputRows": 0' not in e["body"]]
+    assert len(batches) == 3
