@@ -77,3 +77,29 @@ def test_approx_distinct_is_within_five_percent_and_split_independent(spark):
     assert abs(a - 20000) <= 0.05 * 20000
     tiny = spark.createDataFrame([(b"a",), (b"b",), (b"a",), (None,)], "key BINARY")
     assert approx_distinct_groups(tiny).first().groups == 2
+
+
+def test_decode_records_round_trips_valid_text(spark, tables_root):
+    from rivulet.plans.topics import decode_records
+
+    folder = str(tables_root / "sf0.001")
+    raw = spark.read.parquet(f"{folder}/topic_records.parquet").collect()
+    out = decode_records(spark, folder).collect()
+    assert len(out) == len(raw)
+
+    def text(b):
+        if b is None:
+            return None
+        try:
+            return bytes(b).decode("utf-8")
+        except UnicodeDecodeError:
+            return "<open>"
+
+    want = sorted(((text(r.key), text(r.value), r.topic, r.partition, r.offset, r.timestampType)
+                   for r in raw), key=repr)
+    got = sorted(((r.key, r.value, r.topic, r.partition, r.offset, r.timestampType)
+                  for r in out), key=repr)
+    # Rows whose bytes are not UTF-8 may carry any text; compare the others exactly.
+    open_keys = {(w[2], w[3], w[4]) for w in want if w[1] == "<open>"}
+    assert [w for w in want if (w[2], w[3], w[4]) not in open_keys] == [
+        g for g in got if (g[2], g[3], g[4]) not in open_keys]
