@@ -105,10 +105,15 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def latest_batch(log: DataFrame) -> DataFrame:
-    """Complete-mode result: the whole table as emitted by the last batch."""
-    last = log.agg(F.max("batch").alias("batch"))
-    # One-row side: its size is fixed, so broadcasting it is always safe.
-    return log.join(F.broadcast(last), "batch").drop("batch")
+    """Complete-mode result: the whole table as emitted by the last batch.
+
+    The last batch number comes from the partition column alone (no data columns are
+    read); filtering on it as a literal lets Spark prune every older batch's folder.
+    """
+    last = log.agg(F.max("batch").alias("batch")).first()["batch"]
+    if last is None:
+        return log.drop("batch")
+    return log.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def publish_to_jdbc(
