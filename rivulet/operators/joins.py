@@ -133,16 +133,48 @@ def with_unmatched_lookup_rows(
     return joined.unionByName(extra, allowMissingColumns=True).select(*joined.columns)
 
 
-def join_streams_using(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join of two streams on a shared key column, which appears once."""
-    return left.join(right, key, "inner")
+def _salt_streams(
+    small: DataFrame, large: DataFrame, salts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Copy every row of the smaller stream once per salt and give each row of the larger
+    stream one salt from a hash of the row, so each pair still meets exactly once."""
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    small = small.withColumn(SALT, F.explode(every_salt))
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    large = large.withColumn(SALT, F.pmod(row_hash, F.lit(salts)).cast("int"))
+    return small, large
+
+
+def join_streams_using(
+    left: DataFrame, right: DataFrame, key: str, salts: int = 1
+) -> DataFrame:
+    """Inner join of two streams on a shared key column, which appears once.
+
+    With ``salts`` above 1 the left stream (the smaller one) is copied ``salts`` times and
+    the right stream's rows are spread over the copies: a key carrying a large share of the
+    right stream is then joined and buffered by ``salts`` tasks instead of one, for
+    ``salts`` times the left stream's state.
+    """
+    if salts <= 1:
+        return left.join(right, key, "inner")
+    cols = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
+    left, right = _salt_streams(left, right, salts)
+    return left.join(right, [key, SALT], "inner").select(*cols)
 
 
 def join_streams_on(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, salts: int = 1
 ) -> DataFrame:
-    """Inner join of two streams on ``left_key = right_key``; both key columns are kept."""
-    return left.join(right, left[left_key] == right[right_key], "inner")
+    """Inner join of two streams on ``left_key = right_key``; both key columns are kept.
+
+    ``salts`` spreads a hot key as in ``join_streams_using``.
+    """
+    if salts <= 1:
+        return left.join(right, left[left_key] == right[right_key], "inner")
+    cols = list(left.columns) + list(right.columns)
+    left, right = _salt_streams(left, right, salts)
+    cond = (left[left_key] == right[right_key]) & (left[SALT] == right[SALT])
+    return left.join(right, cond, "inner").select(*[F.col(c) for c in cols])
 
 
 LEFT_BUCKET = "_left_bucket"

@@ -253,3 +253,28 @@ def test_rocksdb_state_gives_the_same_counts(spark, scratch):
     assert any(any(k.startswith("rocksdb") for k in m) for m in metrics)
     assert rows(latest_per_key(read_changelog(spark, spec.path, counts.schema), ["key"])) == [
         ("00", 60), ("01", 40)]
+
+
+@pytest.mark.parametrize("salts", [1, 3])
+def test_stream_joins_find_each_pair_once_with_salted_keys(spark, scratch, salts):
+    from rivulet.operators.joins import join_streams_on, join_streams_using
+
+    pairs = [(v, v) for v in range(120)] + [(7, 7)]
+    table = ticks(spark, pairs)
+    replay = Replay(spark, table, f"{scratch}/landing", "timestamp", [micros_at(60)])
+    s = replay.stream()
+    dept = rename_drop(derive_departments(s), {"timestamp": "depTimestamp"})
+    emp = rename_drop(derive_employees(s), {"timestamp": "empTimestamp"})
+    using = join_streams_using(dept, emp, "departmentId", salts=salts)
+    on = join_streams_on(dept.withColumnRenamed("departmentId", "id"), emp, "id", "departmentId",
+                         salts=salts)
+    group = QueryGroup(spark, scratch)
+    a = group.to_table("using", using)
+    b = group.to_table("on", on)
+    run_replay(group, [replay])
+    got_a = sorted((r.departmentId, r.value) for r in spark.read.parquet(a.path).collect())
+    got_b = sorted((r.id, r.departmentId, r.value) for r in spark.read.parquet(b.path).collect())
+    want = sorted((v // 10, v) for _, v in pairs if v % 10 != 0)
+    assert got_a == want
+    assert got_b == sorted((d, d, v) for d, v in want)
+    assert spark.read.parquet(a.path).columns[0] == "departmentId"
