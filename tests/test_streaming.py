@@ -278,3 +278,23 @@ def test_stream_joins_find_each_pair_once_with_salted_keys(spark, scratch, salts
     assert got_a == want
     assert got_b == sorted((d, d, v) for d, v in want)
     assert spark.read.parquet(a.path).columns[0] == "departmentId"
+
+
+def test_recorded_runs_feed_the_telemetry_reports(spark, scratch):
+    from rivulet.operators import telemetry as t
+
+    landing = f"{scratch}/landing"
+    group = QueryGroup(spark, scratch)
+    land(spark, landing, [(v, v) for v in range(30)])
+    spec = group.to_changelog("counts", minute_of_hour_counts(tick_stream(spark, landing)), "complete")
+    group.run()
+    land(spark, landing, [(v, v) for v in range(30, 90)])
+    group.run()
+    log = spark.read.parquet(group.write_log())
+    feed = t.progress_feed(log).collect()
+    assert sorted(r.numInputRows for r in feed) == [30, 60]
+    assert {r.name for r in feed} == {"counts"}
+    summary = t.query_run_summary(log).collect()
+    assert [(r.runs, r.batches, r.failed_runs, r.open_runs) for r in summary] == [(2, 2, 0, 0)]
+    assert t.peak_state_rows(log).first().peak_state_rows == 2
+    assert spec.path
