@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.session import ensure_utc, run_folder
+from rivulet.session import cluster_cores, ensure_utc, run_folder
 from rivulet.sources import Replay, TopicStore, read_table, stream_table, time_cuts
 from rivulet.streaming import QueryGroup
 
@@ -37,7 +37,7 @@ class JobRun:
         self.job = job
         self.folder = run_folder(spark, job)
         # Stateful operators get one state partition per core of the cluster.
-        self.group = QueryGroup(spark, self.folder, spark.sparkContext.defaultParallelism)
+        self.group = QueryGroup(spark, self.folder, cluster_cores(spark))
         self._topics: TopicStore | None = None
         self._servers = servers
 

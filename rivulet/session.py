@@ -27,10 +27,12 @@ def shared_root(spark: SparkSession) -> str:
     an executor. A local-mode session (one machine, nothing to share) without the setting
     gets a fresh folder of its own, registered as its checkpoint folder.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
@@ -39,6 +41,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session without one (a Spark Connect client)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def cluster_cores(spark: SparkSession) -> int | None:
+    """Cores of the cluster (default parallelism), when the session can tell."""
+    sc = _context(spark)
+    return None if sc is None else sc.defaultParallelism
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/rivulet/{job}-{uuid.uuid4().hex[:12]}"
