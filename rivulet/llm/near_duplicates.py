@@ -36,7 +36,7 @@ SLOTS = BANDS * ROWS
 #: A pair at the threshold agrees on fewer sketch coordinates than this allows once in 10^9.
 SKETCH_MARGIN = 0.25
 
-SETS = "id long, text_key binary, n_shingles long, set_key binary, bands array<long>, sketch array<int>"
+SETS = "id long, text_key binary, n_shingles long, set_key binary, bands array<long>, sketch array<tinyint>"
 
 
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -70,13 +70,13 @@ def _sketch(n: int):
                 sets = [shingle_set(words[a:b], n) for a, b in zip(offsets[:-1], offsets[1:])]
                 full = np.array([len(s) > 0 for s in sets])
                 bands: np.ndarray = np.zeros((len(sets), BANDS), np.uint64)
-                low: np.ndarray = np.zeros((len(sets), SLOTS), np.int32)
+                low: np.ndarray = np.zeros((len(sets), SLOTS), np.int8)
                 if full.any():
                     slots = fill_sketches([s for s in sets if len(s)])
                     for r in range(ROWS):
                         bands[full] = mix(bands[full] + slots[:, r::ROWS], r)
                     bands[full] = mix(bands[full] + np.arange(BANDS, dtype=np.uint64), ROWS)
-                    low[full] = (slots & np.uint64(255)).astype(np.int32)
+                    low[full] = (slots & np.uint64(255)).astype(np.uint8).view(np.int8)
                 keys = [mix(s, 1).sum().tobytes() + mix(s, 2).sum().tobytes() if len(s) else None for s in sets]
                 ends = np.arange(len(sets) + 1, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -158,7 +158,8 @@ def _linked(nodes: DataFrame, texts: DataFrame, shingle: int, share: Fraction) -
     first = members.groupBy("bucket").agg(F.min(order).alias("pivot"))
     nearest = members.join(first, "bucket").groupBy("node").agg(F.min("pivot").alias("pivot"))
     pairs = nearest.select("node", F.col("pivot.node").alias("pivot")).where("node != pivot")
-    roots = connected_components(_confirmed(pairs, nodes, texts, shingle, share))
+    tried = written(_ordered(pairs), "tried")
+    roots = connected_components(_confirmed(tried, nodes, texts, shingle, share))
 
     pivots_per_bucket = 1
     while True:
@@ -174,6 +175,9 @@ def _linked(nodes: DataFrame, texts: DataFrame, shingle: int, share: Fraction) -
             "pivots",
         )
         pairs = members.join(pivots, "bucket").where("c != pivot_c").select("node", "pivot")
+        # A pair can share many buckets; it is compared once.
+        pairs = written(_ordered(pairs).join(tried, ["a", "b"], "left_anti"), "tried")
+        tried = tried.union(pairs)
         links = _confirmed(pairs, nodes, texts, shingle, share)
         members = members.join(
             pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti"
@@ -183,10 +187,13 @@ def _linked(nodes: DataFrame, texts: DataFrame, shingle: int, share: Fraction) -
         pivots_per_bucket = min(4 * pivots_per_bucket, 64)
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, share: Fraction) -> DataFrame:
     """The pairs whose full texts reach the threshold, as ``(a, b)`` with a < b."""
     limit = float(share)
-    pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
     side = lambda s: nodes.select(*(F.col(c).alias(f"{s}_{c}") for c in ("node", "text_key", "n_shingles", "sketch")))
     agree = F.size(F.filter(F.arrays_zip("a_sketch", "b_sketch"), lambda x: x["a_sketch"] == x["b_sketch"]))
     likely = written(
