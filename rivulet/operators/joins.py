@@ -14,7 +14,6 @@ event time passes and emits unmatched rows of outer joins once they can no longe
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -80,14 +79,13 @@ def lookup_join(
     nothing. Stream columns come first unless ``table_first``; the table's columns are
     returned exactly as stored.
 
-    A lookup measured under ``max_broadcast_bytes`` is cached (so a long-running query does
-    not re-read and re-parse the file for every micro-batch) and broadcast, so the stream is
-    never shuffled. A larger one is joined by shuffle with salted keys: a department holding
+    A lookup measured under ``max_broadcast_bytes`` is broadcast, so the stream is never
+    shuffled; it is read anew for each micro-batch, so a replaced file takes effect. A larger one is joined by shuffle with salted keys: a department holding
     a large share of the events is spread over ``salts`` tasks instead of one.
     """
     keyed = keyed_lookup(table, table_id)
     if measured_bytes(keyed) <= max_broadcast_bytes:
-        keyed = F.broadcast(keyed.persist(StorageLevel.MEMORY_AND_DISK))
+        keyed = F.broadcast(keyed)
         cond = stream[stream_key] == keyed[LOOKUP_KEY]
     else:
         stream, keyed = _salted(stream, keyed, salts)

@@ -19,25 +19,26 @@ TIME_COLUMNS = {
     "history_events": "timestamp",
 }
 
-# Micro-batches a bounded replay is cut into: at least two, and more for large tables so
-# that no micro-batch carries more than this many rows (and the state it builds).
+# Micro-batches a bounded replay is cut into. State lives in RocksDB, so its size is not bound
+# by the executors' memory.
 REPLAY_SLICES = 2
-MAX_ROWS_PER_SLICE = 500_000
 
 
 class JobRun:
     """One run of a job over the tables in ``tables``."""
 
     def __init__(
-        self, spark: SparkSession, tables: str, job: str, servers: str | None = None
+        self, spark: SparkSession, tables: str, job: str, servers: str | None = None,
+        folder: str | None = None,
     ) -> None:
         ensure_utc(spark)
         self.spark = spark
         self.tables = tables
         self.job = job
-        self.folder = run_folder(spark, job)
+        # A fresh folder, or one given to resume from the checkpoints of an earlier session.
+        self.folder = folder or run_folder(spark, job)
         # Stateful operators get one state partition per core of the cluster.
-        self.group = QueryGroup(spark, self.folder, cluster_cores(spark))
+        self.group = QueryGroup(spark, self.folder, cluster_cores(spark), rocksdb=True)
         self._topics: TopicStore | None = None
         self._servers = servers
 
@@ -56,7 +57,7 @@ class JobRun:
         """Replays of several stored streams, cut at common event-time instants."""
         frames = list(frames) if frames is not None else [self.table(n) for n in names]
         pairs = [(f, TIME_COLUMNS[n]) for f, n in zip(frames, names)]
-        cuts = time_cuts(pairs, slices, MAX_ROWS_PER_SLICE)
+        cuts = time_cuts(pairs, slices)
         return [
             Replay(self.spark, f, f"{self.folder}/landing/{n}", TIME_COLUMNS[n], cuts)
             for f, n in zip(frames, names)

@@ -41,21 +41,19 @@ def _text_copy(spark: SparkSession, tables: str, job: str, trigger, name: str) -
     return run.read(spec.path)
 
 
-def ticks_to_console(
-    spark: SparkSession, tables: str, console_rows: int | None = None
-) -> DataFrame:
+def ticks_to_console(spark: SparkSession, tables: str, echo: bool = False) -> DataFrame:
     """Ticks as text under a named, checkpointed query; every printed row, all batches.
 
-    The rows go to a table sink so that they can be kept and checked. With ``console_rows``
-    a second named query also prints each batch (values untruncated, up to that many rows);
-    the console brings every batch to the Spark driver, so keep it for small streams. The
+    The rows go to a table sink so that they can be kept and checked. With ``echo`` a second
+    named query also prints each batch whole; the console brings every batch to the Spark
+    driver, so keep it for small streams. The
     query is restarted once from its checkpoint, which prints and writes nothing again.
     """
     run = JobRun(spark, tables, "ticks_to_console")
     text = project_as_text(run.stream("rate_ticks"))
     spec = run.group.to_table("ticks_console", text)
-    if console_rows is not None:
-        run.group.to_console("ticks_console_print", text, rows=console_rows)
+    if echo:
+        run.group.to_console("ticks_console_print", text)
     run.group.run()
     run.group.run()
     return run.read(spec.path)
@@ -76,12 +74,13 @@ def trigger_interval(spark: SparkSession, tables: str, seconds: float = 20) -> D
     return _text_copy(spark, tables, "trigger_interval", interval(seconds), "ticks_interval")
 
 
-def trigger_once(spark: SparkSession, tables: str) -> DataFrame:
+def trigger_once(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Ticks as text, each run processing what is available and stopping by itself.
 
-    A second run on the same checkpoint finds no new data and writes nothing.
+    A second run on the same checkpoint finds no new data and writes nothing. Given a
+    ``folder``, a later session resumes from the checkpoint there and adds new files only.
     """
-    run = JobRun(spark, tables, "trigger_once")
+    run = JobRun(spark, tables, "trigger_once", folder=folder)
     text = project_as_text(run.stream("rate_ticks"))
     spec = run.group.to_table("ticks_once", text, AVAILABLE_NOW)
     run.group.run()

@@ -17,58 +17,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import TimestampType
 
 
 def _micros(col: Column) -> Column:
     return F.unix_micros(col.cast("timestamp"))
 
 
-GRID = 128
-
-
-def time_cuts(
-    frames: Sequence[tuple[DataFrame, str]],
-    slices: int,
-    max_rows_per_slice: int | None = None,
-) -> list[int]:
+def time_cuts(frames: Sequence[tuple[DataFrame, str]], slices: int) -> list[int]:
     """Common cut points (epoch microseconds) for several tables replayed together.
 
     Streams that are joined on time must be cut at the same instants, otherwise one side
     runs ahead of the other and its watermark evicts state the other side still needs.
-    At least ``slices`` slices are cut; with ``max_rows_per_slice`` more are cut when the
-    tables are large, so that the state a micro-batch builds stays bounded. One aggregate
-    (a row count and a grid of approximate percentiles) is the only pass over the data.
+    One aggregate of approximate percentiles is the only pass over the data.
     """
+    if slices < 2:
+        return []
     union = None
     for df, time_col in frames:
         part = df.select(_micros(F.col(time_col)).alias("t"))
         union = part if union is None else union.unionAll(part)
-    fractions = [i / GRID for i in range(1, GRID)]
-    row = union.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("t", fractions, 10000).alias("q")
-    ).first()
-    rows = int(row["n"] or 0)
-    if max_rows_per_slice:
-        slices = max(slices, -(-rows // max_rows_per_slice))
-    slices = min(slices, GRID)
-    if slices < 2 or not row["q"]:
-        return []
-    grid = row["q"]
-    picks = [grid[round(i * GRID / slices) - 1] for i in range(1, slices)]
-    return sorted({int(x) for x in picks if x is not None})
-
-
-SLICE = "_slice"
-STAGE_FROM = 4
+    fractions = [i / slices for i in range(1, slices)]
+    cuts = union.agg(F.percentile_approx("t", fractions, 10000)).first()[0]
+    return sorted({int(x) for x in cuts or [] if x is not None})
 
 
 class Replay:
     """Replays ``table`` into ``folder`` in event-time slices and exposes it as a stream.
 
-    With few slices each slice is filtered straight from the table. From ``STAGE_FROM``
-    slices on, the table is first staged once, partitioned by slice number, and each slice is
-    copied from its own partition, so the table is read once rather than once per slice.
+    Each slice is filtered from the table by its plain time column, which Spark pushes down to
+    the scan.
     """
 
     def __init__(
@@ -85,16 +63,17 @@ class Replay:
         self.time_col = time_col
         self.cuts = list(cuts)
         self.fed = 0
-        self._staged: str | None = None
 
     @property
     def slices(self) -> int:
         return len(self.cuts) + 1
 
     def _slice_filter(self, i: int) -> Column:
-        t = _micros(F.col(self.time_col))
-        lower = None if i == 0 else t >= F.lit(self.cuts[i - 1])
-        upper = None if i == len(self.cuts) else t < F.lit(self.cuts[i])
+        t = F.col(self.time_col)
+        if self.table.schema[self.time_col].dataType != TimestampType():
+            t = t.cast("timestamp")
+        lower = None if i == 0 else t >= F.timestamp_micros(F.lit(self.cuts[i - 1]))
+        upper = None if i == len(self.cuts) else t < F.timestamp_micros(F.lit(self.cuts[i]))
         if lower is None and upper is None:
             return F.lit(True)
         if lower is None:
@@ -105,31 +84,11 @@ class Replay:
             cond = cond | t.isNull()
         return cond
 
-    def _slice_number(self) -> Column:
-        """Slice of each row: how many cuts its time has reached (nulls go last)."""
-        t = _micros(F.col(self.time_col))
-        number = F.lit(0)
-        for c in self.cuts:
-            number = number + (t >= F.lit(c)).cast("int")
-        return F.when(t.isNull(), F.lit(len(self.cuts))).otherwise(number)
-
-    def _stage(self) -> str:
-        staged = f"{self.folder}-staged"
-        self.table.withColumn(SLICE, self._slice_number()).write.partitionBy(SLICE).parquet(staged)
-        return staged
-
     def feed(self) -> bool:
         """Land the next slice; False when the table is exhausted."""
         if self.fed >= self.slices:
             return False
-        if self.slices < STAGE_FROM:
-            part = self.table.where(self._slice_filter(self.fed))
-        else:
-            if self._staged is None:
-                self._staged = self._stage()
-            schema = StructType(self.table.schema.fields + [StructField(SLICE, IntegerType())])
-            staged = self.spark.read.schema(schema).parquet(self._staged)
-            part = staged.where(F.col(SLICE) == self.fed).drop(SLICE)
+        part = self.table.where(self._slice_filter(self.fed))
         part.write.mode("append").parquet(self.folder)
         self.fed += 1
         return True

@@ -4,17 +4,22 @@ Every query gets the checkpoint ``<run folder>/checkpoints/<query name>``; names
 checkpoint paths are checked for clashes (within the group and against queries already
 active in the session) before any query starts, so one bad query can never take another's
 checkpoint. A group runs either until stopped (``start``, each query under its own
-trigger: default, processing-time interval, available-now or continuous), or bounded: each
-call of ``run`` starts every query with Spark's available-now trigger, which processes what
-has landed and stops by itself, so the next call resumes from the committed offsets and
-state. A trigger interval only moves batch boundaries, so a bounded run gives the same
-result as the deployed query. When one query fails, the failure is recorded with its error
-text, the sibling queries are stopped cleanly, and the error is raised.
+trigger: default, processing-time interval, available-now or continuous), or bounded: the
+call of ``run`` lets every query work under its own trigger until no data is left. A query on
+an interval does so for its first micro-batch; what is left is drained with Spark's
+available-now trigger from the same checkpoint, without waiting for further intervals. Later
+calls resume from the committed offsets and state.
+
+One loop watches a group's own queries. It records every progress event while they run. As
+soon as one query fails, its error text is recorded, the siblings are stopped cleanly and the
+error is raised.
 """
 
 from __future__ import annotations
 
 import json
+import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +32,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 DEFAULT = None
 AVAILABLE_NOW = {"availableNow": True}
 ONCE = {"once": True}
+POLL_SECONDS = 0.05
 
 
 def interval(seconds: float) -> dict:
@@ -67,6 +73,9 @@ class QueryGroup:
     rocksdb: bool = False
     specs: list[QuerySpec] = field(default_factory=list)
     log: list[dict] = field(default_factory=list)
+    runs: int = 0
+    _stored: dict[str, int] = field(default_factory=dict)
+    _seen: dict[str, tuple] = field(default_factory=dict)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
@@ -110,17 +119,15 @@ class QueryGroup:
         frame: DataFrame,
         mode: str = "append",
         trigger: dict | None = DEFAULT,
-        rows: int = 20,
     ) -> QuerySpec:
-        """Print each micro-batch with values untruncated.
+        """Print every row of each micro-batch with values untruncated.
 
-        The console sink brings each printed batch to the Spark driver, so ``rows`` bounds
-        what is shown; use a table sink for anything that must be kept.
+        The console sink brings each batch to the Spark driver: for small streams only.
         """
         writer = (
             frame.writeStream.format("console")
             .option("truncate", False)
-            .option("numRows", rows)
+            .option("numRows", 2**31 - 1)
             .outputMode(mode)
         )
         return self._add(name, writer, None, trigger)
@@ -194,27 +201,13 @@ class QueryGroup:
     def await_any(self, queries: list[StreamingQuery], timeout: float | None = None) -> bool:
         """Wait until any of the started ``queries`` ends (or ``timeout`` seconds pass).
 
-        When one fails, its error is recorded, every sibling is stopped cleanly and the
-        error is raised as ``QueryFailed``. Returns whether a query ended.
+        Only these queries are watched, so others that ended earlier in the session do not
+        matter. Returns whether a query ended; a failure is raised as ``QueryFailed``.
         """
-        specs = {s.name: s for s in self.specs}
-        pairs = [(specs.get(q.name), q) for q in queries]
-        try:
-            if timeout is None:
-                self.spark.streams.awaitAnyTermination()
-                ended = True
-            else:
-                ended = bool(self.spark.streams.awaitAnyTermination(int(timeout)))
-        except Exception as exc:
-            failed = self._record(pairs, exc)
-            for _, q in pairs:
-                if q.isActive:
-                    q.stop()
-            raise QueryFailed(failed, str(exc)) from exc
-        return ended
+        return self._watch(queries, lambda: any(not q.isActive for q in queries), timeout)
 
     def run(self) -> None:
-        """Start every query, drain what is available, stop; resumable from checkpoints.
+        """Process what is available and stop; resumable from the checkpoints.
 
         Bounded runs skip Spark's no-data micro-batches, which exist only to evict state as
         the watermark moves while no data arrives: the next run's data batch evicts the
@@ -222,46 +215,87 @@ class QueryGroup:
         batches of a bounded replay without changing any result.
         """
         self._check_active()
-        started: list[tuple[QuerySpec, StreamingQuery]] = []
+        self.runs += 1
+        own = {s.name: s.trigger for s in self.specs}
+        timed = {n for n, t in own.items() if t and t.keys() & {"processingTime", "continuous"}}
+        # Continuous processing has no micro-batch to wait for; it starts in ``start`` only.
+        first = {n: t for n, t in own.items() if n not in timed or self.runs == 1 and "continuous" not in t}
+        self._bounded(first)
+        self._bounded(dict.fromkeys(timed, AVAILABLE_NOW))
+
+    def _bounded(self, triggers: dict[str, dict | None]) -> None:
+        """Run the named queries until no data is left, on an interval for one micro-batch."""
+        started: list[StreamingQuery] = []
 
         def go():
             for spec in self.specs:
-                started.append((spec, spec.writer.trigger(availableNow=True).start()))
+                if spec.name in triggers:
+                    trigger = triggers[spec.name]
+                    started.append((spec.writer.trigger(**trigger) if trigger else spec.writer).start())
+
+        def done(query: StreamingQuery) -> bool:
+            trigger = triggers[query.name]
+            if not query.isActive or trigger in (AVAILABLE_NOW, ONCE):
+                return not query.isActive
+            waits = query.status["message"].startswith("Waiting for")
+            return waits or trigger is not DEFAULT and query.lastProgress is not None
 
         try:
             self._start_with({"spark.sql.streaming.noDataMicroBatches.enabled": "false"}, go)
-            for spec, query in started:
-                query.awaitTermination()
-        except Exception as exc:
-            failed = self._record(started, exc)
-            raise QueryFailed(failed, str(exc)) from exc
+            self._watch(started, lambda: all(map(done, started)))
         finally:
-            for _, query in started:
-                if query.isActive:
-                    query.stop()
-        self._record(started, None)
-
-    def _record(self, started, error) -> str:
-        """Log each started query's progress and termination; return the failed query name."""
-        failed = ""
-        for spec, query in started:
-            for progress in query.recentProgress:
+            self._stop(started)
+
+    def _watch(
+        self, queries: list[StreamingQuery], done: Callable[[], bool], timeout: float | None = None
+    ) -> bool:
+        """Record the queries' progress until ``done``; False if ``timeout`` seconds pass first."""
+        end = None if timeout is None else time.monotonic() + timeout
+        while True:
+            finished = done()
+            for query in queries:
+                self._record_progress(query)
+            failed = next((q for q in queries if not q.isActive and q.exception() is not None), None)
+            if failed is not None:
+                self._stop(queries)
+                raise QueryFailed(failed.name, str(failed.exception())) from failed.exception()
+            if finished:
+                return True
+            if end is not None and time.monotonic() >= end:
+                return False
+            time.sleep(POLL_SECONDS)
+
+    def _stop(self, queries: list[StreamingQuery]) -> None:
+        """Stop what still runs and record how each query ended, once."""
+        for query in queries:
+            if query.isActive:
+                query.stop()
+            self._record_progress(query)
+            run = str(query.runId)
+            if self._seen.get(run) != ():
+                self._seen[run] = ()
+                error = query.exception()
+                body = {"id": str(query.id), "runId": run, "name": query.name,
+                        "exception": None if error is None else str(error)}
+                self.log.append({"kind": "terminated", "body": json.dumps(body)})
+
+    def _record_progress(self, query: StreamingQuery) -> None:
+        """Record the progress events since the last look. Spark keeps the latest hundred."""
+        run, last = str(query.runId), query.lastProgress
+        at = lambda p: (p["timestamp"], p["batchId"])
+        if last is None or self._seen.get(run) in ((), at(last)):
+            return
+        for progress in query.recentProgress:
+            if run not in self._seen or at(progress) > self._seen[run]:
+                self._seen[run] = at(progress)
                 self.log.append({"kind": "progress", "body": json.dumps(progress, default=str)})
-            exc = query.exception()
-            text = None if exc is None else str(exc)
-            if text is not None and not failed:
-                failed = spec.name
-            body = {"id": str(query.id), "runId": str(query.runId), "name": spec.name,
-                    "exception": text}
-            self.log.append({"kind": "terminated", "body": json.dumps(body)})
-        if error is not None and not failed:
-            failed = started[-1][0].name if started else "?"
-        return failed
 
     def write_log(self, path: str | None = None) -> str:
-        """Store the recorded progress and termination events as a listener-log table."""
+        """Append the events recorded since the last call to a listener-log table."""
         from rivulet.streaming.telemetry_log import write_events
 
         path = path or f"{self.folder}/listener_log"
-        write_events(self.spark, self.log, path)
+        first = self._stored.get(path, 0)
+        write_events(self.spark, self.log[first:], path, first)
+        self._stored[path] = len(self.log)
         return path

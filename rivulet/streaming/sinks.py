@@ -2,10 +2,10 @@
 
 Spark's Parquet file sink is exactly-once but append-only. Aggregates in update or complete
 output mode go to a *changelog*: each micro-batch's rows are written as
-``<path>/batch=<id>/part-<partition>.parquet`` by a ``foreach`` writer on the executors. The
-file name depends only on batch id and partition, so a retried task or a replayed batch
-rewrites the same file, and a file appears only after it is complete (written aside, then
-renamed). Reading the changelog back gives either the latest row per key (update mode) or
+``<path>/batch=<id>/run=<query run>/part-<partition>.parquet`` by a ``foreach`` writer on the
+executors. A retried task rewrites its file, and a file appears only after it is complete
+(written aside, then renamed). A batch that a restarted query runs again may be cut into other
+partitions, so of each batch only the latest run's files are read. Reading the changelog back gives either the latest row per key (update mode) or
 the latest batch (complete mode), always with the batch id available for deduplication.
 """
 
@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import re
 import uuid
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, LongType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 class ChangelogWriter:
@@ -35,6 +37,8 @@ class ChangelogWriter:
     def open(self, partition_id: int, epoch_id: int) -> bool:
         self.partition_id = partition_id
         self.epoch_id = epoch_id
+        context = TaskContext.get()
+        self.run = (context and context.getLocalProperty("spark.jobGroup.id")) or "0"
         self.rows: list[dict] = []
         self.writer = None
         return True
@@ -56,8 +60,8 @@ class ChangelogWriter:
 
         if self.writer is None:
             self.arrow_schema = to_arrow_schema(StructType.fromJson(json.loads(self.schema_json)))
-            self.fs, base = pafs.FileSystem.from_uri(self.path)
-            folder = f"{base}/batch={self.epoch_id}"
+            self.fs, base = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.path))
+            folder = f"{base}/batch={self.epoch_id}/run={self.run}"
             self.fs.create_dir(folder, recursive=True)
             self.final = f"{folder}/part-{self.partition_id:05d}.parquet"
             self.aside = f"{folder}/.part-{self.partition_id:05d}-{uuid.uuid4().hex}.tmp"
@@ -82,10 +86,18 @@ def changelog_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch", LongType(), False)])
 
 
+def _last_runs(log: DataFrame) -> DataFrame:
+    """Of each batch, the rows of the query run that wrote it last."""
+    runs = log.groupBy("batch", "run").agg(F.max("_metadata.file_modification_time").alias("at"))
+    last = runs.groupBy("batch").agg(F.max(F.struct("at", "run"))["run"].alias("run"))
+    return log.join(last, ["batch", "run"], "left_semi").drop("run")
+
+
 def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows of a changelog with their ``batch`` id; empty if nothing was written."""
     try:
-        return spark.read.schema(changelog_schema(schema)).parquet(path)
+        full = StructType([*changelog_schema(schema).fields, StructField("run", StringType())])
+        return _last_runs(spark.read.schema(full).parquet(path))
     except Exception as exc:  # a changelog with no batch yet has no folder
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], changelog_schema(schema))

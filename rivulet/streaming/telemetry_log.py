@@ -12,8 +12,9 @@ import datetime as _dt
 from pyspark.sql import SparkSession
 
 
-def write_events(spark: SparkSession, events: list[dict], path: str) -> None:
+def write_events(spark: SparkSession, events: list[dict], path: str, first: int = 0) -> None:
+    """Append ``events``, numbered from ``first``."""
     now = _dt.datetime.now(_dt.timezone.utc)
-    rows = [(i, now, e["kind"], e["body"]) for i, e in enumerate(events)]
+    rows = [(i, now, e["kind"], e["body"]) for i, e in enumerate(events, first)]
     df = spark.createDataFrame(rows, "seq BIGINT, logged_at TIMESTAMP, kind STRING, body STRING")
     df.write.mode("append").parquet(path)

@@ -96,7 +96,7 @@ def test_console_printing_beside_the_kept_rows(spark, tables_root):
     from rivulet.plans.ticks import ticks_to_console
 
     folder = str(tables_root / "sf0.001")
-    out = ticks_to_console(spark, folder, console_rows=5)
+    out = ticks_to_console(spark, folder, echo=True)
     assert out.count() == spark.read.parquet(f"{folder}/rate_ticks.parquet").count()
 
 

@@ -200,23 +200,20 @@ def test_await_any_stops_siblings_when_one_fails(spark, scratch):
     group = QueryGroup(spark, scratch)
     group.to_table("bad_branch", guard_rows(tick_stream(spark, landing), F.col("value") > 30, "too big"))
     group.to_table("good_branch", tick_stream(spark, landing))
-    spark.streams.resetTerminated()
     queries = group.start()
     with pytest.raises(QueryFailed) as err:
         group.await_any(queries, timeout=120)
     assert "too big" in err.value.message
     assert not any(q.isActive for q in queries)
-    spark.streams.resetTerminated()
 
 
-def test_time_cuts_split_by_quantile_and_by_size(spark):
+def test_time_cuts_split_by_quantile(spark):
     from rivulet.sources import time_cuts
 
     df = ticks(spark, [(s, s) for s in range(1000)])
     (mid,) = time_cuts([(df, "timestamp")], 2)
     assert abs(mid - micros_at(500)) <= 20 * 1_000_000
-    many = time_cuts([(df, "timestamp")], 2, max_rows_per_slice=100)
-    assert len(many) == 9 and many == sorted(many)
+    assert len(time_cuts([(df, "timestamp")], 200)) == 199
     same = ticks(spark, [(7, v) for v in range(50)])
     assert time_cuts([(same, "timestamp")], 4) == [micros_at(7)]
 
@@ -225,10 +222,10 @@ def micros_at(seconds):
     return int(at(seconds).timestamp() * 1_000_000)
 
 
-def test_staged_replay_lands_every_row_once_in_time_order(spark, scratch):
+def test_replay_lands_every_row_once_in_time_order(spark, scratch):
     pairs = [((v * 37) % 500, v) for v in range(500)] + [(3, 3)]
     table = ticks(spark, pairs)
-    cuts = [micros_at(100), micros_at(250), micros_at(400)]  # four slices: staged
+    cuts = [micros_at(100), micros_at(250), micros_at(400)]
     replay = Replay(spark, table, f"{scratch}/landing", "timestamp", cuts)
     group = QueryGroup(spark, scratch)
     spec = group.to_table("copy", replay.stream())
@@ -248,8 +245,8 @@ def test_rocksdb_state_gives_the_same_counts(spark, scratch):
     group.run()
     land(spark, landing, [(v, v) for v in range(55, 100)])
     group.run()
-    metrics = [json.loads(e["body"])["stateOperators"][0]["customMetrics"]
-               for e in group.log if e["kind"] == "progress"]
+    metrics = [op["customMetrics"] for e in group.log if e["kind"] == "progress"
+               for op in json.loads(e["body"])["stateOperators"]]
     assert any(any(k.startswith("rocksdb") for k in m) for m in metrics)
     assert rows(latest_per_key(read_changelog(spark, spec.path, counts.schema), ["key"])) == [
         ("00", 60), ("01", 40)]
