@@ -45,13 +45,10 @@ def window_counts(
     )
 
 
-def _distinct_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = None
+def _distinct_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeats within each Arrow batch, so that a hot key costs one row a batch."""
     for pdf in batches:
-        both = pdf if seen is None else pd.concat([seen, pdf], ignore_index=True)
-        seen = both.drop_duplicates()
-    if seen is not None and len(seen):
-        yield seen
+        yield pdf.drop_duplicates()
 
 
 def distinct_groups_sql(
@@ -66,7 +63,7 @@ def distinct_groups_sql(
     partition, not once per row.
     """
     keys = records.where(F.col(key).isNotNull()).select(F.col(key).alias("k"))
-    keys = keys.mapInPandas(_distinct_in_partition, keys.schema).dropDuplicates()
+    keys = keys.mapInPandas(_distinct_in_batch, keys.schema).dropDuplicates()
     keys.createOrReplaceTempView(view)
     return spark.sql(f"SELECT count(*) AS groups FROM {view}")
 

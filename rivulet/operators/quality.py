@@ -41,14 +41,10 @@ def orphaned_rows(
     stream: DataFrame, table: DataFrame, key: str = "departmentId", id_col: str = "id"
 ) -> DataFrame:
     """Rows whose key is null or matches no usable id of the lookup, with a ``reason``."""
-    ids = broadcast_if_small(known_ids(table, id_col, key))
-    unknown = (
-        stream.where(F.col(key).isNotNull()).join(ids, key, "left_anti").select(*stream.columns)
-    )
-    nulls = stream.where(F.col(key).isNull())
-    return unknown.withColumn("reason", F.lit("unknown_department")).unionByName(
-        nulls.withColumn("reason", F.lit("null_department"))
-    )
+    ids = known_ids(table, id_col, key).select(F.col(key).alias("_known"))
+    orphans = stream.join(broadcast_if_small(ids), stream[key] == F.col("_known"), "left_anti")
+    reason = F.when(F.col(key).isNull(), "null_department").otherwise("unknown_department")
+    return orphans.withColumn("reason", reason)
 
 
 def headcount(

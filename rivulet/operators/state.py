@@ -90,21 +90,18 @@ def _fold_last_n(n: int, fields: Sequence[str]):
 
 
 def _precombine(n: int, key: str, fields: Sequence[str]):
-    """Per partition of a micro-batch: each key's newest ``n`` rows, the first of them
-    carrying the key's row count in ``_rows`` (the others 0)."""
+    """Per Arrow batch: each key's newest ``n`` rows, the first of them carrying the key's row
+    count in ``_rows`` (the others 0)."""
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        counts = pdf.groupby(key, dropna=False, sort=False)[key].transform("size")
-        pdf = pdf.assign(_o=pd.to_numeric(pdf["value"].str.strip(), errors="coerce"), _c=counts)
-        pdf = pdf.sort_values(["_o"] + list(fields), na_position="first", kind="stable")
-        top = pdf.groupby(key, dropna=False, sort=False).tail(n)
-        first = ~top.duplicated(subset=[key], keep="first")
-        top = top.assign(_rows=top["_c"].where(first, 0).astype("int64"))
-        yield top[list(fields) + ["_rows"]]
+        for pdf in batches:
+            counts = pdf.groupby(key, dropna=False, sort=False)[key].transform("size")
+            pdf = pdf.assign(_o=pd.to_numeric(pdf["value"].str.strip(), errors="coerce"), _c=counts)
+            pdf = pdf.sort_values(["_o"] + list(fields), na_position="first", kind="stable")
+            top = pdf.groupby(key, dropna=False, sort=False).tail(n)
+            first = ~top.duplicated(subset=[key], keep="first")
+            top = top.assign(_rows=top["_c"].where(first, 0).astype("int64"))
+            yield top[list(fields) + ["_rows"]]
 
     return combine
 
@@ -119,9 +116,9 @@ def history_last_n_stream(
     """Streaming newest-``n`` history per key; state holds at most ``n`` events per key.
 
     Each batch emits every key that got data with its running total and its newest ``n``
-    events ascending by counter. Before the shuffle, every partition keeps only its newest
+    events ascending by counter. Before the shuffle, every Arrow batch keeps only its newest
     ``n`` rows per key and their count (a map-side combine), so a hot key sends at most ``n``
-    rows per partition to its one stateful task. In ``Append`` mode the emitted rows go to
+    rows per batch to its one stateful task. In ``Append`` mode the emitted rows go to
     any append sink; a key's latest row is the one with the largest ``total``.
     """
     rows = events.select(*fields)
@@ -138,17 +135,13 @@ def history_last_n_stream(
 
 
 def _local_top_n(n: int, key: str, fields: Sequence[str]):
-    """Per input partition, keep each key's newest ``n`` rows (a map-side combine)."""
+    """Per Arrow batch, keep each key's newest ``n`` rows (a map-side combine)."""
 
     def top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
         for pdf in batches:
             pdf = pdf.assign(_o=pd.to_numeric(pdf["value"].str.strip(), errors="coerce"))
-            both = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-            both = both.sort_values(["_o"] + list(fields), na_position="first", kind="stable")
-            kept = both.groupby(key, dropna=False, sort=False).tail(n)
-        if kept is not None and len(kept):
-            yield kept.drop(columns=["_o"])
+            pdf = pdf.sort_values(["_o"] + list(fields), na_position="first", kind="stable")
+            yield pdf.groupby(key, dropna=False, sort=False).tail(n).drop(columns=["_o"])
 
     return top
 
@@ -162,8 +155,8 @@ def history_last_n(
 ) -> DataFrame:
     """Newest-``n`` history per key of a table, exact.
 
-    Each input partition first keeps its own newest ``n`` rows per key (``mapInPandas``),
-    so a hot key reaches the shuffle as at most ``n`` rows per partition; the final top-n
+    Each Arrow batch first keeps its own newest ``n`` rows per key (``mapInPandas``), so a
+    hot key reaches the shuffle as at most ``n`` rows per batch; the final top-n
     per key runs over those candidates only.
     """
     rows = events.select(*fields)

@@ -71,3 +71,18 @@ def test_streaming_histories_survive_restarts(spark, scratch):
             latest[r.key] = (r.total, [tuple(e) for e in r.events])
     assert latest == brute(data, 7)
     assert max(len(r.events) for r in emitted) <= 7
+
+
+def test_newest_rows_across_many_small_arrow_batches(spark):
+    from rivulet.operators.state import EVENT_FIELDS, history_last_n
+
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    rows = [tuple({"value": str(v), "key": "k"}.get(f) for f in EVENT_FIELDS) for v in range(100)]
+    events = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in EVENT_FIELDS)).coalesce(1)
+    try:
+        spark.conf.set(size, "7")
+        (got,) = history_last_n(events, n=3).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert (got.total, [e.value for e in got.events]) == (100, ["97", "98", "99"])
