@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +29,8 @@ from rivulet.llm.worker import kept
 #: The split pattern that goes with the rank files; each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces and transducer states that a worker keeps before it starts anew.
-KEPT_PIECES = 600_000
-KEPT_STATES = 300_000
+KEPT_PIECES = 300_000
+KEPT_STATES = 100_000
 DECODE_TOKENS = 4096
 
 
@@ -164,7 +165,9 @@ def tokens(text: Column | str, ranks: dict[bytes, int], pattern: str = PATTERN)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept(key, lambda: Encoder(ranks, pattern))
         for texts in batches:
-            yield pa.array([encoder.encode(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
+            ids = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "array<int>")(text)
@@ -178,7 +181,8 @@ def text_of(ids: Column | str, ranks: dict[bytes, int]) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept(key, lambda: Encoder(ranks))
         for rows in batches:
-            yield pa.array([None if r is None else "".join(encoder.decode(r)) for r in rows.to_pylist()], pa.string())
+            texts = (None if r.values is None else "".join(encoder.decode(r.values.to_numpy().tolist())) for r in rows)
+            yield pa.array(texts, pa.string())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(decode, "string")(ids)
