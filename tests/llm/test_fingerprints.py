@@ -21,7 +21,7 @@ def test_likeness_of_edited_texts(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefghijklmnopé", k=rng.randint(2, 9))) for _ in range(3000)]
     texts = [" ".join(rng.choices(words, k=rng.randint(100, 3000))) for _ in range(40)]
-    rows = [(t, t[: len(t) * 2 // 3] + texts[k - 1][: len(t) // 3], texts[k - 1]) for k, t in enumerate(texts)]
+    rows = [(t, t[: len(t) * 2 // 3] + (texts[k - 1] * 30)[: len(t) // 3], texts[k - 1]) for k, t in enumerate(texts)]
     rows += [(None, "", "x"), ("short", "short", "other"), ("é" * 40, "é" * 40, ""), ("=" * 9000, "=" * 9000, texts[0])]
     docs = spark.createDataFrame(rows, "a string, b string, c string")
     ranks = entropy_ranks(docs, "a")
