@@ -10,11 +10,11 @@ if the Jaccard similarity of their sets reaches the threshold.
 2. Documents with equal sets become one node. Nodes that agree on one of ``BANDS`` groups of
    coordinates share a bucket; a pair at similarity 0.85 misses all of them with probability
    2e-8, at 0.8 with 3e-6.
-3. Pairs are never expanded within a bucket. Each node is first compared with one pivot; then
-   every bucket that still spans several components compares some of its members with all
-   members of other components and drops those, until no bucket spans two components with
-   members left to compare.
-4. Each candidate pair is decided on both full texts.
+3. Nodes that buckets connect form a cluster. Each cluster is compared in memory, in parts of
+   bounded size: every node meets those that are not yet in its component, so a group of copies
+   costs one comparison a member. Sketches rule out most pairs; full texts decide the others.
+   Only the components leave a task, never pairs. A cluster of several parts compares every two
+   parts, so its nodes are sent once for each part.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ BANDS, ROWS = 24, 4
 SLOTS = BANDS * ROWS
 #: A pair at the threshold agrees on fewer sketch coordinates than this allows once in 10^9.
 SKETCH_MARGIN = 0.25
+#: Shingles of the nodes that are compared as one part of a cluster.
+PART_SHINGLES = 2_000_000
 
 SETS = "id long, text_key binary, n_shingles long, set_key binary, bands array<long>, sketch array<tinyint>"
 
@@ -94,24 +96,61 @@ def _sketch(n: int):
     return run
 
 
-def _confirm(n: int, threshold: Fraction):
-    """Keep the pairs whose full sets reach the threshold, compared in whole numbers."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "a_text"):
-                sides = []
-                for name in ("a_text", "b_text"):
-                    texts = part[name].dictionary_encode()
-                    offsets, words = hashed_words(texts.dictionary, lower=True)
-                    sets = [shingle_set(words[x:y], n) for x, y in zip(offsets[:-1], offsets[1:])]
-                    sides.append([sets[k] for k in texts.indices.to_pylist()])
-                keep = []
-                for a, b in zip(*sides):
-                    common = len(np.intersect1d(a, b, assume_unique=True))
-                    union = len(a) + len(b) - common
-                    keep.append(common * threshold.denominator >= union * threshold.numerator)
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+class Cluster:
+    """Full shingle sets of some nodes, joined into components as links are found."""
+
+    def __init__(self, nodes: pa.Table, shingle: int):
+        offsets, words = hashed_words(nodes["text"].combine_chunks(), lower=True)
+        sets = [shingle_set(words[a:b], shingle) for a, b in zip(offsets[:-1], offsets[1:])]
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        distinct, self.items = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(distinct), bool)
+        self.sketches = nodes["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SLOTS)
+        self.parts = nodes["part"].to_numpy()
+        self.component = np.arange(len(sets))
+
+    def common(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Size of the intersection of the set of ``x`` with each other set."""
+        own = self.items[self.starts[x] : self.starts[x] + self.sizes[x]]
+        self.marked[own] = True
+        sizes = self.sizes[others]
+        first = np.cumsum(sizes) - sizes
+        places = np.arange(sizes.sum()) + np.repeat(self.starts[others] - first, sizes)
+        found = np.add.reduceat(self.marked[self.items[places]], first, dtype=np.int64)
+        self.marked[own] = False
+        return found
+
+    def join_links(self, threshold: Fraction, across: bool) -> None:
+        """Compare each pair of nodes once, unless links found before already connect them.
+
+        ``across`` leaves out pairs within one part.
+        """
+        up, down = threshold.numerator, threshold.denominator
+        for x in range(len(self.sizes) - 1):
+            left = self.component[x + 1 :] != self.component[x]
+            if across:
+                left &= self.parts[x + 1 :] != self.parts[x]
+            others = x + 1 + np.flatnonzero(left)
+            sizes = self.sizes[others]
+            others = others[np.minimum(sizes, self.sizes[x]) * down >= np.maximum(sizes, self.sizes[x]) * up]
+            agree = (self.sketches[others] == self.sketches[x]).sum(axis=1)
+            others = others[agree >= SLOTS * (float(threshold) - SKETCH_MARGIN)]
+            if len(others):
+                common = self.common(x, others)
+                linked = others[common * down >= (self.sizes[others] + self.sizes[x] - common) * up]
+                self.component[np.isin(self.component, self.component[linked])] = self.component[x]
+
+
+def _compare(shingle: int, threshold: Fraction):
+    def run(key: tuple, nodes: pa.Table) -> pa.Table:
+        cluster = Cluster(nodes, shingle)
+        cluster.join_links(threshold, across=key[1] != key[2])
+        ids = nodes["id"].to_numpy()
+        smallest = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, cluster.component, ids)
+        root = smallest[cluster.component]
+        return pa.table({"a": root[root != ids], "b": ids[root != ids]})
 
     return run
 
@@ -151,67 +190,23 @@ def near_duplicates(
 def _linked(nodes: DataFrame, texts: DataFrame, shingle: int, share: Fraction) -> DataFrame:
     """``(node, component)`` of the nodes that have a link."""
     spread = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(spread.join(shared, "bucket", "left_semi"), "members")
-    order = F.struct(F.xxhash64("node").alias("order"), "node")
-
-    first = members.groupBy("bucket").agg(F.min(order).alias("pivot"))
-    nearest = members.join(first, "bucket").groupBy("node").agg(F.min("pivot").alias("pivot"))
-    pairs = nearest.select("node", F.col("pivot.node").alias("pivot")).where("node != pivot")
-    tried = written(_ordered(pairs), "tried")
-    roots = connected_components(_confirmed(tried, nodes, texts, shingle, share))
-
-    pivots_per_bucket = 1
-    while True:
-        named = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("c"))
-        split = named.groupBy("bucket").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo != hi")
-        members = written(named.join(split, "bucket", "left_semi"), "members")
-        if members.isEmpty():
-            return roots
-        pivots = written(
-            members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots_per_bucket)).alias("part"))
-            .agg(F.min(F.struct(F.xxhash64("c", "node").alias("order"), "node", "c")).alias("p"))
-            .select("bucket", F.col("p.node").alias("pivot"), F.col("p.c").alias("pivot_c")),
-            "pivots",
-        )
-        pairs = members.join(pivots, "bucket").where("c != pivot_c").select("node", "pivot")
-        # A pair can share many buckets; it is compared once.
-        pairs = written(_ordered(pairs).join(tried, ["a", "b"], "left_anti"), "tried")
-        tried = tried.union(pairs)
-        links = _confirmed(pairs, nodes, texts, shingle, share)
-        members = members.join(
-            pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti"
-        ).select("bucket", "node")
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots.select("node", "component")))
-        pivots_per_bucket = min(4 * pivots_per_bucket, 64)
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-
-
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, share: Fraction) -> DataFrame:
-    """The pairs whose full texts reach the threshold, as ``(a, b)`` with a < b."""
-    limit = float(share)
-    side = lambda s: nodes.select(*(F.col(c).alias(f"{s}_{c}") for c in ("node", "text_key", "n_shingles", "sketch")))
-    agree = F.size(F.filter(F.arrays_zip("a_sketch", "b_sketch"), lambda x: x["a_sketch"] == x["b_sketch"]))
-    likely = written(
-        pairs.join(side("a"), F.col("a") == F.col("a_node"))
-        .join(side("b"), F.col("b") == F.col("b_node"))
-        .where(F.least("a_n_shingles", "b_n_shingles") >= (limit - 1e-9) * F.greatest("a_n_shingles", "b_n_shingles"))
-        .where(agree >= SLOTS * (limit - SKETCH_MARGIN))
-        .select("a", "a_text_key", "b", "b_text_key"),
-        "pairs",
+    shared = spread.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    near = spread.join(shared.where("first != last"), "bucket").where("node != first").select("first", "node")
+    clusters = connected_components(near.distinct()).withColumnRenamed("component", "cluster")
+
+    members = written(nodes.join(clusters, "node"), "members")
+    parts = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
+    dealt = members.join(parts, "cluster").select(
+        F.col("node").alias("id"), "text_key", "sketch", "cluster", "parts",
+        F.pmod(F.xxhash64("node"), "parts").alias("part"),
     )
-    needed = likely.select(F.col("a").alias("id"), F.col("a_text_key").alias("text_key")).union(
-        likely.select("b", "b_text_key")
+    # A row given twice has one id and text; it is compared once.
+    found = texts.join(dealt, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    met = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    links = met.groupBy("cluster", F.least("part", "other"), F.greatest("part", "other")).applyInArrow(
+        _compare(shingle, share), "a long, b long"
     )
-    found = texts.join(needed.distinct(), ["id", "text_key"], "left_semi")
-    text = lambda s: found.select(F.col("id").alias(s), F.col("text_key").alias(f"{s}_text_key"), F.col("text").alias(f"{s}_text"))
-    both = likely.join(text("a"), ["a", "a_text_key"]).join(text("b"), ["b", "b_text_key"])
-    confirm = both.select("a", "b", "a_text", "b_text").mapInArrow(_confirm(shingle, share), "a long, b long")
-    return written(confirm, "links")
+    return connected_components(written(links, "links"))
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

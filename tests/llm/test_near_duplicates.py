@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+from rivulet.llm import near_duplicates as module
 from rivulet.llm.components import connected_components
 from rivulet.llm.near_duplicates import near_duplicates
 
@@ -50,6 +51,14 @@ def test_matches_comparing_all_pairs(spark):
     assert len(got) == len(rows)
 
 
+def test_clusters_of_many_parts_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(module, "PART_SHINGLES", 300)
+    rows = made_up_texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates(docs, shingle=3, threshold="0.85").collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute(rows, 3, 85)
+
+
 def test_repeated_and_missing_ids(spark):
     text = "some made up words that repeat"
     docs = spark.createDataFrame([(2, text), (2, text), (1, text), (None, text), (3, "other")], "doc_id long, text string")
