@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.tables import table, written
-from rivulet.llm.words import chunks, hashed_words, mix, runs
+from rivulet.llm.words import SMALL_CHUNK_BYTES, chunks, hashed_words, mix, runs
 
 BANDS, ROWS = 24, 4
 SLOTS = BANDS * ROWS
@@ -67,7 +67,7 @@ def fill_sketches(sets: list[np.ndarray]) -> np.ndarray:
 def _sketch(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", SMALL_CHUNK_BYTES):
                 offsets, words = hashed_words(part["text"], lower=True)
                 sets = [shingle_set(words[a:b], n) for a, b in zip(offsets[:-1], offsets[1:])]
                 full = np.array([len(s) > 0 for s in sets])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.tables import table, written
-from rivulet.llm.words import chunks, hashed_words, runs
+from rivulet.llm.words import SMALL_CHUNK_BYTES, chunks, hashed_words, runs
 
 #: Character classes over UTF-8 bytes; what belongs to none of them (accents, other scripts) is
 #: the last class.
@@ -161,7 +161,7 @@ def quality(text: Column | str, lang: Column | str, refs: References) -> Column:
     def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
         parts = []
         batch = pa.RecordBatch.from_arrays([texts, langs], ["text", "lang"])
-        for part in chunks(batch, "text"):
+        for part in chunks(batch, "text", SMALL_CHUNK_BYTES):
             offsets, words = hashed_words(part["text"])
             data = [t or b"" for t in part["text"].cast(pa.binary()).to_pylist()]
             n_words = np.diff(offsets)
