@@ -11,8 +11,8 @@ if the Jaccard similarity of their sets reaches the threshold.
    coordinates share a bucket; a pair at similarity 0.85 misses all of them with probability
    2e-8, at 0.8 with 3e-6.
 3. Nodes that buckets connect form a cluster. Each cluster is compared in memory, in parts of
-   bounded size: every node meets those that are not yet in its component, so a group of copies
-   costs one comparison a member. Sketches rule out most pairs; full texts decide the others.
+   bounded size: every node meets only those that are not yet in its component. Members that
+   have no link meet all others. Sketches rule out unlike pairs; full texts decide the rest.
    Only the components leave a task, never pairs. A cluster of several parts compares every two
    parts, so its nodes are sent once for each part.
 """
