@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 #: For work that holds many numbers for each word.
-SMALL_CHUNK_BYTES = 4 << 20
+SMALL_CHUNK_BYTES = 1 << 20
 
 
 def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
