@@ -10,7 +10,9 @@ sequences whose lengths are powers of two, so that nothing is padded.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +29,9 @@ from rivulet.llm.worker import kept
 DIMENSIONS, BITS = 3, 16
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
+#: An encoding holds much more than its ids.
+ENCODED_AT_ONCE = 10_000
 
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -49,10 +53,17 @@ class WordTokens:
         parts = [t.split() for t in texts]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        new = [w for w in set().union(*parts) if w not in self.words]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, found))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, p)), self.dtype) for p in parts]
+        counts = Counter(chain.from_iterable(parts))
+        new = [w for w in counts if w not in self.words]
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[start : start + ENCODED_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.words.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(some, found))
+        out = [np.frombuffer(b"".join(map(self.words.__getitem__, p)), self.dtype) for p in parts]
+        for word in new:
+            if counts[word] == 1:  # rare words would fill the memory
+                del self.words[word]
+        return out
 
 
 def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
