@@ -31,7 +31,7 @@ from rivulet.llm.words import hashed_words, mix, runs
 
 DEPTH = 2
 CELL_BITS = 24
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: A shard's sketch row has 16 cells for each window.
 SHARD_WINDOWS = 1 << 20
 
