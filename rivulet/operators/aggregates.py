@@ -98,3 +98,16 @@ def topic_window_counts(
         .agg(F.count(F.lit(1)).alias("records"))
         .select("topic", F.col("window.start").alias("window_start"), "records")
     )
+
+
+def newest_contacts(contacts: DataFrame) -> DataFrame:
+    """One row per ``mail`` with the fields of its newest record (batch or streaming).
+
+    The newest has the largest timestamp, then partition, then offset. The running state is
+    one record per mail, and repeated deliveries change nothing.
+    """
+    order = ["timestamp", "partition", "offset", "name", "department"]
+    newest = contacts.groupBy("mail").agg(F.max(F.struct(*order)).alias("newest"))
+    return newest.select(
+        "mail", "newest.name", "newest.department", F.col("newest.timestamp").alias("updated_at")
+    )

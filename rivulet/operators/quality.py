@@ -83,6 +83,34 @@ def offset_ranges(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_differences(
+    sent: DataFrame, records: DataFrame, counter: str = "value", payload: str = "value"
+) -> DataFrame:
+    """Counters that arrived in a topic more or less often than they were sent.
+
+    ``sent`` has one row per sending, null counters left out; ``records`` are a topic's records
+    and count once per (partition, offset). A payload is a counter if it is a 64-bit integer
+    written the plain way; all others share one ``unreadable`` row. Both sides are added up in
+    one aggregation, so a counter sent very often is combined before the shuffle.
+    """
+    text = F.col(payload).cast("string")
+    number = text.try_cast("bigint")
+    arrived = dedupe_records(records, ("partition", "offset")).select(
+        F.when(number.cast("string") == text, number).alias("counter"),
+        F.lit(0).alias("sent"), F.lit(1).alias("arrived"),
+    )
+    out = sent.where(F.col(counter).isNotNull()).select(
+        F.col(counter).alias("counter"), F.lit(1).alias("sent"), F.lit(0).alias("arrived")
+    )
+    totals = out.unionByName(arrived).groupBy("counter").agg(
+        F.sum("sent").alias("sent"), F.sum("arrived").alias("arrived")
+    )
+    issue = F.when(F.col("counter").isNull(), "unreadable").when(
+        F.col("arrived") < F.col("sent"), "missing"
+    ).otherwise("surplus")
+    return totals.where("sent != arrived").withColumn("issue", issue)
+
+
 def late_records(
     records: DataFrame, delay_seconds: int = 10, chunk: int = 65536
 ) -> DataFrame:

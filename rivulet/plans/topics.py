@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import contact_fields, is_malformed_contact
+from rivulet.operators.aggregates import newest_contacts
 from rivulet.operators.quality import (
     contact_rejects,
     dedupe_records,
+    delivery_differences,
     late_records,
     offset_ranges,
     parse_contacts,
 )
 from rivulet.operators.transforms import decode_records as _decode
 from rivulet.plans.context import JobRun
-from rivulet.streaming import read_changelog
+from rivulet.streaming import latest_per_key, read_changelog
 from rivulet.streaming.sinks import publish_to_jdbc
 
 CONTACTS_TOPIC = "hr.contacts"
+TICKS_TOPIC = "rate.ticks"
 
 
 def _contacts(run: JobRun) -> DataFrame:
@@ -74,6 +77,36 @@ def contacts_to_jdbc(
     return rows.drop("batch")
 
 
+def contact_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """Current contacts: one row per mail address, from its newest valid line.
+
+    A checkpointed query updates the directory with every batch. Lines with fewer than three
+    fields or no ``@`` in the mail go to a rejects table beside it.
+    """
+    run = JobRun(spark, tables, "contact_directory")
+    line = F.col("value").cast("string")
+    name, department, mail = (F.trim(c) for c in contact_fields(line))
+    lines = run.stream("topic_records").where(F.col("topic") == CONTACTS_TOPIC).select(
+        "timestamp", "partition", "offset", line.alias("raw_value"),
+        name.alias("name"), department.alias("department"), mail.alias("mail"),
+    )
+    valid = F.coalesce(F.contains("mail", F.lit("@")), F.lit(False))
+    directory = newest_contacts(lines.where(valid))
+    spec = run.group.to_changelog("contact_directory", directory, "update")
+    run.group.to_table(
+        "contact_directory_rejects", lines.where(~valid).select("partition", "offset", "raw_value")
+    )
+    run.group.run()
+    return latest_per_key(read_changelog(spark, spec.path, directory.schema), ["mail"])
+
+
+def topic_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Tick counters that never reached their topic, or arrived more often than they were sent."""
+    run = JobRun(spark, tables, "topic_delivery_audit")
+    records = run.table("topic_records").where(F.col("topic") == TICKS_TOPIC)
+    return delivery_differences(run.table("rate_ticks"), records)
+
+
 def topic_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """One row per (topic, partition, offset)."""
     return dedupe_records(JobRun(spark, tables, "topic_dedup").table("topic_records"))

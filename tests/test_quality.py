@@ -3,8 +3,13 @@
 import datetime as dt
 import random
 
-from rivulet.operators.aggregates import approx_distinct_groups
-from rivulet.operators.quality import dedupe_records, late_records, offset_ranges
+from rivulet.operators.aggregates import approx_distinct_groups, newest_contacts
+from rivulet.operators.quality import (
+    dedupe_records,
+    delivery_differences,
+    late_records,
+    offset_ranges,
+)
 from tests.helpers import rows
 
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
@@ -103,3 +108,32 @@ def test_decode_records_round_trips_valid_text(spark, tables_root):
     open_keys = {(w[2], w[3], w[4]) for w in want if w[1] == "<open>"}
     assert [w for w in want if (w[2], w[3], w[4]) not in open_keys] == [
         g for g in got if (g[2], g[3], g[4]) not in open_keys]
+
+
+def test_delivery_differences(spark):
+    sent = spark.createDataFrame([(1,), (2,), (2,), (3,), (-4,), (None,)], "value BIGINT")
+    payloads = [b"1", b"2", b"3", b"3", b"-4", b"7", b"007", b"+1", b" 1", b"-0", b"", b"9" * 19, b"\xff", None]
+    arrived = [(0, i, p) for i, p in enumerate(payloads)]
+    arrived += arrived[:2]  # delivered twice
+    records = spark.createDataFrame(arrived, "partition INT, offset BIGINT, value BINARY")
+    assert rows(delivery_differences(sent, records)) == sorted(
+        [(2, 2, 1, "missing"), (3, 1, 2, "surplus"), (7, 0, 1, "surplus"), (None, 0, 8, "unreadable")], key=repr
+    )
+    assert rows(delivery_differences(sent.limit(0), records.limit(0))) == []
+
+
+def test_newest_contacts(spark):
+    # Made-up contacts.
+    late, early = T0 + dt.timedelta(seconds=9), T0
+    lines = [
+        (early, 3, 9, "Ann", "old", "a@x"),
+        (late, 0, 7, "Ann", "first", "a@x"),
+        (late, 1, 2, "", "second", "a@x"),
+        (late, 1, 2, "", "second", "a@x"),
+        (early, 0, 1, "Ann", "other", "A@x"),
+    ]
+    contacts = spark.createDataFrame(
+        lines, "timestamp TIMESTAMP, partition INT, offset BIGINT, name STRING, department STRING, mail STRING"
+    )
+    got = rows(newest_contacts(contacts), "mail", "name", "department")
+    assert got == [("A@x", "Ann", "other"), ("a@x", "", "second")]
