@@ -6,7 +6,7 @@ compared with the same histogram of all texts of the language by Jensen-Shannon
 too short for a histogram to mean anything is not judged by it.
 
 The references are counted over all documents. They are small: a few numbers and ``COMMON`` words
-for each language that has at least ``LEAST_SHARE`` of the words.
+for each language that has at least ``LEAST_WORDS`` words, however small its share of the corpus.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ CLASSES = [
 SYMBOLS = b"#*$%&|<>"
 SPACES = CLASSES[3]
 COMMON = 40
+#: Words that a language needs for a reference, and a word's least share of them to be a common one.
+LEAST_WORDS = 5000
 LEAST_SHARE = 0.001
 
 #: Limits of the base rules and of the two distances, and the words or characters below which a
@@ -52,14 +54,27 @@ SCORES = (
 
 @dataclass
 class References:
-    """Histograms of each language: rows of ``chars`` and ``words``; the last word column counts
-    all words that are not in ``common`` (sorted hashes)."""
+    """Histograms of each language, as shares of its characters and words.
+
+    Word columns are the places in ``common`` (sorted hashes) and a last one for all other words.
+    Most are empty for most languages, so only the filled ones are kept: ``words[i]`` belongs to
+    ``cells[i]``, which is the language's number times the number of columns, plus the column.
+    """
 
     languages: list[str]
     common: np.ndarray
     chars: np.ndarray
+    cells: np.ndarray
     words: np.ndarray
 
+    def char_shares(self, language: np.ndarray | int, column: np.ndarray) -> np.ndarray:
+        return self.chars[language, column]
+
+    def word_shares(self, language: np.ndarray | int, column: np.ndarray) -> np.ndarray:
+        cell = language * (len(self.common) + 1) + column
+        at = np.minimum(np.searchsorted(self.cells, cell), len(self.cells) - 1)
+        return np.where(self.cells[at] == cell, self.words[at], 0.0)
+
 
 def class_counts(text: bytes) -> list[int]:
     counts = [len(text) - len(text.translate(None, c)) for c in CLASSES]
@@ -99,38 +114,34 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     sums = texts.mapInArrow(_summaries, "lang string, kind string, key long, n long").groupBy("lang", "kind", "key")
     sums = written(sums.agg(F.sum("n").alias("n")), "language-sums")
-    total = sums.where("kind = 'all' and n > 0").select("lang", F.col("n").alias("total"))
-    least = LEAST_SHARE * (total.agg(F.sum("total")).first()[0] or 0)
-    rows = (
-        sums.join(total.where(F.col("total") >= least), "lang")
-        .where((F.col("kind") != "word") | (F.col("n") >= LEAST_SHARE * F.col("total")))
-        .toPandas()
-    )
+    total = sums.where("kind = 'all'").select("lang", F.col("n").alias("total")).where(F.col("total") >= LEAST_WORDS)
+    rows = sums.join(total, "lang").where((F.col("kind") != "word") | (F.col("n") >= LEAST_SHARE * F.col("total"))).toPandas()
     languages = sorted(rows.lang.unique())
-    often = rows[rows.kind == "word"].sort_values(["n", "key"], ascending=False).groupby("lang").head(COMMON)
+    rows["place"] = np.searchsorted(languages, rows.lang) if languages else 0
+    words, letters = rows[rows.kind == "word"], rows[rows.kind == "char"]
+    often = words.sort_values(["n", "key"], ascending=False).groupby("lang").head(COMMON)
     common = np.unique(often.key.to_numpy(np.int64).view(np.uint64))
     chars = np.zeros((len(languages), len(CLASSES) + 1))
-    words = np.zeros((len(languages), len(common) + 1))
-    for r in rows.itertuples():
-        k = languages.index(r.lang)
-        if r.kind == "char":
-            chars[k, r.key] = r.n
-        elif r.kind == "all":
-            words[k, -1] += r.n
-        elif (at := np.searchsorted(common, np.int64(r.key).view(np.uint64))) < len(common) and common[at] == np.int64(r.key).view(np.uint64):
-            words[k, at] = r.n
-            words[k, -1] -= r.n
-    return References(languages, common, chars, words)
-
-
-def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance of each row of ``counts`` to each row of ``reference``."""
-    p = counts[:, None, :] / np.maximum(counts.sum(axis=1), 1)[:, None, None]
-    q = (reference / np.maximum(reference.sum(axis=1), 1)[:, None])[None, :, :]
+    chars[letters.place, letters.key] = letters.n
+    words = words[words.key.isin(often.key)]
+    column = np.searchsorted(common, words.key.to_numpy(np.int64).view(np.uint64))
+    share = (words.n / words.total).to_numpy(float)
+    size, every = len(common) + 1, np.arange(len(languages))
+    cells = np.concatenate([words.place.to_numpy(np.int64) * size + column, every * size + size - 1])
+    shares = np.concatenate([share, 1 - np.bincount(words.place.to_numpy(np.int64), share, len(languages))])
+    order = np.argsort(cells)
+    return References(languages, common, chars / np.maximum(chars.sum(axis=1, keepdims=True), 1), cells[order], shares[order])
+
+
+def distance(owner: np.ndarray, p: np.ndarray, q: np.ndarray, n: int) -> np.ndarray:
+    """Jensen-Shannon distance of each of ``n`` texts to a reference.
+
+    Text ``owner[i]`` has the share ``p[i]`` in a column where the reference has ``q[i]``. Columns
+    that a text lacks are left out; they add the rest of the reference.
+    """
     m = (p + q) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        terms = np.where(p > 0, p * np.log2(p / m), 0) + np.where(q > 0, q * np.log2(q / m), 0)
-    return np.sqrt(np.clip(terms.sum(axis=2) / 2, 0, 1))
+    terms = p * np.log2(p / m) + q * np.log2(np.where(q > 0, q, m) / m) - q
+    return np.sqrt(np.clip((1 + np.bincount(owner, terms, n)) / 2, 0, 1))
 
 
 def repeated_words(words: np.ndarray, n: int = 3) -> int:
@@ -153,10 +164,11 @@ def quality(text: Column | str, lang: Column | str, refs: References) -> Column:
     """A struct of counts, distances and the verdict ``kept`` for each text.
 
     ``base_failed``: under 50 words, or over half of the words lie in repeated three-word runs.
-    Otherwise a text is kept unless a distance to its language is over the limit; a text whose
-    language is null or has no reference is held against the nearest one. A null text counts as
-    empty. Without any reference only the base rules apply.
+    Otherwise a text is kept unless a distance to its language is over the limit. A text whose
+    language is null is held against the nearest one. Where the language has no reference, or none
+    exists, only the base rules apply and the distances are 0. A null text counts as empty.
     """
+    places = {lang: k for k, lang in enumerate(refs.languages)}
 
     def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
         parts = []
@@ -170,12 +182,25 @@ def quality(text: Column | str, lang: Column | str, refs: References) -> Column:
             spots[refs.common[np.minimum(spots, len(refs.common) - 1)] != words if len(refs.common) else slice(None)] = len(refs.common)
             size = len(refs.common) + 1
             owner = np.repeat(np.arange(len(data)), n_words)
-            common = np.bincount(owner * size + spots, minlength=len(data) * size).reshape(-1, size)
-            known = np.array([refs.languages.index(x) if x in refs.languages else -1 for x in part["lang"].to_pylist()])
+            cells, common = np.unique(owner * size + spots, return_counts=True)
+            langs_here = part["lang"].to_pylist()
+            known = np.array([places.get(x, -1) for x in langs_here])
+            unnamed = np.array([x is None for x in langs_here])
             far = []
-            for counts, reference in ((chars, refs.chars), (common, refs.words)):
-                each = distance(counts, reference) if refs.languages else np.zeros((len(data), 1))
-                far.append(np.where(known >= 0, each[np.arange(len(data)), known], each.min(axis=1)))
+            for (text_of, column), counts, shares in (
+                (np.nonzero(chars), chars[np.nonzero(chars)], refs.char_shares),
+                (np.divmod(cells, size), common, refs.word_shares),
+            ):
+                p = counts / np.bincount(text_of, counts, len(data))[text_of]
+                each = np.zeros(len(data))
+                own, open_ = known[text_of] >= 0, unnamed[text_of]
+                if (known >= 0).any():
+                    q = shares(known[text_of[own]], column[own])
+                    each = np.where(known >= 0, distance(text_of[own], p[own], q, len(data)), each)
+                if unnamed.any() and places:
+                    near = [distance(text_of[open_], p[open_], shares(k, column[open_]), len(data)) for k in places.values()]
+                    each = np.where(unnamed, np.min(near, axis=0), each)
+                far.append(each)
             repeats = np.array([repeated_words(words[a:b]) for a, b in zip(offsets[:-1], offsets[1:])])
             failed = (n_words < MIN_WORDS) | (100 * repeats > 50 * n_words)
             odd = (far[0] > MAX_CHAR_DISTANCE) & (chars.sum(axis=1) >= MIN_CHARS)

@@ -36,6 +36,20 @@ def test_counts_and_verdicts(spark):
     assert [got[k].base_failed for k in range(good, good + 6)] == [True, False] + [True] * 4
 
 
+def test_languages_with_a_small_share(spark):
+    """Made-up texts: Greek has under 0.1 % of the words, and Russian too few for a reference."""
+    rng = random.Random(5)
+    words = {"en": "the of and to in is that it was for", "el": "και το να του η της με που την από", "ru": "и в не на я что он с как это"}
+    prose = lambda k, n: " ".join(rng.choice(words[k].split()) + rng.choice("abcdefgh") for _ in range(n))
+    texts = [(prose("en", 200_000), "en")] * 40 + [(prose("el", 150), "el") for _ in range(45)] + [(prose("ru", 150), "ru")] * 2
+    texts += [(prose("el", 150), None), ("A1 # " * 3 + " ".join(f"{k}#$%" for k in range(200)), "el")]
+    docs = spark.createDataFrame([(k, *t, 0) for k, t in enumerate(texts)], SCHEMA)
+    refs = language_references(docs)
+    assert refs.languages == ["el", "en"]
+    got = docs.where("doc_id >= 40").select("doc_id", quality("text", "lang", refs)["kept"].alias("kept"), "lang").collect()
+    assert [r.doc_id for r in got if not r.kept] == [len(texts) - 1]
+
+
 def test_empty_table_and_no_languages(spark):
     empty = spark.createDataFrame([], SCHEMA)
     refs = language_references(empty)
