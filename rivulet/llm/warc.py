@@ -156,14 +156,26 @@ class WarcReader(DataSourceReader):
             fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
             length = int(fields["Content-Length"])
             wanted = all(fields.get(name) in values for name, values in self.wanted)
-            need = length if wanted and self.payload else min(length, 1 << 12) if wanted else 0
-            if len(ahead) < need:
-                ahead += source.read(need - len(ahead))
             if wanted:
-                http, _, payload = ahead[: need].partition(b"\r\n\r\n")
-                full = re.search(rb"(?i)^content-length: *(\d+)", http, re.M)
-                whole = fields.get("WARC-Type") != "revisit" and self.payload
-                yield (*map(fields.get, COLUMNS.values()), int(full[1]) if full else length - len(http) - 4, payload if whole else None)
+                # Only HTTP records have a header of their own in front of the payload.
+                is_http = fields.get("Content-Type", "").lower().startswith("application/http")
+                need = length if self.payload else 0
+                while len(ahead) < need or (is_http and len(ahead) < length and b"\r\n\r\n" not in ahead):
+                    more = source.read(max(need - len(ahead), min(length - len(ahead), max(len(ahead), 1 << 12))))
+                    if not more:
+                        break
+                    ahead += more
+                block = ahead[:length]
+                end = block.find(b"\r\n\r\n")
+                start = 0 if not is_http else end + 4 if end >= 0 else length
+                payload, size = None, length - start
+                if fields.get("WARC-Type") == "revisit":
+                    full = re.search(rb"(?i)^content-length: *(\d+)", block[:start], re.M)
+                    size = int(full[1]) if full else size
+                elif self.payload:
+                    payload = block[start:]
+                    size = len(payload)
+                yield (*map(fields.get, COLUMNS.values()), size, payload)
             if length > len(ahead):
                 source.seek(length - len(ahead), 1)
                 ahead = b""

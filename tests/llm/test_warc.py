@@ -37,3 +37,24 @@ def test_empty_table_and_repeated_rows(spark, scratch):
         page_records(spark.createDataFrame(rows, schema)).write.format("warc").mode("append").save(path)
         got = spark.read.format("warc").load(path).collect()
         assert [r.record_type for r in got] == ["response"] * len(rows)
+
+
+def test_records_of_other_tools(spark, scratch):
+    """Made-up records: blocks without an HTTP header, and one with a long header."""
+    long_header = b"HTTP/1.1 200 OK\r\nX-Long: " + b"a" * 9000 + b"\r\nContent-Length: 4\r\n\r\n"
+    records = [
+        ("warcinfo", "application/warc-fields", b"software: x\r\n", b"software: x\r\n"),
+        ("conversion", "text/plain", b"one\r\n\r\ntwo", b"one\r\n\r\ntwo"),
+        ("resource", "text/html", b"", b""),
+        ("response", "application/http; msgtype=response", long_header + b"page", b"page"),
+        ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n", b""),
+    ]
+    with open(f"{scratch}/other.warc", "wb") as out:
+        for kind, content, block, _ in records:
+            out.write(f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n".encode())
+            out.write(block + b"\r\n\r\n")
+    register(spark)
+    for whole in (True, False):
+        got = spark.read.format("warc").option("payload", str(whole)).load(scratch).collect()
+        assert [(r.record_type, r.payload_bytes) for r in got] == [(kind, len(payload)) for kind, _, _, payload in records]
+        assert [r.payload for r in got] == [payload if whole else None for *_, payload in records]
