@@ -243,17 +243,27 @@ def page_records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "url"
     )
 
 
-def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all web pages to WARC archives in the shared folder and list what these hold."""
-    register(spark)
-    path = f"{shared_root(spark)}/llm/warc-{uuid.uuid4().hex}"
-    page_records(table(spark, folder, "pages")).write.format("warc").mode("append").save(path)
-    records = spark.read.format("warc").option("payload", "false").load(path)
+def stored_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The page records in a folder of archives.
+
+    Length and digest of a response are those of the payload as it is stored; a revisit has no
+    payload, so its header gives them.
+    """
+    records = spark.read.format("warc").load(path)
     number = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1)
+    stored = F.col("record_type") == "response"
     return records.select(
         number("record_id").cast("long").alias("page_id"),
-        "payload_bytes",
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        F.when(stored, F.length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, base32(F.sha1("payload"))).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type",
         F.when(F.col("refers_to").isNotNull(), number("refers_to").cast("long")).alias("refers_to"),
     )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to WARC archives in the shared folder and list what these hold."""
+    register(spark)
+    path = f"{shared_root(spark)}/llm/warc-{uuid.uuid4().hex}"
+    page_records(table(spark, folder, "pages")).write.format("warc").mode("append").save(path)
+    return stored_pages(spark, path)

@@ -1,7 +1,8 @@
 import base64
 import hashlib
+from pathlib import Path
 
-from rivulet.llm.warc import page_records, register
+from rivulet.llm.warc import page_records, register, stored_pages
 
 
 def made_up_pages():
@@ -58,3 +59,16 @@ def test_records_of_other_tools(spark, scratch):
         got = spark.read.format("warc").option("payload", str(whole)).load(scratch).collect()
         assert [(r.record_type, r.payload_bytes) for r in got] == [(kind, len(payload)) for kind, _, _, payload in records]
         assert [r.payload for r in got] == [payload if whole else None for *_, payload in records]
+
+
+def test_damaged_payload_shows(spark, scratch):
+    """A made-up page whose stored text is changed on purpose, and a copy of it."""
+    register(spark)
+    pages = spark.createDataFrame([(1, "u", "good page"), (2, "u", "good page")], "page_id long, url string, html string")
+    page_records(pages).coalesce(1).write.format("warc").mode("append").save(scratch)
+    digest = lambda data: base64.b32encode(hashlib.sha1(data).digest()).decode()
+    listed = lambda: sorted((r.page_id, r.payload_bytes, r.payload_digest) for r in stored_pages(spark, scratch).collect())
+    assert listed() == [(1, 9, digest(b"good page")), (2, 9, digest(b"good page"))]
+    for archive in Path(scratch).glob("*.warc"):
+        archive.write_bytes(archive.read_bytes().replace(b"good page", b"g00d page"))
+    assert listed() == [(1, 9, digest(b"g00d page")), (2, 9, digest(b"good page"))]
