@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.near_duplicates import near_duplicates
 from rivulet.llm.packing import pack, read_definition
-from rivulet.llm.personal_data import learn_labels, personal_data, redacted
+from rivulet.llm.personal_data import personal_data, redacted
 from rivulet.llm.quality_rules import language_references, quality
 from rivulet.llm.repeated_passages import remove_repeats
 from rivulet.llm.tables import table, written
@@ -43,8 +43,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the kind of personal data in the place of each."""
-    text = F.col("text")
-    return with_text(docs, redacted(text, personal_data(text, learn_labels(docs))))
+    found = personal_data(docs)
+    row = F.col("row").withField("text", redacted(F.col("row.text"), F.col("spans")))
+    return with_text(found.select(row.alias("row")).select("row.*"), F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

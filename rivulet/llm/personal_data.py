@@ -12,12 +12,11 @@ hashed values are grouped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.tables import table, written
+from rivulet.operators.joins import broadcast_if_small
 
 #: Patterns look behind themselves to start where a run of their characters starts, or where the
 #: last match ended (\\G), so that long runs are read once.
@@ -40,9 +39,10 @@ MARK, INSTEAD = "\ue000", "\ue001"
 
 ROUNDS = 3
 CONFIDENT = 0.8
-#: A label needs so many different believed values, and this share of all of them, which bounds
-#: the number of labels that are sent to every task.
-LEAST_VALUES, LEAST_SHARE = 5, 0.0005
+#: A label needs so many different believed values.
+LEAST_VALUES = 5
+#: Tables up to this measured size are sent to every task.
+BROADCAST_BYTES = 16 << 20
 
 
 def found(text: Column, pattern: str, needs: str | None = None) -> Column:
@@ -103,17 +103,15 @@ def label_of(before: Column) -> Column:
     return F.lower(F.regexp_extract(before, LABEL, 1))
 
 
-@dataclass
-class Labels:
-    """The kind that each confident label announces."""
-
-    kinds: dict[str, str] = field(default_factory=dict)
+def may_have_labels(text: Column) -> Column:
+    """A quick test that leaves out most texts without a labelled value."""
+    return text.rlike(LABEL[:-1] + "[(+0-9A-Za-z]")
 
 
-def learn_labels(docs: DataFrame, text_col: str = "text") -> Labels:
-    """Score labels over all of ``docs``, starting from the seed matches."""
+def learn_labels(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(label, kind)`` of each confident label, scored over all of ``docs`` from the seed matches."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    labelled = docs.where(text.rlike(LABEL[:-1] + "[(+0-9A-Za-z]")).select(text.alias("text"))
+    labelled = docs.where(may_have_labels(text)).select(text.alias("text"))
     seen = labelled.select(F.explode(seeds(F.col("text"))).alias("m")).select("m.kind", "m.value", "m.before")
     other = labelled.select(F.explode(found(F.col("text"), LABELLED)).alias("m")).select(
         F.lit(None).cast("string").alias("kind"), "m.value", "m.before"
@@ -132,30 +130,50 @@ def learn_labels(docs: DataFrame, text_col: str = "text") -> Labels:
         scores = written(scores.where(F.col("values") >= LEAST_VALUES), "scores")
         heard = links.where("kind is null").select("label", "value").join(scores, "label")
         belief = sure.union(heard.groupBy("value", "kind").agg(F.max("score").alias("belief")))
-    least = LEAST_SHARE * links.count()
-    best = scores.where((F.col("score") >= CONFIDENT) & (F.col("values") >= least)).groupBy("label")
-    rows = best.agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")).collect()
-    return Labels({r["label"]: r["kind"] for r in rows})
+    best = scores.where(F.col("score") >= CONFIDENT).groupBy("label")
+    return written(best.agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")), "confident-labels")
 
 
-def personal_data(text: Column, labels: Labels) -> Column:
-    """All spans, ``array<struct<start, rank, end, kind, value, before>>`` sorted by start and kind.
+def labels_of_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(key, kinds)`` of each text in ``texts`` (``key``, ``text``) that has a confident label in
+    front of a value: a map from its labels to their kinds."""
+    values = F.transform(found(F.col("text"), LABELLED), lambda m: label_of(m["before"]))
+    used = texts.where(may_have_labels(F.col("text"))).select("key", F.explode(F.array_distinct(values)).alias("label"))
+    known = used.join(broadcast_if_small(labels, BROADCAST_BYTES), "label")
+    return known.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("label", "kind"))).alias("kinds"))
 
-    Seed matches always stay. A labelled value is added if its label is confident and it overlaps
-    no seed match. None for a null or empty text.
-    """
-    text = F.coalesce(text, F.lit(""))
-    base = seeds(text)
-    if not labels.kinds:
-        return base
-    kinds = F.create_map(*(F.lit(x) for pair in sorted(labels.kinds.items()) for x in pair))
+
+def with_labelled(text: Column, base: Column, kinds: Column) -> Column:
+    """``base`` and the values whose label is in ``kinds`` and that overlap no span of ``base``."""
     ranks = F.create_map(*(F.lit(x) for pair in zip(KINDS, range(len(KINDS))) for x in pair))
     more = F.transform(
         found(text, LABELLED),
         lambda m: span(m, ranks[kinds[label_of(m["before"])]], kinds[label_of(m["before"])]),
     )
     new = lambda m: m["kind"].isNotNull() & ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    return F.when(F.size(F.coalesce(more, F.array())) > 0, F.array_sort(F.concat(base, F.filter(more, new)))).otherwise(base)
+    return F.when(kinds.isNotNull(), F.array_sort(F.concat(base, F.filter(more, new)))).otherwise(base)
+
+
+def personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(row, base, spans)`` for each row of ``docs``; ``row`` is the input row as a struct.
+
+    ``base`` holds the seed matches and ``spans`` also the values that a confident label marks and
+    that overlap no seed match, each ``array<struct<start, rank, end, kind, value, before>>`` sorted
+    by start and kind. Both are empty for a null or empty text.
+
+    Labels stay a table and meet the texts' own labels in a join, so their number has no limit. What
+    they say about a text comes back by the text's hash.
+    """
+    labels = learn_labels(docs, text_col)
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    if labels.isEmpty():
+        return rows.select("row", seeds(text).alias("base")).withColumn("spans", F.col("base"))
+    keyed = rows.withColumn("key", F.md5(text))
+    kinds = written(labels_of_texts(keyed.select("key", text.alias("text")), labels), "text-labels")
+    joined = keyed.join(broadcast_if_small(kinds, BROADCAST_BYTES), "key", "left")
+    based = joined.select("row", "kinds", seeds(text).alias("base"))
+    return based.select("row", "base", with_labelled(text, F.col("base"), F.col("kinds")).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -180,11 +198,8 @@ def as_list(spans: Column) -> Column:
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the places of personal data: counts and a checksum of the plain forms, and all."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    labels = learn_labels(docs)
-    text = F.coalesce("text", F.lit(""))
-    spans = docs.select("doc_id", seeds(text).alias("base"), personal_data(F.col("text"), labels).alias("all"))
+    spans = personal_data(table(spark, folder, "documents").select("doc_id", "text"))
     count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
     return spans.select(
-        "doc_id", *map(count, KINDS), F.sha2(as_list(F.col("base")), 256).alias("base_sha256"), as_list(F.col("all")).alias("spans")
+        "row.doc_id", *map(count, KINDS), F.sha2(as_list(F.col("base")), 256).alias("base_sha256"), as_list(F.col("spans")).alias("spans")
     )

@@ -3,7 +3,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from rivulet.llm.personal_data import Labels, as_list, learn_labels, personal_data, redacted, seeds
+from rivulet.llm import personal_data as personal_data_module
+from rivulet.llm.personal_data import as_list, learn_labels, personal_data, redacted, seeds
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -50,13 +51,26 @@ def test_labels_lead_to_unknown_forms(spark):
     """Made-up contact lines: the plain forms teach the label, which then marks a local number."""
     texts = [f"Call me. Phone: +1 319 555 {1000 + k} thanks" for k in range(20)] + ["x phone: 319-555-7788 y", "Size: 319-555-7788", None]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    labels = learn_labels(docs)
-    assert labels == Labels({"phone": "phone"})
-    spans = personal_data(F.col("text"), labels)
-    got = [tuple(r) for r in docs.select(as_list(spans), redacted(F.col("text"), spans)).collect()]
+    assert [tuple(r) for r in learn_labels(docs).collect()] == [("phone", "phone")]
+    spans = F.col("spans")
+    got = [tuple(r) for r in personal_data(docs).select(as_list(spans), redacted(F.col("row.text"), spans)).collect()]
     assert got[0] == ("phone:16:31", "Call me. Phone: [PHONE] thanks")
     assert got[20:] == [("phone:9:21", "x phone: [PHONE] y"), ("", "Size: 319-555-7788"), ("", None)]
 
 
+def test_rare_labels_count_in_a_large_corpus(spark, monkeypatch):
+    """Made-up lines: eight phone numbers teach a label among 20,000 other labelled values."""
+    texts = [f"Tel: +1 319 555 {1000 + k}" for k in range(8)] + ["tel: 319-555-7788", "tel: 319-555-7788", None]
+    texts += [" ".join(f"ref: {10_000_000 + 100 * k + j}," for j in range(100)) for k in range(200)]
+    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, kinds int")
+    for limit in (personal_data_module.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(personal_data_module, "BROADCAST_BYTES", limit)
+        found = personal_data(docs).select("row.text", as_list(F.col("spans")).alias("s")).collect()
+        assert len(found) == len(texts)
+        assert [r.s for r in found if r.text == "tel: 319-555-7788"] == ["phone:5:17"] * 2
+        assert not any(r.s for r in found if (r.text or "").startswith("ref"))
+
+
 def test_empty_table(spark):
-    assert learn_labels(spark.createDataFrame([], "text string")) == Labels({})
+    empty = spark.createDataFrame([], "text string")
+    assert learn_labels(empty).count() == 0 and personal_data(empty).count() == 0
