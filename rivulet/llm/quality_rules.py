@@ -82,11 +82,7 @@ def class_counts(text: bytes) -> list[int]:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language and batch: character classes (negative keys) and frequent words.
-
-    A word that makes up ``LEAST_SHARE`` of a language's words does so in some batch, so leaving
-    out rarer words bounds the rows without losing a common word.
-    """
+    """Per language and chunk: counts of the character classes, of every distinct word and of all words."""
     for batch in batches:
         for part in chunks(batch, "text"):
             offsets, words = hashed_words(part["text"])
@@ -96,14 +92,13 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang in set(langs) - {None}:
                 own = langs == lang
                 keys, counts = np.unique(words[own[owner]], return_counts=True)
-                often = counts >= max(1, LEAST_SHARE * counts.sum())
                 chars = np.sum([class_counts(t or b"") for t, o in zip(texts, own) if o], axis=0)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([lang] * (often.sum() + len(chars) + 1), pa.string()),
-                        pa.array(["word"] * often.sum() + ["char"] * len(chars) + ["all"]),
-                        pa.array([*keys[often].view(np.int64), *range(len(chars)), 0], pa.int64()),
-                        pa.array([*counts[often], *chars, counts.sum()], pa.int64()),
+                        pa.repeat(pa.scalar(lang, pa.string()), len(keys) + len(chars) + 1),
+                        pa.array(np.repeat(["word", "char", "all"], [len(keys), len(chars), 1])),
+                        pa.array(np.concatenate([keys.view(np.int64), np.arange(len(chars)), [0]])),
+                        pa.array(np.concatenate([counts, chars, [counts.sum()]]).astype(np.int64)),
                     ],
                     ["lang", "kind", "key", "n"],
                 )

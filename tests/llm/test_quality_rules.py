@@ -50,6 +50,14 @@ def test_languages_with_a_small_share(spark):
     assert [r.doc_id for r in got if not r.kept] == [len(texts) - 1]
 
 
+def test_word_shares_do_not_depend_on_chunks(spark):
+    """Made-up texts: a common word is rare in one of two partitions."""
+    words = " ".join(["the", "of", "to"] * 3000)
+    rows = [(1, words + " and" * 5, "en", 0), (2, words + " and" * 500, "en", 0)]
+    refs = language_references(spark.createDataFrame(rows, SCHEMA).repartitionByRange(2, "doc_id"))
+    assert sorted(round(x * 18505) for x in refs.words) == [0, 505, 6000, 6000, 6000]
+
+
 def test_empty_table_and_no_languages(spark):
     empty = spark.createDataFrame([], SCHEMA)
     refs = language_references(empty)
