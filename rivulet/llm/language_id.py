@@ -33,7 +33,7 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 FEATURES = 4096
-#: About so many texts of each language are used for fitting, chosen by the hash of their text.
+#: About so many different texts of each language are used for fitting, chosen by their hash.
 PER_LANGUAGE = 400
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -102,18 +102,19 @@ class Model:
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE) -> Model:
-    """Fit on about ``per_language`` texts of each language in ``docs``.
+    """Fit on about ``per_language`` different texts of each language in ``docs``.
 
-    Texts without a language or without letters are left out. With no text left, the model
+    Copies of a text count once. Texts without a language or without letters are left out. With no text left, the model
     predicts ``und`` only.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("lang is not null and text rlike '\\\\p{L}'")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = rows.withColumn("key", F.xxhash64("text", F.lit(1)))
+    sizes = {r.lang: r.n for r in rows.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return Model([], {}, np.zeros((0, FEATURES + 1)), [])
     share = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, per_language / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod("key", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).dropDuplicates(["lang", "key"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

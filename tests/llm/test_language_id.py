@@ -18,3 +18,13 @@ def test_odd_rows(spark):
     assert [r.l.lang for r in docs.select(language("text", model).alias("l")).collect()] == ["en", "en", "und", "und"]
     none = fit(spark.createDataFrame([], schema))
     assert {tuple(r.l) for r in docs.select(language("text", none).alias("l")).collect()} == {("und", 0.0)}
+
+
+def test_copies_count_once(spark):
+    """Made-up texts: most rows of a language are copies of one text."""
+    rows = [("the same text", "en")] * 3000 + [(f"the text number {k}", "en") for k in range(30)] + [(f"le texte {k}", "fr") for k in range(30)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    once = docs.distinct()
+    a, b = fit(docs, per_language=20), fit(once, per_language=20)
+    assert a.members == b.members == {"germanic": ["en"], "romance": ["fr"]}
+    assert (a.machines == b.machines).all()
