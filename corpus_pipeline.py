@@ -29,9 +29,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so a document delivered twice or without an id
+    stays once too, and different texts under one id all stay.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    groups = near_duplicates(rows.select("number", "row.text"), id_col="number").select("number", "component_id")
+    named = written(groups.join(rows.select("number", "row.doc_id"), "number"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"]
+    kept = named.groupBy("component_id").agg(first.alias("number"))
+    copies = named.select("number").join(kept, "number", "left_anti")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
