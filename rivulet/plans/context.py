@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.session import cluster_cores, ensure_utc, run_folder
-from rivulet.sources import Replay, TopicStore, read_table, stream_table, time_cuts
+from rivulet.sources import Replay, TopicStore, landed_slices, read_table, stream_table, time_cuts
 from rivulet.streaming import QueryGroup
 
 # Time column each stored stream is replayed by; history times are stored as text.
@@ -36,7 +36,8 @@ class JobRun:
         self.tables = tables
         self.job = job
         # A fresh folder, or one given to resume from the checkpoints of an earlier session.
-        self.folder = folder or run_folder(spark, job)
+        self.folder = folder.rstrip("/") if folder else run_folder(spark, job)
+        self._resumed = folder is not None
         # Stateful operators get one state partition per core of the cluster.
         self.group = QueryGroup(spark, self.folder, cluster_cores(spark), rocksdb=True)
         self._topics: TopicStore | None = None
@@ -54,17 +55,23 @@ class JobRun:
         self, names: Sequence[str], frames: Sequence[DataFrame] | None = None,
         slices: int = REPLAY_SLICES,
     ) -> list[Replay]:
-        """Replays of several stored streams, cut at common event-time instants."""
+        """Replays of several stored streams, cut at common event-time instants.
+
+        In a folder that an earlier session used, they keep its cuts and go on after it.
+        """
         frames = list(frames) if frames is not None else [self.table(n) for n in names]
-        pairs = [(f, TIME_COLUMNS[n]) for f, n in zip(frames, names)]
-        cuts = time_cuts(pairs, slices)
+        folders = [f"{self.folder}/landing/{n}" for n in names]
+        landed = [landed_slices(self.spark, f) if self._resumed else None for f in folders]
+        cuts = next((was[0] for was in landed if was), None)
+        if cuts is None:
+            cuts = time_cuts([(f, TIME_COLUMNS[n]) for f, n in zip(frames, names)], slices)
         return [
-            Replay(self.spark, f, f"{self.folder}/landing/{n}", TIME_COLUMNS[n], cuts)
-            for f, n in zip(frames, names)
+            Replay(self.spark, frame, folder, TIME_COLUMNS[n], cuts, was[1] if was else 0)
+            for frame, n, folder, was in zip(frames, names, folders, landed)
         ]
 
-    def replay(self, name: str, frame: DataFrame | None = None) -> Replay:
-        return self.replays([name], None if frame is None else [frame])[0]
+    def replay(self, name: str, frame: DataFrame | None = None, slices: int = REPLAY_SLICES) -> Replay:
+        return self.replays([name], None if frame is None else [frame], slices)[0]
 
     @property
     def topics(self) -> TopicStore:

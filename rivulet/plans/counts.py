@@ -1,4 +1,4 @@
-"""Running counts over replayed streams under complete, update and append output modes."""
+"""Running counts over streams under complete, update and append output modes."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from rivulet.operators.aggregates import (
     topic_window_counts as _topic_window_counts,
     window_counts,
 )
-from rivulet.plans.context import JobRun
+from rivulet.plans.context import REPLAY_SLICES, JobRun
 from rivulet.streaming import (
     latest_batch,
     latest_per_key,
@@ -23,33 +23,33 @@ from rivulet.streaming import (
 )
 
 
-def count_complete(spark: SparkSession, tables: str) -> DataFrame:
+def count_complete(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Ticks per minute-of-hour, the whole table emitted every batch; the last one returned."""
-    run = JobRun(spark, tables, "count_complete")
-    replay = run.replay("rate_ticks")
-    counts = minute_of_hour_counts(replay.stream())
+    run = JobRun(spark, tables, "count_complete", folder=folder)
+    counts = minute_of_hour_counts(run.stream("rate_ticks"))
     spec = run.group.to_changelog("minute_counts_complete", counts, "complete")
-    run_replay(run.group, [replay])
+    run.group.run()
     return latest_batch(read_changelog(spark, spec.path, counts.schema))
 
 
-def count_update(spark: SparkSession, tables: str) -> DataFrame:
+def count_update(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Ticks per minute-of-hour, emitting only changed keys; the last row per key returned."""
-    run = JobRun(spark, tables, "count_update")
-    replay = run.replay("rate_ticks")
-    counts = minute_of_hour_counts(replay.stream())
+    run = JobRun(spark, tables, "count_update", folder=folder)
+    counts = minute_of_hour_counts(run.stream("rate_ticks"))
     spec = run.group.to_changelog("minute_counts_update", counts, "update")
-    run_replay(run.group, [replay])
+    run.group.run()
     return latest_per_key(read_changelog(spark, spec.path, counts.schema), ["key"])
 
 
-def count_append(spark: SparkSession, tables: str, delay: str = "10 seconds") -> DataFrame:
+def count_append(
+    spark: SparkSession, tables: str, delay: str = "10 seconds", slices: int = REPLAY_SLICES, folder: str | None = None
+) -> DataFrame:
     """Ticks per calendar minute, each window emitted once when final.
 
     Windows still open when the bounded input ends are final too; they are read from the
     query's state after its last batch."""
-    run = JobRun(spark, tables, "count_append")
-    replay = run.replay("rate_ticks")
+    run = JobRun(spark, tables, "count_append", folder=folder)
+    replay = run.replay("rate_ticks", slices=slices)
     counts = window_counts(replay.stream(), delay=delay)
     spec = run.group.to_table("minute_windows", counts)
     run_replay(run.group, [replay])
@@ -60,13 +60,12 @@ def count_append(spark: SparkSession, tables: str, delay: str = "10 seconds") ->
     return run.read(spec.path).unionByName(still_open)
 
 
-def count_groups(spark: SparkSession, tables: str) -> DataFrame:
+def count_groups(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Distinct record keys so far, asked in SQL over a named streaming view."""
-    run = JobRun(spark, tables, "count_groups")
-    replay = run.replay("topic_records")
-    groups = distinct_groups_sql(spark, replay.stream(), "key", "record_keys")
+    run = JobRun(spark, tables, "count_groups", folder=folder)
+    groups = distinct_groups_sql(spark, run.stream("topic_records"), "key", "record_keys")
     spec = run.group.to_changelog("record_key_groups", groups, "complete")
-    run_replay(run.group, [replay])
+    run.group.run()
     return latest_batch(read_changelog(spark, spec.path, groups.schema))
 
 
@@ -76,20 +75,21 @@ def count_groups_approx(spark: SparkSession, tables: str) -> DataFrame:
     return approx_distinct_groups(run.table("topic_records"))
 
 
-def record_key_counts(spark: SparkSession, tables: str) -> DataFrame:
+def record_key_counts(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Running records per record key, emitted in update mode; the last row per key."""
-    run = JobRun(spark, tables, "record_key_counts")
-    replay = run.replay("topic_records")
-    counts = _record_key_counts(replay.stream())
+    run = JobRun(spark, tables, "record_key_counts", folder=folder)
+    counts = _record_key_counts(run.stream("topic_records"))
     spec = run.group.to_changelog("record_key_counts", counts, "update")
-    run_replay(run.group, [replay])
+    run.group.run()
     return latest_per_key(read_changelog(spark, spec.path, counts.schema), ["key"])
 
 
-def topic_window_counts(spark: SparkSession, tables: str, delay: str = "10 seconds") -> DataFrame:
+def topic_window_counts(
+    spark: SparkSession, tables: str, delay: str = "10 seconds", slices: int = REPLAY_SLICES, folder: str | None = None
+) -> DataFrame:
     """Distinct records per topic and calendar minute, de-duplicated within the watermark."""
-    run = JobRun(spark, tables, "topic_window_counts")
-    replay = run.replay("topic_records")
+    run = JobRun(spark, tables, "topic_window_counts", folder=folder)
+    replay = run.replay("topic_records", slices=slices)
     counts = _topic_window_counts(replay.stream(), delay=delay)
     spec = run.group.to_table("topic_minutes", counts)
     run_replay(run.group, [replay])

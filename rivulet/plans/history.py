@@ -1,4 +1,4 @@
-"""Per-key history jobs over replayed history events."""
+"""Per-key history jobs over history events."""
 
 from __future__ import annotations
 
@@ -7,28 +7,28 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.state import history_last_n_stream, keyed_history as _keyed_history
 from rivulet.plans.context import JobRun
-from rivulet.streaming import latest_per_key, read_changelog, run_replay
+from rivulet.streaming import latest_per_key, read_changelog
 
 
-def keyed_history(spark: SparkSession, tables: str, key: str = "key") -> DataFrame:
+def keyed_history(spark: SparkSession, tables: str, key: str = "key", folder: str | None = None) -> DataFrame:
     """Every event of each key, ordered by counter, emitted in update mode when the key gets
     data; the last history per key is returned."""
-    run = JobRun(spark, tables, "keyed_history")
-    replay = run.replay("history_events")
-    hist = _keyed_history(replay.stream(), key=key)
+    run = JobRun(spark, tables, "keyed_history", folder=folder)
+    hist = _keyed_history(run.stream("history_events"), key=key)
     spec = run.group.to_changelog("keyed_history", hist, "update")
-    run_replay(run.group, [replay])
+    run.group.run()
     return latest_per_key(read_changelog(spark, spec.path, hist.schema), ["key"])
 
 
-def history_last_n(spark: SparkSession, tables: str, n: int = 100, key: str = "key") -> DataFrame:
+def history_last_n(
+    spark: SparkSession, tables: str, n: int = 100, key: str = "key", folder: str | None = None
+) -> DataFrame:
     """Newest ``n`` events per key with the key's running total; state holds at most ``n``
     events per key and survives every restart of the replay."""
-    run = JobRun(spark, tables, "history_last_n")
-    replay = run.replay("history_events")
-    hist = history_last_n_stream(replay.stream(), n=n, key=key, mode="Append")
+    run = JobRun(spark, tables, "history_last_n", folder=folder)
+    hist = history_last_n_stream(run.stream("history_events"), n=n, key=key, mode="Append")
     spec = run.group.to_table("history_last_n", hist)
-    run_replay(run.group, [replay])
+    run.group.run()
     emitted = run.read(spec.path)
     latest = emitted.groupBy("key").agg(
         F.max_by(F.struct("total", "events"), F.col("total")).alias("_last")

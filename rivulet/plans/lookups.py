@@ -17,8 +17,8 @@ from rivulet.plans.context import JobRun
 STAFF = ["timestamp", "value", "firstName", "lastName", "departmentId"]
 
 
-def _streamed_lookup(spark, tables, job, how, table_first) -> tuple[JobRun, DataFrame, DataFrame]:
-    run = JobRun(spark, tables, job)
+def _streamed_lookup(spark, tables, job, how, table_first, folder) -> tuple[JobRun, DataFrame, DataFrame]:
+    run = JobRun(spark, tables, job, folder=folder)
     table = run.table("dept_table").select("id", "name")
     joined = lookup_join(run.stream("staff_stream").select(*STAFF), table, how=how,
                          table_first=table_first)
@@ -27,47 +27,47 @@ def _streamed_lookup(spark, tables, job, how, table_first) -> tuple[JobRun, Data
     return run, run.read(spec.path), table
 
 
-def join_stream_static_inner(spark: SparkSession, tables: str) -> DataFrame:
+def join_stream_static_inner(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Employee events with their department rows; matched pairs only."""
-    return _streamed_lookup(spark, tables, "join_stream_static_inner", "inner", False)[1]
+    return _streamed_lookup(spark, tables, "join_stream_static_inner", "inner", False, folder)[1]
 
 
-def join_stream_static_left(spark: SparkSession, tables: str) -> DataFrame:
+def join_stream_static_left(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Every employee event, with department rows where one matches, else null id and name."""
-    return _streamed_lookup(spark, tables, "join_stream_static_left", "left", False)[1]
+    return _streamed_lookup(spark, tables, "join_stream_static_left", "left", False, folder)[1]
 
 
-def join_stream_static_right(spark: SparkSession, tables: str) -> DataFrame:
+def join_stream_static_right(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Matched pairs plus static departments no event matched, as of all data read."""
-    _, joined, table = _streamed_lookup(spark, tables, "join_stream_static_right", "inner", False)
+    _, joined, table = _streamed_lookup(spark, tables, "join_stream_static_right", "inner", False, folder)
     return with_unmatched_lookup_rows(joined, table)
 
 
-def join_stream_static_full(spark: SparkSession, tables: str) -> DataFrame:
+def join_stream_static_full(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Every employee event with its matches, plus static departments no event matched."""
-    _, joined, table = _streamed_lookup(spark, tables, "join_stream_static_full", "left", False)
+    _, joined, table = _streamed_lookup(spark, tables, "join_stream_static_full", "left", False, folder)
     return with_unmatched_lookup_rows(joined, table)
 
 
-def join_static_stream_inner(spark: SparkSession, tables: str) -> DataFrame:
+def join_static_stream_inner(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The inner lookup with the department columns first."""
-    return _streamed_lookup(spark, tables, "join_static_stream_inner", "inner", True)[1]
+    return _streamed_lookup(spark, tables, "join_static_stream_inner", "inner", True, folder)[1]
 
 
-def join_static_stream_right(spark: SparkSession, tables: str) -> DataFrame:
+def join_static_stream_right(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Every employee event with its departments, department columns first."""
-    return _streamed_lookup(spark, tables, "join_static_stream_right", "right", True)[1]
+    return _streamed_lookup(spark, tables, "join_static_stream_right", "right", True, folder)[1]
 
 
-def join_static_stream_left(spark: SparkSession, tables: str) -> DataFrame:
+def join_static_stream_left(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """All static departments with their events, unmatched ones with null event columns."""
-    _, joined, table = _streamed_lookup(spark, tables, "join_static_stream_left", "inner", True)
+    _, joined, table = _streamed_lookup(spark, tables, "join_static_stream_left", "inner", True, folder)
     return with_unmatched_lookup_rows(joined, table)
 
 
-def join_static_stream_full(spark: SparkSession, tables: str) -> DataFrame:
+def join_static_stream_full(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Pairs and unmatched rows of both sides, department columns first."""
-    _, joined, table = _streamed_lookup(spark, tables, "join_static_stream_full", "right", True)
+    _, joined, table = _streamed_lookup(spark, tables, "join_static_stream_full", "right", True, folder)
     return with_unmatched_lookup_rows(joined, table)
 
 

@@ -34,14 +34,18 @@ from rivulet.streaming import (
 )
 
 
-def _text_copy(spark: SparkSession, tables: str, job: str, trigger, name: str) -> DataFrame:
-    run = JobRun(spark, tables, job)
+def _text_copy(
+    spark: SparkSession, tables: str, job: str, trigger, name: str, folder: str | None = None
+) -> DataFrame:
+    run = JobRun(spark, tables, job, folder=folder)
     spec = run.group.to_table(name, project_as_text(run.stream("rate_ticks")), trigger)
     run.group.run()
     return run.read(spec.path)
 
 
-def ticks_to_console(spark: SparkSession, tables: str, echo: bool = False) -> DataFrame:
+def ticks_to_console(
+    spark: SparkSession, tables: str, echo: bool = False, folder: str | None = None
+) -> DataFrame:
     """Ticks as text under a named, checkpointed query; every printed row, all batches.
 
     The rows go to a table sink so that they can be kept and checked. With ``echo`` a second
@@ -49,7 +53,7 @@ def ticks_to_console(spark: SparkSession, tables: str, echo: bool = False) -> Da
     driver, so keep it for small streams. The
     query is restarted once from its checkpoint, which prints and writes nothing again.
     """
-    run = JobRun(spark, tables, "ticks_to_console")
+    run = JobRun(spark, tables, "ticks_to_console", folder=folder)
     text = project_as_text(run.stream("rate_ticks"))
     spec = run.group.to_table("ticks_console", text)
     if echo:
@@ -59,19 +63,21 @@ def ticks_to_console(spark: SparkSession, tables: str, echo: bool = False) -> Da
     return run.read(spec.path)
 
 
-def mode_append(spark: SparkSession, tables: str) -> DataFrame:
+def mode_append(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Ticks as text in the default append output mode: each row once."""
-    return _text_copy(spark, tables, "mode_append", DEFAULT, "ticks_append")
+    return _text_copy(spark, tables, "mode_append", DEFAULT, "ticks_append", folder)
 
 
-def trigger_default(spark: SparkSession, tables: str) -> DataFrame:
+def trigger_default(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Ticks as text with no trigger interval: a batch as soon as the last one ends."""
-    return _text_copy(spark, tables, "trigger_default", DEFAULT, "ticks_default_trigger")
+    return _text_copy(spark, tables, "trigger_default", DEFAULT, "ticks_default_trigger", folder)
 
 
-def trigger_interval(spark: SparkSession, tables: str, seconds: float = 20) -> DataFrame:
+def trigger_interval(
+    spark: SparkSession, tables: str, seconds: float = 20, folder: str | None = None
+) -> DataFrame:
     """Ticks as text on a processing-time trigger (20 seconds by default)."""
-    return _text_copy(spark, tables, "trigger_interval", interval(seconds), "ticks_interval")
+    return _text_copy(spark, tables, "trigger_interval", interval(seconds), "ticks_interval", folder)
 
 
 def trigger_once(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -88,28 +94,30 @@ def trigger_once(spark: SparkSession, tables: str, folder: str | None = None) ->
     return run.read(spec.path)
 
 
-def mode_update(spark: SparkSession, tables: str, seconds: float = 10) -> DataFrame:
+def mode_update(
+    spark: SparkSession, tables: str, seconds: float = 10, folder: str | None = None
+) -> DataFrame:
     """Ticks as text in update output mode; without an aggregate every row comes once."""
-    run = JobRun(spark, tables, "mode_update")
+    run = JobRun(spark, tables, "mode_update", folder=folder)
     stream = project_as_text(run.stream("rate_ticks"))
     spec = run.group.to_changelog("ticks_update", stream, "update", interval(seconds))
     run.group.run()
     return read_changelog(spark, spec.path, stream.schema).drop("batch")
 
 
-def checkpoint_resume(spark: SparkSession, tables: str) -> DataFrame:
+def checkpoint_resume(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """A named tick query stopped after each slice and restarted from its checkpoint;
     the file sink holds every row once."""
-    run = JobRun(spark, tables, "checkpoint_resume")
+    run = JobRun(spark, tables, "checkpoint_resume", folder=folder)
     replay = run.replay("rate_ticks")
     spec = run.group.to_table("ticks_resume", replay.stream().select("timestamp", "value"))
     run_replay(run.group, [replay])
     return run.read(spec.path)
 
 
-def fan_out_mixed_triggers(spark: SparkSession, tables: str) -> DataFrame:
+def fan_out_mixed_triggers(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """One tick stream under default, run-once and 20-second triggers, one sink each."""
-    run = JobRun(spark, tables, "fan_out_mixed_triggers")
+    run = JobRun(spark, tables, "fan_out_mixed_triggers", folder=folder)
     text = project_as_text(run.stream("rate_ticks"))
     specs = {
         "default": run.group.to_table("default", text, DEFAULT),
@@ -124,9 +132,11 @@ def fan_out_mixed_triggers(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
-def route(spark: SparkSession, tables: str, servers: str | None = None) -> DataFrame:
+def route(
+    spark: SparkSession, tables: str, servers: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Small counters to a topic, large ones to a table; 20..30 reach neither sink."""
-    run = JobRun(spark, tables, "route", servers)
+    run = JobRun(spark, tables, "route", servers, folder=folder)
     ticks = run.stream("rate_ticks")
     low = project_as_text(filter_range(ticks, F.col("value") < 20))
     high = project_as_text(
@@ -148,13 +158,14 @@ def route(spark: SparkSession, tables: str, servers: str | None = None) -> DataF
 def guard_rows_job(
     spark: SparkSession, tables: str, limit: int = 30,
     message: str = "tick counter above the allowed limit",
+    folder: str | None = None,
 ) -> DataFrame:
     """Ticks passed through unchanged; the query fails on the first counter above ``limit``.
 
     The failure is recorded with its error text in the run's listener log and raised as
     ``QueryFailed``; the failing batch commits no output.
     """
-    run = JobRun(spark, tables, "guard_rows")
+    run = JobRun(spark, tables, "guard_rows", folder=folder)
     guarded = guard_rows(
         run.stream("rate_ticks").select("timestamp", "value"), F.col("value") > F.lit(limit),
         f"{message} ({limit})",
@@ -168,10 +179,11 @@ def guard_rows_job(
 
 
 def ticks_to_topic(
-    spark: SparkSession, tables: str, topic: str = "ticks", servers: str | None = None
+    spark: SparkSession, tables: str, topic: str = "ticks", servers: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Each tick counter as UTF-8 decimal text to a topic, with no key."""
-    run = JobRun(spark, tables, "ticks_to_topic", servers)
+    run = JobRun(spark, tables, "ticks_to_topic", servers, folder=folder)
     values = run.stream("rate_ticks").select(
         F.col("value").cast("string").cast("binary").alias("value")
     )
@@ -182,10 +194,11 @@ def ticks_to_topic(
 
 
 def ticks_fan_out_to_topic(
-    spark: SparkSession, tables: str, topic: str = "ticks", servers: str | None = None
+    spark: SparkSession, tables: str, topic: str = "ticks", servers: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Two independently named queries publish the same ticks to one topic."""
-    run = JobRun(spark, tables, "ticks_fan_out_to_topic", servers)
+    run = JobRun(spark, tables, "ticks_fan_out_to_topic", servers, folder=folder)
     values = run.stream("rate_ticks").select(
         F.col("value").cast("string").cast("binary").alias("value")
     )

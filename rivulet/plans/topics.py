@@ -50,6 +50,7 @@ def contacts_to_jdbc(
     url: str | None = None,
     table: str = "CONTACTS",
     properties: dict[str, str] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Stream contact lines into a database table of NAME, DEPARTMENT, MAIL.
 
@@ -58,7 +59,7 @@ def contacts_to_jdbc(
     query. When ``url`` is given the outbox is appended to the database table with Spark's
     JDBC writer. Returns the rows the table receives.
     """
-    run = JobRun(spark, tables, "contacts_to_jdbc")
+    run = JobRun(spark, tables, "contacts_to_jdbc", folder=folder)
     lines = run.stream("topic_records").where(F.col("topic") == CONTACTS_TOPIC)
     line = F.col("value").cast("string")
     name, dept, mail = contact_fields(line)
@@ -77,13 +78,13 @@ def contacts_to_jdbc(
     return rows.drop("batch")
 
 
-def contact_directory(spark: SparkSession, tables: str) -> DataFrame:
+def contact_directory(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Current contacts: one row per mail address, from its newest valid line.
 
     A checkpointed query updates the directory with every batch. Lines with fewer than three
     fields or no ``@`` in the mail go to a rejects table beside it.
     """
-    run = JobRun(spark, tables, "contact_directory")
+    run = JobRun(spark, tables, "contact_directory", folder=folder)
     line = F.col("value").cast("string")
     name, department, mail = (F.trim(c) for c in contact_fields(line))
     lines = run.stream("topic_records").where(F.col("topic") == CONTACTS_TOPIC).select(
@@ -136,9 +137,10 @@ def watermark_late_data(spark: SparkSession, tables: str, delay_seconds: int = 1
 def topic_relay(
     spark: SparkSession, tables: str, source_topic: str = "app.activity",
     target_topic: str = "activity.relay", servers: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Copy every record of one topic to another, key and value byte for byte."""
-    run = JobRun(spark, tables, "topic_relay", servers)
+    run = JobRun(spark, tables, "topic_relay", servers, folder=folder)
     records = run.stream("topic_records").where(F.col("topic") == source_topic)
     relay = run.topics.writer(records.select("key", "value"), target_topic, "topic_relay")
     run.group.to_writer("topic_relay", relay)

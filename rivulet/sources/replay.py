@@ -15,10 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+PROGRESS = "cuts ARRAY<BIGINT>, fed INT"
+
 
 def _micros(col: Column) -> Column:
     return F.unix_micros(col.cast("timestamp"))
@@ -42,11 +45,26 @@ def time_cuts(frames: Sequence[tuple[DataFrame, str]], slices: int) -> list[int]
     return sorted({int(x) for x in cuts or [] if x is not None})
 
 
+def landed_slices(spark: SparkSession, folder: str) -> tuple[list[int], int] | None:
+    """Cut points and number of landed slices that an earlier session left in ``folder``."""
+    try:
+        row = spark.read.schema(PROGRESS).parquet(f"{folder}-slices").agg(
+            F.max("fed").alias("fed"), F.any_value("cuts").alias("cuts")
+        ).first()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    return None if row["fed"] is None else (list(row["cuts"]), row["fed"])
+
+
 class Replay:
     """Replays ``table`` into ``folder`` in event-time slices and exposes it as a stream.
 
     Each slice is filtered from the table by its plain time column, which Spark pushes down to
-    the scan.
+    the scan. A slice counts as landed once ``<folder>-slices`` names it; one that was cut off
+    before is written anew. With ``fed`` and ``cuts`` from :func:`landed_slices` a replay goes on
+    where an earlier session stopped.
     """
 
     def __init__(
@@ -56,13 +74,14 @@ class Replay:
         folder: str,
         time_col: str,
         cuts: Sequence[int],
+        fed: int = 0,
     ) -> None:
         self.spark = spark
         self.table = table
         self.folder = folder
         self.time_col = time_col
         self.cuts = list(cuts)
-        self.fed = 0
+        self.fed = fed
 
     @property
     def slices(self) -> int:
@@ -89,8 +108,10 @@ class Replay:
         if self.fed >= self.slices:
             return False
         part = self.table.where(self._slice_filter(self.fed))
-        part.write.mode("append").parquet(self.folder)
+        part.write.mode("overwrite").parquet(f"{self.folder}/{self.fed}")
         self.fed += 1
+        progress = self.spark.createDataFrame([(self.cuts, self.fed)], PROGRESS)
+        progress.write.mode("append").parquet(f"{self.folder}-slices")
         return True
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,7 +121,7 @@ class Replay:
         defined."""
         if self.fed == 0:
             self.feed()
-        reader = self.spark.readStream.schema(self.table.schema)
+        reader = self.spark.readStream.schema(self.table.schema).option("recursiveFileLookup", True)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.folder)

@@ -12,7 +12,7 @@ from rivulet.streaming.queries import (
     interval,
 )
 from rivulet.streaming.sinks import ChangelogWriter, latest_batch, latest_per_key, read_changelog
-from rivulet.streaming.flush import complete_outer_join, open_aggregates, waiting_join_rows
+from rivulet.streaming.flush import complete_outer_join, open_aggregates, open_sessions, waiting_join_rows
 
 
 def _feed_all(replays) -> list[bool]:
@@ -57,6 +57,7 @@ __all__ = [
     "read_changelog",
     "complete_outer_join",
     "open_aggregates",
+    "open_sessions",
     "waiting_join_rows",
     "run_replay",
 ]

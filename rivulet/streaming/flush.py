@@ -38,6 +38,13 @@ def open_aggregates(spark: SparkSession, checkpoint: str, op_id: int | None = No
     return state.select("key.*", "value.*")
 
 
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Session windows still held by a streaming aggregation: keys, window, aggregate fields."""
+    op_id = operator_id(spark, checkpoint, "sessionWindowStateStoreSave")
+    state = spark.read.format("statestore").option("operatorId", op_id).load(checkpoint)
+    return state.select("value.*")
+
+
 def waiting_join_rows(spark: SparkSession, checkpoint: str, side: str) -> DataFrame:
     """Rows of one side (``left`` or ``right``) still buffered by a stream-stream join."""
     state = spark.read.format("statestore").option("joinSide", side).load(checkpoint)
