@@ -8,9 +8,12 @@ stopping and restarting its query between slices.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.telemetry import query_outcomes
 from rivulet.operators.transforms import (
     HISTORY_EVENT,
     attach_constants,
@@ -28,6 +31,7 @@ from rivulet.plans.constants import HISTORY_DOC
 from rivulet.streaming import (
     AVAILABLE_NOW,
     DEFAULT,
+    event_publisher,
     interval,
     read_changelog,
     run_replay,
@@ -178,6 +182,31 @@ def guard_rows_job(
     return run.read(spec.path)
 
 
+def publish_own_metrics(
+    spark: SparkSession, tables: str, limit: int = 30,
+    message: str = "tick counter above the allowed limit", metrics_topic: str = "ticks.metrics",
+    error_topic: str = "ticks.errors", servers: str | None = None, folder: str | None = None,
+) -> DataFrame:
+    """Two tick queries whose own progress and errors go to topics while they run.
+
+    ``copy`` passes every tick on. ``guard`` does too, but fails with ``message`` on a counter above ``limit``;
+    ``copy`` and the publishing go on. Returned is what the topics say of this run: rows read or error
+    text of each query.
+    """
+    run = JobRun(spark, tables, "publish_own_metrics", servers, folder=folder)
+    group = run.group
+    group.keep_going = True
+    group.on_events = event_publisher(spark, run.topics, metrics_topic, error_topic)
+    ticks = run.stream("rate_ticks").select("timestamp", "value")
+    group.to_table("copy", ticks, interval(10))
+    group.to_table("guard", guard_rows(ticks, F.col("value") > F.lit(limit), message), interval(10))
+    group.run()
+    ended = [json.loads(e["body"]) for e in group.log if e["kind"] == "terminated"]
+    runs = spark.createDataFrame([(e["name"], e["runId"]) for e in ended], "query STRING, runId STRING")
+    topics = (run.topics.read(spark, t) for t in (metrics_topic, error_topic))
+    return query_outcomes(*topics, runs)
+
+
 def ticks_to_topic(
     spark: SparkSession, tables: str, topic: str = "ticks", servers: str | None = None,
     folder: str | None = None,

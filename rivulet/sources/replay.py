@@ -108,7 +108,7 @@ class Replay:
         if self.fed >= self.slices:
             return False
         part = self.table.where(self._slice_filter(self.fed))
-        part.write.mode("overwrite").parquet(f"{self.folder}/{self.fed}")
+        part.write.mode("overwrite").parquet(f"{self.folder}/slice={self.fed}")
         self.fed += 1
         progress = self.spark.createDataFrame([(self.cuts, self.fed)], PROGRESS)
         progress.write.mode("append").parquet(f"{self.folder}-slices")

@@ -12,6 +12,7 @@ from rivulet.streaming.queries import (
     interval,
 )
 from rivulet.streaming.sinks import ChangelogWriter, latest_batch, latest_per_key, read_changelog
+from rivulet.streaming.telemetry_log import event_publisher
 from rivulet.streaming.flush import complete_outer_join, open_aggregates, open_sessions, waiting_join_rows
 
 
@@ -51,6 +52,7 @@ __all__ = [
     "QueryGroup",
     "continuous",
     "interval",
+    "event_publisher",
     "ChangelogWriter",
     "latest_batch",
     "latest_per_key",

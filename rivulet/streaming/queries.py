@@ -10,9 +10,10 @@ an interval does so for its first micro-batch; what is left is drained with Spar
 available-now trigger from the same checkpoint, without waiting for further intervals. Later
 calls resume from the committed offsets and state.
 
-One loop watches a group's own queries. It records every progress event while they run. As
-soon as one query fails, its error text is recorded, the siblings are stopped cleanly and the
-error is raised.
+One loop watches a group's own queries. It records every progress event while they run and hands
+new events to ``on_events``, if given. As soon as one query fails, its error text is recorded, the
+siblings are stopped cleanly and the error is raised. With ``keep_going`` the siblings run on
+instead, and nothing is raised.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ DEFAULT = None
 AVAILABLE_NOW = {"availableNow": True}
 ONCE = {"once": True}
 POLL_SECONDS = 0.05
+# Progress events that Spark keeps for a query between two looks of the watching loop.
+KEPT_EVENTS = 10_000
 
 
 def interval(seconds: float) -> dict:
@@ -71,11 +74,15 @@ class QueryGroup:
     folder: str
     state_partitions: int | None = None
     rocksdb: bool = False
+    keep_going: bool = False
+    on_events: Callable[[list[dict]], None] | None = None
     specs: list[QuerySpec] = field(default_factory=list)
     log: list[dict] = field(default_factory=list)
     runs: int = 0
     _stored: dict[str, int] = field(default_factory=dict)
     _seen: dict[str, tuple] = field(default_factory=dict)
+    _failed: set[str] = field(default_factory=set)
+    _handed: int = 0
 
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
@@ -165,6 +172,7 @@ class QueryGroup:
         checkpointing) instead of the executors' JVM heap, for state larger than the heap.
         """
         conf = self.spark.conf
+        overrides = {**overrides, "spark.sql.streaming.numRecentProgressUpdates": str(KEPT_EVENTS)}
         if self.state_partitions is not None:
             overrides = {**overrides, "spark.sql.shuffle.partitions": str(self.state_partitions)}
         if self.rocksdb:
@@ -202,7 +210,8 @@ class QueryGroup:
         """Wait until any of the started ``queries`` ends (or ``timeout`` seconds pass).
 
         Only these queries are watched, so others that ended earlier in the session do not
-        matter. Returns whether a query ended; a failure is raised as ``QueryFailed``.
+        matter. Returns whether a query ended; a failure is raised as ``QueryFailed`` unless the
+        group keeps going.
         """
         return self._watch(queries, lambda: any(not q.isActive for q in queries), timeout)
 
@@ -221,7 +230,7 @@ class QueryGroup:
         # Continuous processing has no micro-batch to wait for; it starts in ``start`` only.
         first = {n: t for n, t in own.items() if n not in timed or self.runs == 1 and "continuous" not in t}
         self._bounded(first)
-        self._bounded(dict.fromkeys(timed, AVAILABLE_NOW))
+        self._bounded(dict.fromkeys(timed - self._failed, AVAILABLE_NOW))
 
     def _bounded(self, triggers: dict[str, dict | None]) -> None:
         """Run the named queries until no data is left, on an interval for one micro-batch."""
@@ -255,10 +264,12 @@ class QueryGroup:
             finished = done()
             for query in queries:
                 self._record_progress(query)
-            failed = next((q for q in queries if not q.isActive and q.exception() is not None), None)
-            if failed is not None:
+            failed = [q for q in queries if not q.isActive and q.exception() is not None]
+            self._failed.update(q.name for q in failed)
+            if failed and not self.keep_going:
                 self._stop(queries)
-                raise QueryFailed(failed.name, str(failed.exception())) from failed.exception()
+                raise QueryFailed(failed[0].name, str(failed[0].exception())) from failed[0].exception()
+            self._stop(failed)
             if finished:
                 return True
             if end is not None and time.monotonic() >= end:
@@ -278,9 +289,17 @@ class QueryGroup:
                 body = {"id": str(query.id), "runId": run, "name": query.name,
                         "exception": None if error is None else str(error)}
                 self.log.append({"kind": "terminated", "body": json.dumps(body)})
+        self._hand_over()
+
+    def _hand_over(self) -> None:
+        """Give ``on_events`` what was recorded since the last call."""
+        new = self.log[self._handed :]
+        if new and self.on_events is not None:
+            self.on_events(new)
+        self._handed += len(new)
 
     def _record_progress(self, query: StreamingQuery) -> None:
-        """Record the progress events since the last look. Spark keeps the latest hundred."""
+        """Record the progress events since the last look."""
         run, last = str(query.runId), query.lastProgress
         at = lambda p: (p["timestamp"], p["batchId"])
         if last is None or self._seen.get(run) in ((), at(last)):

@@ -8,9 +8,13 @@ operators read what this library records and what a deployed listener writes ali
 from __future__ import annotations
 
 import datetime as _dt
+import json
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from rivulet.sources.topics import TopicStore
+
 
 def write_events(spark: SparkSession, events: list[dict], path: str, first: int = 0) -> None:
     """Append ``events``, numbered from ``first``."""
@@ -18,3 +22,23 @@ def write_events(spark: SparkSession, events: list[dict], path: str, first: int
     rows = [(i, now, e["kind"], e["body"]) for i, e in enumerate(events, first)]
     df = spark.createDataFrame(rows, "seq BIGINT, logged_at TIMESTAMP, kind STRING, body STRING")
     df.write.mode("append").parquet(path)
+
+
+def event_publisher(
+    spark: SparkSession, topics: TopicStore, metrics: str, errors: str
+) -> Callable[[list[dict]], None]:
+    """A group's ``on_events`` that publishes its events to topics while it runs.
+
+    Progress goes to ``metrics`` as Spark's own JSON. For each failed query, ``errors`` gets a JSON record
+    with its ``name``, ``runId`` and error text. The key of each record is the query's name.
+    """
+
+    def publish(events: list[dict]) -> None:
+        bodies = {kind: [e["body"] for e in events if e["kind"] == kind] for kind in ("progress", "terminated")}
+        failures = [b for b in bodies["terminated"] if json.loads(b)["exception"] is not None]
+        for topic, values in ((metrics, bodies["progress"]), (errors, failures)):
+            if values:
+                rows = [(json.loads(v)["name"], v) for v in values]
+                topics.publish(spark.createDataFrame(rows, "key STRING, value STRING").coalesce(1), topic, "metrics")
+
+    return publish
