@@ -153,12 +153,13 @@ class WarcReader(DataSourceReader):
                     return
                 ahead += more
             head, _, ahead = ahead.lstrip(b"\r\n").partition(b"\r\n\r\n")
-            fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-            length = int(fields["Content-Length"])
-            wanted = all(fields.get(name) in values for name, values in self.wanted)
+            lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+            fields = {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+            length = int(fields["content-length"])
+            wanted = all(fields.get(name.lower()) in values for name, values in self.wanted)
             if wanted:
                 # Only HTTP records have a header of their own in front of the payload.
-                is_http = fields.get("Content-Type", "").lower().startswith("application/http")
+                is_http = fields.get("content-type", "").lower().startswith("application/http")
                 need = length if self.payload else 0
                 while len(ahead) < need or (is_http and len(ahead) < length and b"\r\n\r\n" not in ahead):
                     more = source.read(max(need - len(ahead), min(length - len(ahead), max(len(ahead), 1 << 12))))
@@ -169,13 +170,13 @@ class WarcReader(DataSourceReader):
                 end = block.find(b"\r\n\r\n")
                 start = 0 if not is_http else end + 4 if end >= 0 else length
                 payload, size = None, length - start
-                if fields.get("WARC-Type") == "revisit":
+                if fields.get("warc-type") == "revisit":
                     full = re.search(rb"(?i)^content-length: *(\d+)", block[:start], re.M)
                     size = int(full[1]) if full else size
                 elif self.payload:
                     payload = block[start:]
                     size = len(payload)
-                yield (*map(fields.get, COLUMNS.values()), size, payload)
+                yield (*(fields.get(name.lower()) for name in COLUMNS.values()), size, payload)
             if length > len(ahead):
                 source.seek(length - len(ahead), 1)
                 ahead = b""
@@ -221,7 +222,8 @@ def page_records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "url"
 
     Of pages with the same payload, the one with the smallest id is a ``response``; the others are
     ``revisit`` records that refer to it and carry no payload. A null page has an empty payload. A
-    page without an id is always a response, and its record has no id.
+    page without an id is always a response, and its record has no id. Of pages that repeat an id, each
+    different payload is stored; a revisit that refers to such an id means the payload with its digest.
     """
     rows = pages.select(
         F.col(id_col).alias("id"),
@@ -230,9 +232,9 @@ def page_records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "url"
     ).withColumn("sha", F.sha1("payload"))
     keys = rows.where("id is not null").select("id", "sha")
     firsts = keys.groupBy("sha").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    revisits = keys.join(firsts, "sha").where("id > first").select("id", "first").distinct()
+    revisits = keys.join(firsts, "sha").where("id > first").select("id", "sha", "first").distinct()
     name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
-    return rows.join(revisits, "id", "left").select(
+    return rows.join(revisits, ["id", "sha"], "left").select(
         name("id").alias("record_id"),
         F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
         "target_uri",
@@ -265,5 +267,5 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all web pages to WARC archives in the shared folder and list what these hold."""
     register(spark)
     path = f"{shared_root(spark)}/llm/warc-{uuid.uuid4().hex}"
-    page_records(table(spark, folder, "pages")).write.format("warc").mode("append").save(path)
+    page_records(table(spark, folder, "pages")).write.format("warc").option("compression", "gzip").mode("append").save(path)
     return stored_pages(spark, path)

@@ -72,3 +72,22 @@ def test_damaged_payload_shows(spark, scratch):
     for archive in Path(scratch).glob("*.warc"):
         archive.write_bytes(archive.read_bytes().replace(b"good page", b"g00d page"))
     assert listed() == [(1, 9, digest(b"g00d page")), (2, 9, digest(b"good page"))]
+
+
+def test_repeated_id_with_another_text(spark, scratch):
+    """Made-up pages: page 5 comes twice, once as a copy of page 1 and once with a text of its own."""
+    register(spark)
+    rows = [(1, "u", "same"), (5, "u", "same"), (5, "u", "other"), (6, "u", "other")]
+    page_records(spark.createDataFrame(rows, "page_id long, url string, html string")).write.format("warc").mode("append").save(scratch)
+    got = spark.read.format("warc").load(scratch).collect()
+    assert {(r.record_id[9:], bytes(r.payload)) for r in got if r.payload is not None} == {("1", b"same"), ("5", b"other")}
+    assert sorted((r.record_id[9:], r.refers_to[9:]) for r in got if r.refers_to) == [("5", "1"), ("6", "5")]
+
+
+def test_header_names_in_any_case(spark, scratch):
+    with open(f"{scratch}/plain.warc", "wb") as out:
+        out.write(b"WARC/1.0\r\nwarc-type:resource\r\nCONTENT-LENGTH:3\r\nWARC-Target-URI:  http://example.org/a:b \r\n\r\nabc\r\n\r\n")
+    register(spark)
+    for wanted in ("record_type = 'resource'", "true"):
+        (got,) = spark.read.format("warc").load(scratch).where(wanted).collect()
+        assert (got.record_type, got.target_uri, got.payload) == ("resource", "http://example.org/a:b", b"abc")
