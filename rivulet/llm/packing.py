@@ -28,36 +28,49 @@ DIMENSIONS, BITS = 3, 16
 SEQUENCE = 4096
 END_OF_DOCUMENT = 2
 KEPT_WORDS = 1_000_000
-#: An encoding holds much more than its ids.
-ENCODED_AT_ONCE = 10_000
+#: New words are encoded in joined texts, which costs less than encoding each by itself.
+JOINED_WORDS, GROUPS_AT_ONCE, BETWEEN = 200, 50, b"\x01"
 
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokens:
-    """Token ids of texts by a tokenizer that never joins characters across white space, so that
-    each word is encoded once and then looked up."""
+    """Token ids of texts by a tokenizer that never joins characters across white space and that ignores
+    the case of A-Z, so that each word is encoded once and then looked up."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
+        (self.between,) = self.tokenizer.encode(BETWEEN.decode(), add_special_tokens=False).ids
         self.words: dict[bytes, bytes] = {}
         directions = np.random.default_rng(11).standard_normal((self.tokenizer.get_vocab_size(), DIMENSIONS))
         self.directions = directions.astype(np.float32)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        parts = [t.split() for t in texts]
+        parts = [t.lower().split() for t in texts]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         new = [w for w in set().union(*parts) if w not in self.words]
-        for start in range(0, len(new), ENCODED_AT_ONCE):
-            some = new[start : start + ENCODED_AT_ONCE]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.words.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(some, found))
+        plain = [w for w in new if BETWEEN not in w]
+        groups = [[w] for w in new if BETWEEN in w]
+        groups += [plain[k : k + JOINED_WORDS] for k in range(0, len(plain), JOINED_WORDS)]
+        for start in range(0, len(groups), GROUPS_AT_ONCE):
+            self._add(groups[start : start + GROUPS_AT_ONCE])
         return [np.frombuffer(b"".join(map(self.words.__getitem__, p)), self.dtype) for p in parts]
 
+    def _add(self, groups: list[list[bytes]]) -> None:
+        """Encode each group of words as one text and cut its ids at the marks between them."""
+        texts = [(b" " + BETWEEN + b" ").join(g).decode() for g in groups]
+        width = self.dtype.itemsize
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            marks = (np.flatnonzero(ids == self.between) * width).tolist() if len(group) > 1 else []
+            data = ids.tobytes()
+            cuts = zip([0, *(m + width for m in marks)], [*marks, len(data)])
+            self.words.update(zip(group, (data[a:b] for a, b in cuts)))
+
 
 def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """The position of each row of ``points`` (whole numbers under 2^bits) on a Hilbert curve."""
