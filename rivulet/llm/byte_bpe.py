@@ -13,8 +13,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +29,8 @@ from rivulet.llm.worker import kept
 #: The split pattern that goes with the rank files; each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces and transducer states that a worker keeps before it starts anew.
-KEPT_PIECES = 300_000
-KEPT_STATES = 100_000
+KEPT_PIECES = 150_000
+KEPT_STATES = 140_000
 DECODE_TOKENS = 4096
 
 
@@ -38,90 +38,139 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, Path(path).read_bytes().splitlines())}
 
 
-class State:
-    """What a later byte could still change.
-
-    ``open`` has, for each place where a token that reaches past the bytes read so far may begin:
-    the bytes since then, the tokens not yet emitted before it, and the token before it. ``rest``
-    are the tokens to emit if the piece ends here.
+class Transducer:
+    """States are numbers. ``open[s]`` says what a later byte could still change in state ``s``: for each
+    place where a token that reaches past the bytes read so far may begin, the node of those bytes in the
+    vocabulary's tree, the tokens not yet emitted before it, and the token before it. ``rest[s]`` are the
+    tokens to emit if the piece ends here. ``moves`` leads from ``256 * s + byte`` to the next state and
+    what is emitted on the way.
     """
 
-    __slots__ = ("open", "rest", "steps")
-
-    def __init__(self, open_at: tuple[tuple[bytes, tuple[int, ...], int], ...]):
-        self.open, self.rest = open_at, open_at[-1][1]
-        self.steps: dict[int, tuple[State, tuple[int, ...]]] = {}
-
-
-class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token = {i: t for t, i in ranks.items()}
-        self.prefixes = {t[:k] for t in ranks for k in range(1, len(t))}
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.parts: dict[int, tuple[int, int] | None] = {}
+        self.open: list[tuple] = []
+
+    def grow(self) -> None:
+        """Build the vocabulary's tree: from 256 * node + byte to a node, whose token (or -1) is in ``token_at``.
+
+        Only encoding needs it.
+        """
+        self.child: dict[int, int] = {}
+        self.token_at, self.inner = [-1], [True]
+        for text, token in self.ranks.items():
+            node = 0
+            for byte in text:
+                self.inner[node] = True
+                place = node << 8 | byte
+                if place not in self.child:
+                    self.child[place] = len(self.token_at)
+                    self.token_at.append(-1)
+                    self.inner.append(False)
+                node = self.child[place]
+            self.token_at[node] = token
         self.restart()
 
     def restart(self) -> None:
-        self.start = State(((b"", (), -1),))
-        self.states = {self.start.open: self.start}
+        self.open = [((0, (), -1),)]
+        self.rest: list[tuple[int, ...]] = [()]
+        self.states = {self.open[0]: 0}
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.follows: dict[tuple[int, int], bool] = {}
 
-    def merge(self, data: bytes) -> list[int]:
-        """Encode a short byte string by its merges, lowest rank first."""
-        get, none = self.ranks.get, len(self.ranks)
+    def merge(self, data: bytes, below: int) -> list[int]:
+        """Encode a short byte string by its merges of rank under ``below``, lowest rank first."""
+        get = self.ranks.get
         parts = [data[k : k + 1] for k in range(len(data))]
-        ranks = [get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < none:
+        ranks = [get(a + b, below) for a, b in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < below:
             k = ranks.index(least)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
             del ranks[k]
             if k < len(ranks):
-                ranks[k] = get(parts[k] + parts[k + 1], none)
+                ranks[k] = get(parts[k] + parts[k + 1], below)
             if k:
-                ranks[k - 1] = get(parts[k - 1] + parts[k], none)
+                ranks[k - 1] = get(parts[k - 1] + parts[k], below)
         return [self.ranks[p] for p in parts]
 
+    def parts_of(self, token: int) -> tuple[int, int] | None:
+        """The two tokens that merge into ``token``; itself twice for a single byte, None if none do."""
+        if token not in self.parts:
+            found = self.merge(self.token[token], token)
+            self.parts[token] = (token, token) if len(found) == 1 else tuple(found) if len(found) == 2 else None
+        return self.parts[token]
+
     def may_follow(self, a: int, b: int) -> bool:
-        """Whether merging leaves token ``b`` after token ``a`` (-1: at the start) as it is."""
-        known = self.follows.get((a, b))
-        if known is None:
-            before = b"" if a < 0 else self.token[a]
-            known = self.merge(before + self.token[b]) == ([b] if a < 0 else [a, b])
-            self.follows[a, b] = known
-        return known
-
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+        """Whether merging leaves token ``b`` after token ``a`` (-1: at the start) as it is.
+
+        Both are taken apart again, the later merge first. They stay apart if at no time the two parts
+        that touch would have merged before one of them merged with its other neighbour. Of equal
+        merges, the left one comes first.
+        """
+        if self.parts_of(b) is None:
+            return False
+        if a < 0:
+            return True
+        text, get, none = self.token, self.ranks.get, len(self.ranks)
+        until_a = until_b = none
+        while True:
+            rank = get(text[a] + text[b], none)
+            if rank < until_a and rank <= until_b and rank < none:
+                return False
+            one, two = len(text[a]) == 1, len(text[b]) == 1
+            if one and two:
+                return True
+            if two or not one and a > b:
+                until_a, a = a, self.parts_of(a)[1]
+            else:
+                until_b, b = b, self.parts_of(b)[0]
+
+    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Add a transition: extend every open token by ``byte`` and emit what all paths share."""
-        longer = [(tail + bytes((byte,)), path, last) for tail, path, last in state.open]
-        for tail, path, last in longer:
-            token = self.ranks.get(tail)
-            if token is not None and self.may_follow(last, token):
-                break
-        paths = [x for x in longer if x[0] in self.prefixes]
-        paths.append((b"", (*path, token), token))
+        child, paths, token = self.child, [], -1
+        for node, path, last in self.open[state]:
+            node = child.get(node << 8 | byte)
+            if node is None:
+                continue
+            if token < 0 <= self.token_at[node]:
+                pair = last, self.token_at[node]
+                if pair not in self.follows:
+                    self.follows[pair] = self.may_follow(*pair)
+                if self.follows[pair]:
+                    token = self.token_at[node]
+                    whole = (*path, token)
+            if self.inner[node]:
+                paths.append((node, path, last))
+        paths.append((0, whole, token))
         shared = 0
-        for column in zip(*(p for _, p, _ in paths)):
-            if len(set(column)) > 1:
-                break
+        shortest = min(len(p[1]) for p in paths)
+        while shared < shortest and all(p[1][shared] == whole[shared] for p in paths):
             shared += 1
-        emitted = paths[-1][1][:shared]
-        key = tuple((tail, path[shared:], last) for tail, path, last in paths)
-        if key not in self.states:
-            self.states[key] = State(key)
-        state.steps[byte] = self.states[key], emitted
-        return state.steps[byte]
+        if shared:
+            paths = [(node, path[shared:], last) for node, path, last in paths]
+        key = tuple(paths)
+        new = self.states.setdefault(key, len(self.open))
+        if new == len(self.open):
+            self.open.append(key)
+            self.rest.append(paths[-1][1])
+        self.moves[state << 8 | byte] = move = new, whole[:shared]
+        return move
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of one piece; a piece that is itself a token stays whole."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > KEPT_STATES:
+        if not self.open:
+            self.grow()
+        if len(self.open) > KEPT_STATES:
             self.restart()
-        state, out = self.start, []
+        state, out, moves = 0, [], self.moves
         for byte in piece:
-            state, emitted = state.steps.get(byte) or self.step(state, byte)
+            state, emitted = moves.get(state << 8 | byte) or self.step(state, byte)
             if emitted:
                 out += emitted
-        return [*out, *state.rest]
+        return [*out, *self.rest[state]]
 
 
 class Encoder:
@@ -130,19 +179,22 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def ids(self, text: str) -> np.ndarray:
         known, encode = self.pieces, self.transducer.encode
         parts = self.split(text)
         for p in set(parts):
             if p not in known:
-                known[p] = tuple(encode(p.encode()))
-        out = list(chain.from_iterable(map(known.__getitem__, parts)))
+                known[p] = array("i", encode(p.encode())).tobytes()
+        out = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
         if len(known) > KEPT_PIECES:
             known.clear()
         return out
 
+    def encode(self, text: str) -> list[int]:
+        return self.ids(text).tolist()
+
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Text as it becomes whole: a character whose bytes lie in several tokens comes with the
         last of them. Bytes that are no UTF-8 become U+FFFD."""
@@ -165,9 +217,12 @@ def tokens(text: Column | str, ranks: dict[bytes, int], pattern: str = PATTERN)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept(key, lambda: Encoder(ranks, pattern))
         for texts in batches:
-            ids = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+            ids, ends = array("i"), array("i", [0])
+            for text in texts:
+                ids.frombytes(encoder.ids(text.as_py() or "").tobytes())
+                ends.append(len(ids))
+            numbers = (pa.Array.from_buffers(pa.int32(), len(x), [None, pa.py_buffer(x)]) for x in (ends, ids))
+            yield pa.ListArray.from_arrays(*numbers)
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "array<int>")(text)

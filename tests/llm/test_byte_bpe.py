@@ -37,3 +37,18 @@ def test_columns(spark, ranks):
     docs = spark.createDataFrame([(t,) for t in texts], "text string").select("text", tokens("text", ranks).alias("ids"))
     got = docs.select("text", text_of("ids", ranks).alias("back")).collect()
     assert sorted((r.text or "", r.back) for r in got) == [("", ""), ("", ""), ("One text.", "One text."), ("One text.", "One text.")]
+
+
+def test_pairs_stay_apart_as_merging_leaves_them(ranks):
+    transducer = Encoder(ranks).transducer
+    rng = random.Random(4)
+    repeats = [c * n for c in (b"a", b" ", b"=", b"0") for n in range(1, 9) if c * n in ranks]
+    pool = [t for t in ranks if len(t) <= 4] + repeats * 100
+    for a, b in (rng.choices(pool, k=2) for _ in range(20_000)):
+        if transducer.parts_of(ranks[a]):
+            merged = transducer.merge(a + b, len(ranks))
+            assert transducer.may_follow(ranks[a], ranks[b]) == (merged == [ranks[a], ranks[b]]), (a, b)
+
+
+def test_empty_table(spark, ranks):
+    assert spark.createDataFrame([], "text string").select(tokens("text", ranks)).collect() == []
