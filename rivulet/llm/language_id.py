@@ -7,13 +7,13 @@ votes. Only the fitting uses labels, on a sample of bounded size.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ FEATURES = 4096
 #: About so many different texts of each language are used for fitting, chosen by their hash.
 PER_LANGUAGE = 400
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def vectors(texts: list[str]) -> np.ndarray:

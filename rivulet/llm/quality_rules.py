@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,8 +82,8 @@ def class_counts(text: bytes) -> list[int]:
     return [*counts, len(text) - sum(counts)]
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language and chunk: counts of the character classes, of every distinct word and of all words."""
+def _words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    """Per chunk and language, the hashes of all its words and its texts."""
     for batch in batches:
         for part in chunks(batch, "text"):
             offsets, words = hashed_words(part["text"])
@@ -91,26 +92,68 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             langs = np.array(part["lang"].to_pylist(), object)
             for lang in set(langs) - {None}:
                 own = langs == lang
-                keys, counts = np.unique(words[own[owner]], return_counts=True)
-                chars = np.sum([class_counts(t or b"") for t, o in zip(texts, own) if o], axis=0)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.repeat(pa.scalar(lang, pa.string()), len(keys) + len(chars) + 1),
-                        pa.array(np.repeat(["word", "char", "all"], [len(keys), len(chars), 1])),
-                        pa.array(np.concatenate([keys.view(np.int64), np.arange(len(chars)), [0]])),
-                        pa.array(np.concatenate([counts, chars, [counts.sum()]]).astype(np.int64)),
-                    ],
-                    ["lang", "kind", "key", "n"],
-                )
+                yield lang, words[own[owner]], [t or b"" for t, o in zip(texts, own) if o]
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per language and chunk: counts of the character classes, of all words, and of its likely words.
+
+    A word is likely where it has at least half of LEAST_SHARE of the chunk's words.
+    """
+    for lang, words, texts in _words_by_language(batches):
+        keys, counts = np.unique(words, return_counts=True)
+        likely = counts >= LEAST_SHARE / 2 * len(words)
+        keys, counts = keys[likely], counts[likely]
+        chars = np.sum([class_counts(t) for t in texts], axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.repeat(pa.scalar(lang, pa.string()), len(keys) + len(chars) + 1),
+                pa.array(np.repeat(["word", "char", "all"], [len(keys), len(chars), 1])),
+                pa.array(np.concatenate([keys.view(np.int64), np.arange(len(chars)), [0]])),
+                pa.array(np.concatenate([counts, chars, [len(words)]]).astype(np.int64)),
+            ],
+            ["lang", "kind", "key", "n"],
+        )
+
+
+def _count_words(wanted: dict[str, np.ndarray]):
+    """Per task, how often each language has the words in ``wanted`` (sorted hashes)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {lang: np.zeros(len(keys), np.int64) for lang, keys in wanted.items()}
+        for lang, words, _ in _words_by_language(batches):
+            if lang in wanted:
+                keys = wanted[lang]
+                places = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+                counts[lang] += np.bincount(places[keys[places] == words], minlength=len(keys))
+        for lang, n in counts.items():
+            columns = [pa.repeat(pa.scalar(lang, pa.string()), len(n)), pa.array(wanted[lang].view(np.int64)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "key", "n"])
+
+    return run
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
-    """Histograms of every language in ``docs``; texts without a language are left out."""
+    """Histograms of every language in ``docs``; texts without a language are left out.
+
+    Common words are found in two passes. A word with LEAST_SHARE of a language's words gathers at
+    least half of that in the chunks where it is likely, so the first pass names all of them, and at most
+    2 / LEAST_SHARE words a language. The second pass counts exactly those.
+    """
     texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     sums = texts.mapInArrow(_summaries, "lang string, kind string, key long, n long").groupBy("lang", "kind", "key")
     sums = written(sums.agg(F.sum("n").alias("n")), "language-sums")
     total = sums.where("kind = 'all'").select("lang", F.col("n").alias("total")).where(F.col("total") >= LEAST_WORDS)
-    rows = sums.join(total, "lang").where((F.col("kind") != "word") | (F.col("n") >= LEAST_SHARE * F.col("total"))).toPandas()
+    found = sums.join(F.broadcast(total), "lang")
+    found = found.where((F.col("kind") != "word") | (F.col("n") >= LEAST_SHARE / 2 * F.col("total"))).toPandas()
+    totals = dict(zip(found.lang, found.total))
+    likely = found[found.kind == "word"].groupby("lang").key
+    wanted = {lang: np.sort(keys.to_numpy(np.int64).view(np.uint64)) for lang, keys in likely}
+    counted = texts.mapInArrow(_count_words(wanted), "lang string, key long, n long").groupBy("lang", "key")
+    words = counted.agg(F.sum("n").alias("n")).toPandas()
+    words = words.assign(kind="word", total=words.lang.map(totals))
+    words = words[words.n >= LEAST_SHARE * words.total]
+    rows = pd.concat([found[found.kind == "char"], words]) if len(words) else found[found.kind == "char"].copy()
     languages = sorted(rows.lang.unique())
     rows["place"] = np.searchsorted(languages, rows.lang) if languages else 0
     words, letters = rows[rows.kind == "word"], rows[rows.kind == "char"]

@@ -13,9 +13,9 @@ def test_accuracy_on_texts_not_seen(spark, tables_root):
 
 def test_odd_rows(spark):
     schema = "text string, lang string, score int"
-    docs = spark.createDataFrame([("the cat", "en", 1), ("le chat", None, 1), (None, "fr", 1), ("12 !", "de", 1)], schema)
+    docs = spark.createDataFrame([("the cat", "en", 1), ("le chat", None, 1), (None, "fr", 1), ("12 !", "de", 1), ("² ½ ①", None, 1)], schema)
     model = fit(docs)
-    assert [r.l.lang for r in docs.select(language("text", model).alias("l")).collect()] == ["en", "en", "und", "und"]
+    assert [r.l.lang for r in docs.select(language("text", model).alias("l")).collect()] == ["en", "en", "und", "und", "und"]
     none = fit(spark.createDataFrame([], schema))
     assert {tuple(r.l) for r in docs.select(language("text", none).alias("l")).collect()} == {("und", 0.0)}
 
