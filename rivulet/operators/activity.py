@@ -5,7 +5,7 @@ Each operator takes a stream (or table) of accepted activities as :func:`activit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.activity import json_number, json_text
@@ -36,14 +36,17 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where("account is null or action is null").drop("account", "action", "amount")
 
 
-def sessions(rows: DataFrame, gap: str = "30 minutes", delay: str = "10 seconds") -> DataFrame:
-    """Visits of each account: records less than ``gap`` apart from the one before.
+def sessions(
+    rows: DataFrame, gap: str = "30 minutes", delay: str = "10 seconds", closed: bool = False
+) -> DataFrame:
+    """Visits of each account: records less than ``gap`` (if ``closed``: at most) after the one before.
 
     Repeated deliveries count once. Each visit is emitted once, when the watermark has passed its last
-    record by the gap; run it in append mode. Session windows end when a record at their very end
-    no longer belongs to them, so they are a microsecond shorter than the gap.
+    record by the gap; run it in append mode. Spark's session windows take in a record at their very
+    end, so open gaps are a microsecond shorter.
     """
-    window = F.session_window("timestamp", f"{interval_micros(gap) - 1} microseconds")
+    length = interval_micros(gap) - (not closed)
+    window = F.session_window("timestamp", f"{length} microseconds")
     once = rows.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["partition", "offset"])
     found = accepted(once).groupBy("account", window.alias("visit")).agg(
         F.min("timestamp").alias("session_start"),
@@ -69,3 +72,28 @@ def daily_spend(rows: DataFrame) -> DataFrame:
         spent("purchase").alias("purchased"),
         spent("refund").alias("refunded"),
     )
+
+
+def silences(visits: DataFrame, until: DataFrame, limit: str) -> DataFrame:
+    """When each account fell silent for more than ``limit``, and when it came back, if it did.
+
+    ``visits`` are closed sessions with the limit as their gap, open ones included; ``until`` has one
+    row with the time ``until`` which the input reaches.
+    """
+    order = Window.partitionBy("account").orderBy("session_start")
+    ends = visits.select(
+        "account", F.col("session_end").alias("quiet_since"), F.lead("session_start").over(order).alias("resumed_at")
+    )
+    passed = F.unix_micros("until") - F.unix_micros("quiet_since") > interval_micros(limit)
+    found = ends.join(F.broadcast(until), F.col("resumed_at").isNotNull() | passed)
+    return found.select("account", "quiet_since", "resumed_at")
+
+
+def returning_accounts(days: DataFrame) -> DataFrame:
+    """Accounts by their first active ``day`` and the number of days until a later one.
+
+    ``days`` has one row for each ``account`` and active ``day``.
+    """
+    first = days.groupBy("account").agg(F.min("day").alias("first_day"))
+    after = F.date_diff("day", "first_day").alias("days_after")
+    return days.join(first, "account").groupBy("first_day", after).agg(F.count("*").alias("accounts"))

@@ -7,10 +7,11 @@ In a streaming query the running totals live in Spark's state store.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import minute_of_hour
@@ -111,3 +112,37 @@ def newest_contacts(contacts: DataFrame) -> DataFrame:
     return newest.select(
         "mail", "newest.name", "newest.department", F.col("newest.timestamp").alias("updated_at")
     )
+
+
+def key_sketches(records: DataFrame, error: float = 0.001) -> DataFrame:
+    """Per topic and day (UTC), a sketch of its frequent keys and its number of keyed records.
+
+    The sketch tracks a bounded number of keys, however many there are, and overestimates none by more
+    than ``error`` times the total. Sketches of several days can be merged with ``approx_top_k_combine``.
+    """
+    tracked = math.ceil(3.5 / error)  # the sketch's error is 3.5 divided by its size
+    day = F.to_date("timestamp").alias("day")
+    return records.where(F.col("key").isNotNull()).groupBy("topic", day).agg(
+        F.expr(f"approx_top_k_accumulate(hex(key), {tracked})").alias("sketch"), F.count("*").alias("total")
+    )
+
+
+def frequent_keys(sketches: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Keys with at least ``share`` of their topic's records on a day, and about how many these are.
+
+    None of them has less than ``share - error``.
+    """
+    most = math.ceil(1 / (share - error))
+    found = sketches.select("topic", "day", "total", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+    return found.where(F.col("count") >= share * F.col("total")).select(
+        "topic", "day", F.unhex("item").alias("key"), F.col("count").alias("records"), "total"
+    )
+
+
+def name_periods(names: DataFrame, key: str = "departmentId", time_col: str = "timestamp") -> DataFrame:
+    """Periods in which a key kept one ``name``, from rows with one name for each key and time."""
+    order = Window.partitionBy(key).orderBy(time_col)
+    starts = names.withColumn("before", F.lag("name").over(order)).where("before is null or name != before")
+    return starts.select(
+        key, "name", F.col(time_col).alias("valid_from"), F.lead(time_col).over(order).alias("valid_to")
+    )

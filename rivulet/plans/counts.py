@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from rivulet.operators.aggregates import (
     approx_distinct_groups,
     distinct_groups_sql,
+    frequent_keys,
+    key_sketches,
     minute_of_hour_counts,
+    name_periods,
     record_key_counts as _record_key_counts,
     topic_window_counts as _topic_window_counts,
     window_counts,
@@ -97,3 +100,34 @@ def topic_window_counts(
         "topic", F.col("window.start").alias("window_start"), F.col("count").alias("records")
     )
     return run.read(spec.path).unionByName(still_open)
+
+
+def busiest_keys(
+    spark: SparkSession, tables: str, share: float = 0.01, error: float = 0.001,
+    folder: str | None = None,
+) -> DataFrame:
+    """Record keys with at least ``share`` of a topic's daily traffic, from sketches of bounded size.
+
+    The daily sketches stay in the run folder and can be merged into longer periods.
+    """
+    run = JobRun(spark, tables, "busiest_keys", folder=folder)
+    sketches = key_sketches(run.stream("topic_records"), error)
+    spec = run.group.to_changelog("busiest_keys", sketches, "update")
+    run.group.run()
+    daily = latest_per_key(read_changelog(spark, spec.path, sketches.schema), ["topic", "day"])
+    return frequent_keys(daily, share, error)
+
+
+def department_history(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """One row per period in which a department kept one name.
+
+    The running query keeps each department's name at each time. A late row changes only its own time;
+    the periods around it follow when the table is read.
+    """
+    run = JobRun(spark, tables, "department_history", folder=folder)
+    named = run.stream("dept_stream").where("departmentId is not null and name is not null")
+    names = named.groupBy("departmentId", "timestamp").agg(F.max("name").alias("name"))
+    spec = run.group.to_changelog("department_history", names, "update")
+    run.group.run()
+    log = read_changelog(spark, spec.path, names.schema)
+    return name_periods(latest_per_key(log, ["departmentId", "timestamp"]))

@@ -3,11 +3,19 @@
 import datetime as dt
 import json
 import random
+from collections import Counter
 
 import pytest
 
 from rivulet.operators.activity import accepted, activities, rejected
-from rivulet.plans.activity import account_sessions, daily_account_spend
+from rivulet.plans.activity import (
+    account_retention,
+    account_sessions,
+    daily_account_spend,
+    refund_chains,
+    silent_accounts,
+)
+from rivulet.plans.counts import busiest_keys
 from rivulet.sources.topics import RECORD_SCHEMA
 from tests.helpers import BASE, rows
 
@@ -48,7 +56,7 @@ def usable(records):
             amount = body.get("amount")
             amount = amount if isinstance(amount, (int, float)) else None
             found[partition, offset] = (time.replace(tzinfo=None), body["account"], body["action"].lower(), amount)
-    return sorted(found.values(), key=lambda r: r[0])
+    return [found[k] for k in sorted(found, key=lambda k: (found[k][0], k))]
 
 
 def test_unusable_records_are_kept_as_received(spark):
@@ -106,3 +114,50 @@ def rows_in(spark, table):
         return spark.read.parquet(table).count()
     except Exception:
         return 0
+
+
+@pytest.mark.parametrize("slices", [1, 3])
+def test_silences_and_refunds_do_not_depend_on_the_cut(spark, scratch, slices):
+    records = made_up_records(slices)
+    spark.createDataFrame(records, RECORD_SCHEMA).write.parquet(f"{scratch}/topic_records.parquet")
+    limit = dt.timedelta(seconds=4000)  # one of the made-up pauses is exactly as long
+    until = max(r[5] for r in records if r[2] == "app.activity").replace(tzinfo=None)
+    quiet, chains = [], []
+    for account in "abcd":
+        own = [r for r in usable(records) if r[1] == account]
+        times = [r[0] for r in own]
+        for time, later in zip(times, [*times[1:], None]):
+            if (later or until) - time > limit:
+                quiet.append((account, time, later))
+        spent = [r for r in own if r[2] in ("purchase", "refund")]
+        for (bought, _, one, paid), (back, _, two, amount) in zip(spent, spent[1:]):
+            if (one, two) == ("purchase", "refund") and back - bought <= limit:
+                chains.append((account, bought, back, paid, amount))
+    assert rows(silent_accounts(spark, scratch, limit="4000 seconds", slices=slices)) == sorted(quiet, key=repr)
+    got = refund_chains(spark, scratch, limit="4000 seconds", slices=slices)
+    assert rows(got.drop("partition", "offset")) == sorted(chains, key=repr)
+
+
+def test_returning_accounts(spark, scratch):
+    records = made_up_records()
+    spark.createDataFrame(records, RECORD_SCHEMA).write.parquet(f"{scratch}/topic_records.parquet")
+    days = {(account, time.date()) for time, account, _, _ in usable(records)}
+    first = {a: min(d for b, d in days if a == b) for a in "abcd"}
+    want = Counter((first[a], (d - first[a]).days) for a, d in days)
+    assert rows(account_retention(spark, scratch)) == sorted(((*k, n) for k, n in want.items()), key=repr)
+
+
+def test_every_busy_key_is_found_and_counted_within_the_error(spark, scratch):
+    """Made-up keys: a few busy ones among tens of thousands that come once or twice."""
+    rng = random.Random(2)
+    keys = [b"busy%d" % k for k in range(5) for _ in range(400 * (k + 1))]
+    keys += [b"rare%d" % rng.randint(0, 60_000) for _ in range(50_000)] + [None] * 9000
+    rng.shuffle(keys)
+    data = [(k, None, "t", 0, n, BASE, 0) for n, k in enumerate(keys)]
+    spark.createDataFrame(data, RECORD_SCHEMA).repartition(6).write.parquet(f"{scratch}/topic_records.parquet")
+    true, total = Counter(k for k in keys if k), sum(k is not None for k in keys)
+    got = {bytes(r.key): r for r in busiest_keys(spark, scratch, share=0.02, error=0.005).collect()}
+    assert {k for k, n in true.items() if n >= 0.02 * total} <= set(got)
+    for key, row in got.items():
+        assert row.total == total and true[key] >= 0.015 * total
+        assert abs(row.records - true[key]) <= 0.005 * total
