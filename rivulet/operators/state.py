@@ -70,6 +70,13 @@ def _sort_key(value) -> tuple:
         return (-1, 0)
 
 
+def _places(values: pd.Series) -> list[int]:
+    """Each counter's place among all, as whole numbers of any size; texts that are none come first."""
+    keys = [_sort_key(v) for v in values]
+    place = {key: k for k, key in enumerate(sorted(set(keys)))}
+    return [place[key] for key in keys]
+
+
 def _fold_last_n(n: int, fields: Sequence[str]):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
         if state.exists:
@@ -96,7 +103,7 @@ def _precombine(n: int, key: str, fields: Sequence[str]):
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             counts = pdf.groupby(key, dropna=False, sort=False)[key].transform("size")
-            pdf = pdf.assign(_o=pd.to_numeric(pdf["value"].str.strip(), errors="coerce"), _c=counts)
+            pdf = pdf.assign(_o=_places(pdf["value"]), _c=counts)
             pdf = pdf.sort_values(["_o"] + list(fields), na_position="first", kind="stable")
             top = pdf.groupby(key, dropna=False, sort=False).tail(n)
             first = ~top.duplicated(subset=[key], keep="first")
@@ -139,7 +146,7 @@ def _local_top_n(n: int, key: str, fields: Sequence[str]):
 
     def top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            pdf = pdf.assign(_o=pd.to_numeric(pdf["value"].str.strip(), errors="coerce"))
+            pdf = pdf.assign(_o=_places(pdf["value"]))
             pdf = pdf.sort_values(["_o"] + list(fields), na_position="first", kind="stable")
             yield pdf.groupby(key, dropna=False, sort=False).tail(n).drop(columns=["_o"])
 

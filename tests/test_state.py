@@ -86,3 +86,11 @@ def test_newest_rows_across_many_small_arrow_batches(spark):
     finally:
         spark.conf.set(size, before)
     assert (got.total, [e.value for e in got.events]) == (100, ["97", "98", "99"])
+
+
+def test_large_counters_beside_a_text_that_is_no_number(spark):
+    """Made-up counters above 2^53, where neighbours are equal as floating-point numbers."""
+    values = [str(2**60 + k) for k in (3, 1, 2, 0)] + ["none"]
+    data = [("t", v, "k", None, None, None) for v in values]
+    (got,) = history_last_n(spark.createDataFrame(data, SCHEMA).coalesce(1), n=2).collect()
+    assert [e.value for e in got.events] == [str(2**60 + 2), str(2**60 + 3)]
