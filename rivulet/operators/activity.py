@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.activity import json_number, json_text
+from rivulet.functions.activity import json_number, json_text, json_time, payload_problem
 from rivulet.operators.joins import interval_micros
 
 
@@ -36,6 +36,32 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where("account is null or action is null").drop("account", "action", "amount")
 
 
+def checked(records: DataFrame) -> DataFrame:
+    """Records with the ``problem`` of their payload, or null, and the ``day`` (UTC) of their time."""
+    return records.select("*", payload_problem(F.col("value")).alias("problem"), F.to_date("timestamp").alias("day"))
+
+
+def typed(rows: DataFrame) -> DataFrame:
+    """The usable ones of :func:`checked` records with their members as columns, each record once.
+
+    Copies may come at any time, so a stream's state holds every record's position.
+    """
+    payload = F.col("value").cast("string")
+    return rows.where("problem is null").dropDuplicates(["partition", "offset"]).select(
+        "partition", "offset", "timestamp",
+        json_text(payload, "account").alias("account"),
+        json_text(payload, "action").alias("action"),
+        json_number(payload, "amount").alias("amount"),
+        json_time(payload, "at").alias("at"),
+        "day",
+    )
+
+
+def unusable(rows: DataFrame) -> DataFrame:
+    """The other ones of :func:`checked` records, as received and with their problem, each once."""
+    return rows.where("problem is not null").dropDuplicates(["partition", "offset"]).drop("day")
+
+
 def sessions(
     rows: DataFrame, gap: str = "30 minutes", delay: str = "10 seconds", closed: bool = False
 ) -> DataFrame:

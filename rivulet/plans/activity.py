@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from rivulet.operators.activity import (
     accepted,
     activities,
+    checked,
     daily_spend,
     rejected,
     returning_accounts,
     sessions,
     silences,
+    typed,
+    unusable,
 )
 from rivulet.operators.refunds import refund_chains as find_refunds, waiting_chains
 from rivulet.plans.context import REPLAY_SLICES, JobRun
@@ -120,3 +123,22 @@ def refund_chains(
     found = run.read(spec.path).unionByName(waiting_chains(spark, spec.checkpoint, limit))
     times = {c: F.timestamp_micros(c) for c in ("purchased_at", "refunded_at")}
     return found.withColumns(times | {c: F.nanvl(c, F.lit(None)) for c in ("purchased", "refunded")})
+
+
+def activity_table(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """The activity topic as a typed table stored by day, with every unusable record and its reason.
+
+    Unusable records are stored apart as received, so that they can be sent again once their producer is
+    mended; here they follow the typed rows with their payload in ``raw``. Run it again on the same
+    ``folder`` and it adds only records that are new.
+    """
+    run = JobRun(spark, tables, "activity_table", folder=folder)
+    rows = checked(_activity(run.stream("topic_records")))
+    good, bad = typed(rows), unusable(rows)
+    table = run.group.to_table("activity_table", good, partition_by=["day"])
+    rejects = run.group.to_table("activity_table_rejects", bad)
+    run.group.run()
+    usable = run.read(table.path, good.schema).drop("day")
+    rest = run.read(rejects.path, bad.schema).select("partition", "offset", "timestamp", "problem", F.col("value").alias("raw"))
+    both = usable.unionByName(rest, allowMissingColumns=True)
+    return both.select("partition", "offset", "timestamp", "account", "action", "amount", "at", "problem", "raw")

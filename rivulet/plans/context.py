@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.session import cluster_cores, ensure_utc, run_folder
 from rivulet.sources import Replay, TopicStore, landed_slices, read_table, stream_table, time_cuts
@@ -80,5 +83,29 @@ class JobRun:
             self._topics = TopicStore(servers=self._servers, folder=f"{self.folder}/topics")
         return self._topics
 
-    def read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def replay_by_offset(self, name: str, portion: int) -> Replay:
+        """A replay of topic records in offset order, at most ``portion`` offsets of each topic
+        partition at a time, as a topic itself would deliver them."""
+        frame, folder = self.table(name), f"{self.folder}/landing/{name}"
+        landed = landed_slices(self.spark, folder) if self._resumed else None
+        if landed is None:
+            last = frame.agg(F.max("offset").alias("last")).first()["last"] or 0
+            landed = list(range(portion, last + 1, portion)), 0
+        return Replay(self.spark, frame, folder, "offset", *landed)
+
+    def read(self, path: str, schema: StructType | None = None) -> DataFrame:
+        """A table of this run; give the ``schema`` if it may have no rows and so no files."""
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+
+    def store(self, name: str, rows: DataFrame) -> None:
+        """Append ``rows`` to a table of this run folder."""
+        rows.write.mode("append").parquet(self.group.table_path(name))
+
+    def stored(self, name: str, schema: str) -> DataFrame:
+        """A table of this run folder; empty if no session has written it yet."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.group.table_path(name))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return self.spark.createDataFrame([], schema)
+            raise

@@ -16,6 +16,7 @@ from rivulet.operators.aggregates import (
     topic_window_counts as _topic_window_counts,
     window_counts,
 )
+from rivulet.operators.late import count_or_keep, minute_totals, open_minutes
 from rivulet.plans.context import REPLAY_SLICES, JobRun
 from rivulet.streaming import (
     latest_batch,
@@ -131,3 +132,19 @@ def department_history(spark: SparkSession, tables: str, folder: str | None = No
     run.group.run()
     log = read_changelog(spark, spec.path, names.schema)
     return name_periods(latest_per_key(log, ["departmentId", "timestamp"]))
+
+
+def late_rows_kept(
+    spark: SparkSession, tables: str, delay: str = "10 seconds", portion: int = 1_000_000, folder: str | None = None
+) -> DataFrame:
+    """Records per topic partition and minute: those counted in time, and those that came too late.
+
+    Late records go whole to the folder ``late=true`` of the job's table while the query runs, where they can
+    be counted again or corrected. Each micro-batch takes at most ``portion`` offsets of a topic partition.
+    """
+    run = JobRun(spark, tables, "late_rows_kept", folder=folder)
+    replay = run.replay_by_offset("topic_records", portion)
+    found = count_or_keep(replay.stream(), delay)
+    spec = run.group.to_table("late_rows_kept", found, partition_by=["late"])
+    run_replay(run.group, [replay])
+    return minute_totals(run.read(spec.path, found.schema), open_minutes(spark, spec.checkpoint))

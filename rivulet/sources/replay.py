@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import IntegralType, TimestampType
 
 PROGRESS = "cuts ARRAY<BIGINT>, fed INT"
 
@@ -88,11 +88,13 @@ class Replay:
         return len(self.cuts) + 1
 
     def _slice_filter(self, i: int) -> Column:
-        t = F.col(self.time_col)
-        if self.table.schema[self.time_col].dataType != TimestampType():
+        t, kind = F.col(self.time_col), self.table.schema[self.time_col].dataType
+        # A whole number, such as a record's offset, is compared with the cuts as it is.
+        at = F.lit if isinstance(kind, IntegralType) else lambda cut: F.timestamp_micros(F.lit(cut))
+        if not isinstance(kind, (IntegralType, TimestampType)):
             t = t.cast("timestamp")
-        lower = None if i == 0 else t >= F.timestamp_micros(F.lit(self.cuts[i - 1]))
-        upper = None if i == len(self.cuts) else t < F.timestamp_micros(F.lit(self.cuts[i]))
+        lower = None if i == 0 else t >= at(self.cuts[i - 1])
+        upper = None if i == len(self.cuts) else t < at(self.cuts[i])
         if lower is None and upper is None:
             return F.lit(True)
         if lower is None:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,11 +105,13 @@ class QueryGroup:
         return spec
 
     def to_table(
-        self, name: str, frame: DataFrame, trigger: dict | None = DEFAULT
+        self, name: str, frame: DataFrame, trigger: dict | None = DEFAULT, partition_by: Sequence[str] = ()
     ) -> QuerySpec:
-        """Append-mode query into an exactly-once Parquet table (Spark's file sink)."""
+        """Append-mode query into an exactly-once Parquet table (Spark's file sink), with one
+        folder for each value of the ``partition_by`` columns."""
         path = self.table_path(name)
         writer = frame.writeStream.format("parquet").option("path", path).outputMode("append")
+        writer = writer.partitionBy(*partition_by) if partition_by else writer
         return self._add(name, writer, path, trigger)
 
     def to_changelog(
