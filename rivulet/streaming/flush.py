@@ -75,13 +75,15 @@ def complete_outer_join(
 
     ``emitted`` is what the query wrote: matched pairs and rows already evicted unmatched.
     A buffered row is unmatched exactly when no pair in ``emitted`` carries an identical
-    row of its side (identical rows have identical partners). ``left_marker`` and
+    row of its side (identical rows have identical partners). Only pairs as recent as the oldest
+    buffered row can, so earlier ones are left out of the comparison. ``left_marker`` and
     ``right_marker`` are columns that are never null when their side is present (the event
     times the watermarks are defined on).
 
     ``copied`` names a side whose rows entered the join once per time bucket (see
     ``interval_join``); its unmatched rows count only when the row is in no pair, and only
-    its first copy (``copy_col`` = 0) is kept. ``emitted`` must then carry ``copy_col``.
+    its first copy (``copy_col`` = 0) is kept. An evicted first copy had no partner itself, so it is
+    compared with the pairs of further copies only. ``emitted`` must then carry ``copy_col``.
     """
     result = list(left_cols) + list(right_cols)
     pairs = emitted.where(F.col(left_marker).isNotNull() & F.col(right_marker).isNotNull())
@@ -90,13 +92,17 @@ def complete_outer_join(
         return out
     sides = []
     if how in ("left_outer", "full_outer"):
-        sides.append(("left", left_cols, right_cols, right_marker))
+        sides.append(("left", left_cols, right_cols, left_marker, right_marker))
     if how in ("right_outer", "full_outer"):
-        sides.append(("right", right_cols, left_cols, left_marker))
-    for side, cols, other, other_marker in sides:
-        matched = pairs.select(*cols).distinct()
+        sides.append(("right", right_cols, left_cols, right_marker, left_marker))
+    for side, cols, other, marker, other_marker in sides:
         evicted = emitted.where(F.col(other_marker).isNull())
         state = waiting_join_rows(spark, checkpoint, side)
+        oldest = state.agg(F.min(F.unix_micros(marker))).first()[0]
+        met = F.lit(False) if oldest is None else F.col(marker) >= F.timestamp_micros(F.lit(oldest))
+        if side == copied:
+            met = met | (F.col(copy_col) > 0)
+        matched = pairs.where(met).select(*cols).distinct()
         if side == copied:
             keep = list(cols) + [copy_col]
             rows = evicted.select(*keep).unionByName(state.select(*keep))
