@@ -13,7 +13,7 @@ from tests.helpers import rows, ticks
 from tests.test_streaming import land, tick_stream
 
 JOBS = [
-    counts.count_complete, counts.count_append, counts.record_key_counts, history.history_last_n,
+    counts.count_complete, counts.count_append, counts.late_rows_kept, counts.record_key_counts, history.history_last_n,
     history.keyed_history, lookups.join_stream_static_full, stream_joins.join_interval_full,
     stream_joins.join_streams_on, tick_jobs.route, tick_jobs.checkpoint_resume,
 ]
