@@ -277,6 +277,22 @@ def test_stream_joins_find_each_pair_once_with_salted_keys(spark, scratch, salts
     assert spark.read.parquet(a.path).columns[0] == "departmentId"
 
 
+def test_stream_join_keeps_lists_of_rows_in_its_state(spark, scratch):
+    from rivulet.operators.joins import join_streams_using
+
+    numbers = spark.range(2000).selectExpr("id", "if(id % 50 = 0, null, 1) AS k").coalesce(1)
+    numbers.write.parquet(f"{scratch}/numbers")
+    stream = spark.readStream.schema(numbers.schema).parquet(f"{scratch}/numbers")
+    few = stream.where("id < 60").select("k", F.col("id").alias("a"))
+    group = QueryGroup(spark, scratch)
+    spec = group.to_table("pairs", join_streams_using(few, stream, "k", salts=2))
+    group.run()
+    assert spark.read.parquet(spec.path).distinct().count() == 58 * 1960
+    assert spark.read.parquet(spec.path).count() == 58 * 1960
+    state = json.loads(group.log[-2]["body"])["stateOperators"][0]
+    assert 0 < state["numRowsTotal"] < 20
+
+
 def test_recorded_runs_feed_the_telemetry_reports(spark, scratch):
     from rivulet.operators import telemetry as t
 
