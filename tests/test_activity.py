@@ -138,6 +138,16 @@ def test_silences_and_refunds_do_not_depend_on_the_cut(spark, scratch, slices):
     assert rows(got.drop("partition", "offset")) == sorted(chains, key=repr)
 
 
+def test_refunds_of_many_accounts_share_few_groups(spark, scratch):
+    """Made-up accounts that each buy something and get it back a minute later."""
+    data = [record(2 * k + n, k + 60 * n, f"a{k}", action) for k in range(3000) for n, action in enumerate(["purchase", "refund"])]
+    spark.createDataFrame(data, RECORD_SCHEMA).write.parquet(f"{scratch}/topic_records.parquet")
+    chains = refund_chains(spark, scratch, folder=f"{scratch}/run")
+    assert {(r.account, r.offset) for r in chains.collect()} == {(f"a{k}", 2 * k + 1) for k in range(3000)}
+    state = spark.read.format("statestore").load(f"{scratch}/run/checkpoints/refund_chains")
+    assert 0 < state.count() <= 512
+
+
 def test_returning_accounts(spark, scratch):
     records = made_up_records()
     spark.createDataFrame(records, RECORD_SCHEMA).write.parquet(f"{scratch}/topic_records.parquet")
