@@ -187,12 +187,23 @@ def near_duplicates(
     )
 
 
+def _thinned(near: DataFrame) -> DataFrame:
+    """Far fewer edges ``(first, node)`` that connect the same nodes.
+
+    Each node keeps the edge to its smallest neighbour, which takes over the others. Members of a large
+    group have the same few neighbours, so most of those edges are equal.
+    """
+    least = near.groupBy("node").agg(F.min("first").alias("least"))
+    moved = near.join(least, "node").where("first != least").select(F.col("least").alias("first"), F.col("first").alias("node"))
+    return least.select(F.col("least").alias("first"), "node").union(moved).distinct()
+
+
 def _linked(nodes: DataFrame, texts: DataFrame, shingle: int, share: Fraction) -> DataFrame:
     """``(node, component)`` of the nodes that have a link."""
     spread = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     near = spread.join(shared.where("first != last"), "bucket").where("node != first").select("first", "node")
-    clusters = connected_components(near.distinct()).withColumnRenamed("component", "cluster")
+    clusters = connected_components(_thinned(near.distinct())).withColumnRenamed("component", "cluster")
 
     members = written(nodes.join(clusters, "node"), "members")
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))

@@ -74,3 +74,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 90), (90, 95)], "a long, b long")
     got = dict(map(tuple, connected_components(edges).collect()))
     assert got == {k: 1 for k in range(1, 41)} | {90: 90, 95: 90, 100: 90}
+
+
+def test_a_large_group_needs_about_one_edge_a_node(spark):
+    """Made-up buckets: 300 nodes that share each of 20 smallest ones, and a pair of their own."""
+    pairs = [(a, n) for n in range(100, 400) for a in range(20)] + [(500, 501)]
+    edges = module._thinned(spark.createDataFrame(pairs, "first long, node long"))
+    assert edges.count() == 300 + 19 + 1
+    assert dict(map(tuple, connected_components(edges).collect())) == {
+        **dict.fromkeys([*range(20), *range(100, 400)], 0), 500: 500, 501: 500
+    }
