@@ -293,6 +293,21 @@ def test_stream_join_keeps_lists_of_rows_in_its_state(spark, scratch):
     assert 0 < state["numRowsTotal"] < 20
 
 
+def test_a_changelogs_rows_are_read_where_they_lie(spark, scratch):
+    log = spark.range(100).selectExpr("id", "id % 2 AS batch", "'r' AS run")
+    log.write.partitionBy("batch", "run").parquet(f"{scratch}/log")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the log were large
+    try:
+        read = read_changelog(spark, f"{scratch}/log", log.select("id").schema)
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert read.count() == 100
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_recorded_runs_feed_the_telemetry_reports(spark, scratch):
     from rivulet.operators import telemetry as t
 
