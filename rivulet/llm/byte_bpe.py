@@ -2,10 +2,13 @@
 
 The merges of a vocabulary decide, for every prefix of a piece of text, which token comes last in
 its encoding: the only token that is a suffix of the prefix and may follow the last token of what
-stands before it. The transducer reads bytes, keeps the bytes whose tokens a later byte could
-still change, and emits tokens as soon as every possible continuation agrees on them. A state is
-the last emitted token with those pending bytes; states and transitions are made when first
-needed.
+stands before it. The transducer reads bytes and writes that last token after each of them. Read
+from the end of the piece, the written tokens give its encoding: the last one, then the one
+written where that begins, and so on.
+
+A state is the longest run of bytes read last that begins a token. It knows the longest token that
+ends there; shorter ones are tried if that one may not follow. Transitions that leave the
+vocabulary's tree are made when first needed.
 """
 
 from __future__ import annotations
@@ -28,10 +31,14 @@ from rivulet.llm.worker import kept
 
 #: The split pattern that goes with the rank files; each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces and transducer states that a worker keeps before it starts anew.
+#: Encoded pieces, and judged pairs of tokens, that a worker keeps before it starts anew.
 KEPT_PIECES = 150_000
-KEPT_STATES = 140_000
+KEPT_PAIRS = 150_000
+#: Transitions out of the vocabulary's tree that are stored; others are made anew each time.
+KEPT_MOVES = 200_000
 DECODE_TOKENS = 4096
+#: Decoded texts held as Python strings at a time; the others of a batch are held as Arrow data.
+DECODE_ROWS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,45 +46,51 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """States are numbers. ``open[s]`` says what a later byte could still change in state ``s``: for each
-    place where a token that reaches past the bytes read so far may begin, the node of those bytes in the
-    vocabulary's tree, the tokens not yet emitted before it, and the token before it. ``rest[s]`` are the
-    tokens to emit if the piece ends here. ``moves`` leads from ``256 * s + byte`` to the next state and
-    what is emitted on the way.
+    """States are nodes of the vocabulary's tree. ``child`` leads from ``256 * node + byte`` down the tree,
+    ``moves`` from there to a state elsewhere in it. ``longest[node]`` is the longest token that ends the bytes of
+    a node, ``shorter[token]`` the next one that ends those of a token.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token = {i: t for t, i in ranks.items()}
+        self.size = {i: len(t) for t, i in ranks.items()}
         self.parts: dict[int, tuple[int, int] | None] = {}
-        self.open: list[tuple] = []
+        self.longest: list[int] = []
 
     def grow(self) -> None:
-        """Build the vocabulary's tree: from 256 * node + byte to a node, whose token (or -1) is in ``token_at``.
+        """Build the vocabulary's tree, level by level, as a node needs the one for its bytes without the first.
 
         Only encoding needs it.
         """
         self.child: dict[int, int] = {}
-        self.token_at, self.inner = [-1], [True]
-        for text, token in self.ranks.items():
-            node = 0
-            for byte in text:
-                self.inner[node] = True
-                place = node << 8 | byte
-                if place not in self.child:
-                    self.child[place] = len(self.token_at)
-                    self.token_at.append(-1)
-                    self.inner.append(False)
-                node = self.child[place]
-            self.token_at[node] = token
-        self.restart()
-
-    def restart(self) -> None:
-        self.open = [((0, (), -1),)]
-        self.rest: list[tuple[int, ...]] = [()]
-        self.states = {self.open[0]: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.moves: dict[int, int] = {}
+        self.follows: dict[int, bool] = {}
+        self.back, self.longest, self.shorter = [0], [-1], {}
+        level = [(text, token, 0) for text, token in self.ranks.items()]
+        depth = 0
+        while level:
+            below = []
+            for text, token, node in level:
+                place = node << 8 | text[depth]
+                after = self.child.get(place)
+                if after is None:
+                    back = self.found(self.back[node], text[depth]) if node else 0
+                    after = self.child[place] = len(self.back)
+                    self.back.append(back)
+                    self.longest.append(self.longest[back])
+                if len(text) == depth + 1:
+                    self.shorter[token] = self.longest[self.back[after]]
+                    self.longest[after] = token
+                else:
+                    below.append((text, token, after))
+            level, depth = below, depth + 1
+
+    def found(self, node: int, byte: int) -> int:
+        """The node of the longest end of ``node``'s bytes and ``byte`` that is in the tree."""
+        while (after := self.child.get(node << 8 | byte)) is None and node:
+            node = self.back[node]
+        return after or 0
 
     def merge(self, data: bytes, below: int) -> list[int]:
         """Encode a short byte string by its merges of rank under ``below``, lowest rank first."""
@@ -126,51 +139,46 @@ class Transducer:
             else:
                 until_b, b = b, self.parts_of(b)[0]
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Add a transition: extend every open token by ``byte`` and emit what all paths share."""
-        child, paths, token = self.child, [], -1
-        for node, path, last in self.open[state]:
-            node = child.get(node << 8 | byte)
-            if node is None:
-                continue
-            if token < 0 <= self.token_at[node]:
-                pair = last, self.token_at[node]
-                if pair not in self.follows:
-                    self.follows[pair] = self.may_follow(*pair)
-                if self.follows[pair]:
-                    token = self.token_at[node]
-                    whole = (*path, token)
-            if self.inner[node]:
-                paths.append((node, path, last))
-        paths.append((0, whole, token))
-        shared = 0
-        shortest = min(len(p[1]) for p in paths)
-        while shared < shortest and all(p[1][shared] == whole[shared] for p in paths):
-            shared += 1
-        if shared:
-            paths = [(node, path[shared:], last) for node, path, last in paths]
-        key = tuple(paths)
-        new = self.states.setdefault(key, len(self.open))
-        if new == len(self.open):
-            self.open.append(key)
-            self.rest.append(paths[-1][1])
-        self.moves[state << 8 | byte] = move = new, whole[:shared]
-        return move
-
-    def encode(self, piece: bytes) -> list[int]:
+    def last_tokens(self, piece: bytes) -> array:
+        """The last token of the encoding of the first 0, 1, 2 and more bytes (-1: none)."""
+        child, moves, follows = self.child.get, self.moves, self.follows
+        longest, size = self.longest, self.size
+        out, node = array("i", [-1]), 0
+        for end, byte in enumerate(piece, 1):
+            place = node << 8 | byte
+            after = child(place) or moves.get(place)
+            if after is None:
+                after = self.found(node, byte)
+                if len(moves) < KEPT_MOVES:
+                    moves[place] = after
+            node = after
+            token = longest[node]
+            while True:
+                last = out[end - size[token]]
+                pair = last << 32 | token
+                fits = follows.get(pair)
+                if fits is None:
+                    fits = follows[pair] = self.may_follow(last, token)
+                if fits:
+                    break
+                token = self.shorter[token]
+            out.append(token)
+        return out
+
+    def encode(self, piece: bytes) -> array:
         """The tokens of one piece; a piece that is itself a token stays whole."""
         if piece in self.ranks:
-            return [self.ranks[piece]]
-        if not self.open:
+            return array("i", [self.ranks[piece]])
+        if not self.longest:
             self.grow()
-        if len(self.open) > KEPT_STATES:
-            self.restart()
-        state, out, moves = 0, [], self.moves
-        for byte in piece:
-            state, emitted = moves.get(state << 8 | byte) or self.step(state, byte)
-            if emitted:
-                out += emitted
-        return [*out, *self.rest[state]]
+        if len(self.follows) > KEPT_PAIRS:
+            self.follows.clear()
+        last, out, end = self.last_tokens(piece), array("i"), len(piece)
+        while end:
+            out.append(last[end])
+            end -= self.size[out[-1]]
+        out.reverse()
+        return out
 
 
 class Encoder:
@@ -186,7 +194,7 @@ class Encoder:
         parts = self.split(text)
         for p in set(parts):
             if p not in known:
-                known[p] = array("i", encode(p.encode())).tobytes()
+                known[p] = encode(p.encode()).tobytes()
         out = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
         if len(known) > KEPT_PIECES:
             known.clear()
@@ -235,9 +243,11 @@ def text_of(ids: Column | str, ranks: dict[bytes, int]) -> Column:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept(key, lambda: Encoder(ranks))
+        whole = lambda r: None if r.values is None else "".join(encoder.decode(r.values.to_numpy().tolist()))
         for rows in batches:
-            texts = (None if r.values is None else "".join(encoder.decode(r.values.to_numpy().tolist())) for r in rows)
-            yield pa.array(texts, pa.string())
+            parts = (rows[k : k + DECODE_ROWS] for k in range(0, len(rows), DECODE_ROWS))
+            texts = [pa.array(map(whole, part), pa.string()) for part in parts]
+            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(decode, "string")(ids)

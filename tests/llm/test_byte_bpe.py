@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -52,3 +53,20 @@ def test_pairs_stay_apart_as_merging_leaves_them(ranks):
 
 def test_empty_table(spark, ranks):
     assert spark.createDataFrame([], "text string").select(tokens("text", ranks)).collect() == []
+
+
+def test_rare_words_take_little_memory(ranks):
+    """Made-up words, each met once."""
+    direct = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlu", k=9)) for _ in range(15_000)]
+    transducer = Encoder(ranks).transducer
+    transducer.encode(b"grown first")
+    tracemalloc.start()
+    try:
+        got = [list(transducer.encode(w.encode())) for w in words][-200:]
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 20_000_000
+    assert got == [direct.encode_ordinary(w) for w in words[-200:]]
