@@ -326,3 +326,18 @@ def test_recorded_runs_feed_the_telemetry_reports(spark, scratch):
     assert [(r.runs, r.batches, r.failed_runs, r.open_runs) for r in summary] == [(2, 2, 0, 0)]
     assert t.peak_state_rows(log).first().peak_state_rows == 2
     assert spec.path
+
+
+def test_joined_streams_are_stored_as_lists(spark, scratch):
+    """Two made-up departments: 40 x 50 pairs, stored in far fewer rows."""
+    from rivulet.plans.stream_joins import join_streams_using
+
+    dept = [(at(k), f"d{k}", 1) for k in range(40)] + [(at(0), "other", 2), (at(0), "none", None)]
+    staff = [(at(k), k, "f", "l", 1) for k in range(50)] + [(at(0), 99, "f", "l", 2), (at(0), 98, "f", "l", None)]
+    land = lambda data, schema, name: spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    land(dept, "timestamp TIMESTAMP, name STRING, departmentId BIGINT", "dept_stream")
+    land(staff, "timestamp TIMESTAMP, value BIGINT, firstName STRING, lastName STRING, departmentId BIGINT", "staff_stream")
+    got = join_streams_using(spark, scratch, folder=f"{scratch}/run")
+    pairs = sorted((r.departmentId, r.name, r.value) for r in got.collect())
+    assert pairs == sorted((d[2], d[1], s[1]) for d in dept for s in staff if d[2] == s[4] and d[2] is not None)
+    assert spark.read.parquet(f"{scratch}/run/tables/join_streams_using").count() < 50
