@@ -9,6 +9,9 @@ written where that begins, and so on.
 A state is the longest run of bytes read last that begins a token. It knows the longest token that
 ends there; shorter ones are tried if that one may not follow. Transitions that leave the
 vocabulary's tree are made when first needed.
+
+New pieces are encoded many at a time: all of them read their next byte together, so that a step
+costs a few operations on arrays.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import base64
 import codecs
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +39,10 @@ KEPT_PIECES = 150_000
 KEPT_PAIRS = 150_000
 #: Transitions out of the vocabulary's tree that are stored; others are made anew each time.
 KEPT_MOVES = 200_000
+#: Longer pieces, which few others would keep company to their end, are encoded one by one.
+SHORT_PIECE = 64
+#: Characters of text whose new pieces are encoded together.
+JOINED_CHARACTERS = 500_000
 DECODE_TOKENS = 4096
 #: Decoded texts held as Python strings at a time; the others of a batch are held as Arrow data.
 DECODE_ROWS = 256
@@ -45,6 +52,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, Path(path).read_bytes().splitlines())}
 
 
+class Recalled:
+    """A function of whole numbers, called with arrays. Each result is kept in a table of fixed size, until that of
+    another number takes its place."""
+
+    def __init__(self, of: Callable[[int], int], bits: int):
+        self.of, self.bits = of, bits
+        self.numbers = np.full(1 << bits, np.iinfo(np.int64).min)
+        self.results = np.zeros(1 << bits, np.int32)
+
+    def places(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
+
+    def __call__(self, numbers: np.ndarray) -> np.ndarray:
+        places = self.places(numbers)
+        out = self.results[places]
+        missing = np.flatnonzero(self.numbers[places] != numbers)
+        if len(missing):
+            new, which = np.unique(numbers[missing], return_inverse=True)
+            results = np.fromiter(map(self.of, new.tolist()), np.int32, len(new))
+            out[missing] = results[which]
+            _, first = np.unique(self.places(new), return_index=True)
+            places = self.places(new[first])
+            self.numbers[places], self.results[places] = new[first], results[first]
+        return out
+
+
 class Transducer:
     """States are nodes of the vocabulary's tree. ``child`` leads from ``256 * node + byte`` down the tree,
     ``moves`` from there to a state elsewhere in it. ``longest[node]`` is the longest token that ends the bytes of
@@ -85,6 +118,12 @@ class Transducer:
                 else:
                     below.append((text, token, after))
             level, depth = below, depth + 1
+        self.next_nodes = Recalled(lambda place: self.found(place >> 8, place & 255), bits=18)
+        self.fitting = Recalled(lambda pair: self.may_follow(pair >> 32, pair & 0xFFFFFFFF), bits=20)
+        self.longest_at = np.array(self.longest, np.int32)
+        self.sizes, self.shorter_than = np.zeros((2, max(self.token) + 1), np.int32)
+        self.sizes[list(self.size)] = list(self.size.values())
+        self.shorter_than[list(self.shorter)] = list(self.shorter.values())
 
     def found(self, node: int, byte: int) -> int:
         """The node of the longest end of ``node``'s bytes and ``byte`` that is in the tree."""
@@ -180,6 +219,46 @@ class Transducer:
         out.reverse()
         return out
 
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The tokens of each piece as 32-bit numbers."""
+        out = {p: self.encode(p).tobytes() for p in pieces if len(p) > SHORT_PIECE or p in self.ranks}
+        short = [p for p in pieces if p not in out]
+        if short:
+            out.update(zip(short, self.encode_together(short)))
+        return [out[p] for p in pieces]
+
+    def encode_together(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """As ``encode``, for pieces that are no tokens. Each has a place before its first byte, for the -1 there."""
+        if not self.longest:
+            self.grow()
+        order = sorted(range(len(pieces)), key=lambda k: -len(pieces[k]))
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(lengths + 1) - 1
+        data = np.frombuffer(b"\0" + b"\0".join(pieces), np.uint8)
+        last = np.full(len(data), -1, np.int32)
+        at, lengths = (ends - lengths)[order], lengths[order]
+        nodes = np.zeros(len(pieces), np.int64)
+        for read in range(1, lengths[0] + 1):
+            going = np.searchsorted(-lengths, -read, side="right")
+            at = at[:going] + 1
+            nodes = self.next_nodes(nodes[:going] << 8 | data[at]).astype(np.int64)
+            tokens = self.longest_at[nodes]
+            unsettled = np.arange(going)
+            while len(unsettled):
+                tried = tokens[unsettled]
+                before = last[at[unsettled] - self.sizes[tried]].astype(np.int64)
+                unsettled = unsettled[self.fitting(before << 32 | tried) == 0]
+                tokens[unsettled] = self.shorter_than[tokens[unsettled]]
+            last[at] = tokens
+        chosen, at = np.zeros(len(data), bool), ends
+        while len(at):
+            chosen[at] = True
+            at = at - self.sizes[last[at]]
+            at = at[last[at] >= 0]
+        ids = last[chosen].tobytes()
+        cuts = (np.cumsum(chosen)[ends] * last.itemsize).tolist()
+        return (ids[a:b] for a, b in zip([0, *cuts], cuts))
+
 
 class Encoder:
     """Texts to token ids and back."""
@@ -189,19 +268,19 @@ class Encoder:
         self.split = regex.compile(pattern).findall
         self.pieces: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> np.ndarray:
-        known, encode = self.pieces, self.transducer.encode
-        parts = self.split(text)
-        for p in set(parts):
-            if p not in known:
-                known[p] = encode(p.encode()).tobytes()
-        out = np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """The token ids of each text as 32-bit numbers."""
+        known = self.pieces
+        parts = [self.split(t) for t in texts]
+        new = [p for p in set().union(*parts) if p not in known]
+        known.update(zip(new, self.transducer.encode_all([p.encode() for p in new])))
+        for p in parts:
+            yield b"".join(map(known.__getitem__, p))
         if len(known) > KEPT_PIECES:
             known.clear()
-        return out
 
     def encode(self, text: str) -> list[int]:
-        return self.ids(text).tolist()
+        return np.frombuffer(b"".join(self.ids([text])), np.int32).tolist()
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Text as it becomes whole: a character whose bytes lie in several tokens comes with the
@@ -217,6 +296,18 @@ class Encoder:
         yield machine.decode(b"".join(held), final=True)
 
 
+def joined(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts, in groups of about ``JOINED_CHARACTERS`` (one text at least)."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= JOINED_CHARACTERS:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def tokens(text: Column | str, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
     """The token ids of each text; none for a null or empty text."""
 
@@ -226,9 +317,10 @@ def tokens(text: Column | str, ranks: dict[bytes, int], pattern: str = PATTERN)
         encoder = kept(key, lambda: Encoder(ranks, pattern))
         for texts in batches:
             ids, ends = array("i"), array("i", [0])
-            for text in texts:
-                ids.frombytes(encoder.ids(text.as_py() or "").tobytes())
-                ends.append(len(ids))
+            for part in joined(texts):
+                for found in encoder.ids(part):
+                    ids.frombytes(found)
+                    ends.append(len(ids))
             numbers = (pa.Array.from_buffers(pa.int32(), len(x), [None, pa.py_buffer(x)]) for x in (ends, ids))
             yield pa.ListArray.from_arrays(*numbers)
 

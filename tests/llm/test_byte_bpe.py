@@ -1,5 +1,6 @@
 import os
 import random
+import time
 import tracemalloc
 
 import pytest
@@ -70,3 +71,20 @@ def test_rare_words_take_little_memory(ranks):
         tracemalloc.stop()
     assert held < 20_000_000
     assert got == [direct.encode_ordinary(w) for w in words[-200:]]
+
+
+def test_new_words_are_encoded_together(ranks):
+    """Made-up words; together they take far less time than one by one."""
+    direct = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(6)
+    words = ["".join(rng.choices("etaoinshrdlué漢", k=rng.randint(1, 14))) for _ in range(30_000)]
+    words += ["a" * 63, "a" * 64, "a" * 65, "é" * 500]
+    pieces, seconds = [w.encode() for w in words], []
+    transducer = Encoder(ranks).transducer
+    for encode in (transducer.encode_all, lambda all_: [transducer.encode(p).tobytes() for p in all_]):
+        encode(pieces)
+        start = time.process_time()
+        got = encode(pieces)
+        seconds.append(time.process_time() - start)
+        assert [memoryview(g).cast("i").tolist() for g in got] == [direct.encode_ordinary(w) for w in words]
+    assert seconds[0] < 0.7 * seconds[1]
