@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from rivulet.operators.as_of import name_as_of, with_times
+from rivulet.operators.as_of import name_as_of, waiting_events, with_times
 from rivulet.plans.stream_joins import staff_department_names
 from rivulet.streaming import QueryGroup
 from tests.helpers import BASE, at, rows
@@ -65,3 +65,22 @@ def test_a_late_renaming_counts_and_old_names_leave_the_state(spark, scratch):
     assert (got.value, got.name, got.named_at) == (7, "late", (BASE + dt.timedelta(seconds=42)).replace(tzinfo=None))
     state = spark.read.format("statestore").load(spec.checkpoint).where("key.key = 1").first()
     assert "name50" not in state.value.groupState.names and '"name5"' in state.value.groupState.names
+
+
+def test_many_keys_share_few_states(spark, scratch):
+    """A Python worker holds something for every state that it updates."""
+    group = QueryGroup(spark, scratch)
+    spark.createDataFrame([(at(k % 50), k, "f", "l", k) for k in range(300)], STAFF).write.parquet(f"{scratch}/staff")
+    spark.createDataFrame([(at(0), f"name{k}", k) for k in range(300)], DEPT).write.parquet(f"{scratch}/dept")
+    read = lambda schema, name: spark.readStream.schema(schema).parquet(f"{scratch}/{name}")
+    spec = group.to_table("named", name_as_of(read(STAFF, "staff"), read(DEPT, "dept"), "departmentId", "value", groups=16))
+    group.run()
+    assert spark.read.format("statestore").load(spec.checkpoint).count() <= 16
+    found = with_times(waiting_events(spark, spec.checkpoint), "departmentId", "value").collect()
+    assert sorted((r.value, r.name) for r in found) == [(k, f"name{k}") for k in range(300)]
+    for _ in range(2):  # the watermark passes the events, whose groups get no new rows
+        spark.createDataFrame([(at(900), 900, "f", "l", 1)], STAFF).write.mode("append").parquet(f"{scratch}/staff")
+        spark.createDataFrame([(at(900), "new", 1)], DEPT).write.mode("append").parquet(f"{scratch}/dept")
+        group.run()
+    found = with_times(spark.read.parquet(spec.path), "departmentId", "value").collect()
+    assert sorted((r.value, r.name) for r in found) == [(k, f"name{k}") for k in range(300)]
