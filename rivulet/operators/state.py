@@ -3,7 +3,8 @@
 ``keyed_history`` keeps every event of a key and emits the key's whole history, ordered by
 its counter read as a whole number, whenever the key gets data. It is a streaming
 aggregation (``collect_list`` with partial aggregation), so it needs no Python on the
-executors; its state grows with the input, by design.
+executors; its state grows with the input, by design. A frequent key's history can be kept in
+parts, so that only ``whole_history``, which puts them together, holds it in one task.
 
 ``history_last_n`` keeps only the newest ``n`` events per key, so state stays bounded even
 under a hot key. On a stream it is an ``applyInPandasWithState`` fold whose state is at most
@@ -19,7 +20,7 @@ import json
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
@@ -38,18 +39,44 @@ _ORDER = "_order"
 
 
 def keyed_history(
-    events: DataFrame, key: str = "key", order: str = "value", fields: Sequence[str] = EVENT_FIELDS
+    events: DataFrame, key: str = "key", order: str = "value", fields: Sequence[str] = EVENT_FIELDS,
+    parts: int = 1,
 ) -> DataFrame:
     """One row per key: all its events as structs, ascending by ``order`` as a number.
 
     Rows with a null key form one group. Identical rows sort next to each other.
+
+    With more than one of ``parts``, a history is dealt evenly over so many rows, told apart by a
+    column ``part``, each ordered in itself; ``whole_history`` puts them together. Parts without an
+    event are left out. A key that gets data emits all its parts, as it would its one row.
     """
     packed = F.struct(whole_number(order).alias(_ORDER), *[F.col(c) for c in fields])
-    hist = events.groupBy(F.col(key).alias("key")).agg(
-        F.sort_array(F.collect_list(packed)).alias("h")
+    rows, by = events.select(F.col(key).alias("key"), packed.alias("e")), ["key"]
+    if parts > 1:
+        # Each event goes to one part; a null, which no list takes up, goes to every other.
+        dealt = rows.withColumn("own", F.floor(F.rand(0) * parts).cast("int"))
+        every = dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+        rows = every.select("key", "part", F.when(F.col("part") == F.col("own"), F.col("e")).alias("e"))
+        by = ["key", "part"]
+    hist = rows.groupBy(*by).agg(F.sort_array(F.collect_list("e")).alias("h"))
+    hist = hist.where(F.size("h") > 0) if parts > 1 else hist
+    return hist.select(*by, _strip("h", fields).alias("events"))
+
+
+def whole_history(
+    histories: DataFrame, order: str = "value", fields: Sequence[str] = EVENT_FIELDS
+) -> DataFrame:
+    """One row per key from the parts of its history, in the order of ``keyed_history``."""
+    joined = histories.groupBy("key").agg(F.flatten(F.collect_list("events")).alias("h"))
+    ordered = F.sort_array(
+        F.transform("h", lambda e: F.struct(whole_number(e[order]).alias(_ORDER), *[e[c].alias(c) for c in fields]))
     )
-    strip = F.transform("h", lambda e: F.struct(*[e[c].alias(c) for c in fields]))
-    return hist.select("key", strip.alias("events"))
+    return joined.select("key", _strip(ordered, fields).alias("events"))
+
+
+def _strip(history: Column | str, fields: Sequence[str]) -> Column:
+    """The events of an ordered list without their order number."""
+    return F.transform(history, lambda e: F.struct(*[e[c].alias(c) for c in fields]))
 
 
 def last_n_schema(fields: Sequence[str] = EVENT_FIELDS) -> StructType:

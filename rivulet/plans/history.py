@@ -5,19 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.state import history_last_n_stream, keyed_history as _keyed_history
+from rivulet.operators.state import history_last_n_stream, keyed_history as _keyed_history, whole_history
 from rivulet.plans.context import JobRun
 from rivulet.streaming import latest_per_key, read_changelog
 
+# Rows that a key's history is kept and emitted in, so that no task handles a frequent key's alone.
+HISTORY_PARTS = 16
+# Events in one state partition, about 100 MB if an event has 2 kB.
+STATE_EVENTS = 50_000
+
 
 def keyed_history(spark: SparkSession, tables: str, key: str = "key", folder: str | None = None) -> DataFrame:
     """Every event of each key, ordered by counter, emitted in update mode when the key gets
     data; the last history per key is returned."""
     run = JobRun(spark, tables, "keyed_history", folder=folder)
-    hist = _keyed_history(run.stream("history_events"), key=key)
+    run.divide_state("history_events", STATE_EVENTS)
+    hist = _keyed_history(run.stream("history_events"), key=key, parts=HISTORY_PARTS)
     spec = run.group.to_changelog("keyed_history", hist, "update")
     run.group.run()
-    return latest_per_key(read_changelog(spark, spec.path, hist.schema), ["key"])
+    log = read_changelog(spark, spec.path, hist.schema)
+    # Only keys and batch numbers are compared and sorted; the events pass by, still in their parts.
+    last = latest_per_key(log.select("key", "part", "batch", F.col("batch").alias("last")), ["key", "part"])
+    last = last.toDF("of_key", "of_part", "last").hint("shuffle_hash")
+    newest = F.col("key").eqNullSafe(F.col("of_key")) & (F.col("part") == F.col("of_part"))
+    newest &= F.col("batch") == F.col("last")
+    return whole_history(log.join(last, newest, "left_semi"))
 
 
 def history_last_n(

@@ -2,7 +2,9 @@
 
 import random
 
-from rivulet.operators.state import history_last_n, history_last_n_stream, keyed_history
+from pyspark.sql import functions as F
+
+from rivulet.operators.state import history_last_n, history_last_n_stream, keyed_history, whole_history
 from rivulet.streaming import QueryGroup, latest_per_key, read_changelog
 
 COLS = ["timestamp", "value", "key", "data1", "data2", "data3"]
@@ -94,3 +96,23 @@ def test_large_counters_beside_a_text_that_is_no_number(spark):
     data = [("t", v, "k", None, None, None) for v in values]
     (got,) = history_last_n(spark.createDataFrame(data, SCHEMA).coalesce(1), n=2).collect()
     assert [e.value for e in got.events] == [str(2**60 + 2), str(2**60 + 3)]
+
+
+def test_a_history_in_parts_is_emitted_whole(spark, scratch):
+    """Made-up events: a key that gets one more event emits all its parts again, each a share of the rows."""
+    data = events()
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(data[:-1], SCHEMA).write.parquet(landing)
+    stream = keyed_history(spark.readStream.schema(SCHEMA).parquet(landing), parts=8)
+    group = QueryGroup(spark, scratch)
+    spec = group.to_changelog("history", stream, "update")
+    group.run()
+    spark.createDataFrame(data[-1:], SCHEMA).write.mode("append").parquet(landing)
+    group.run()
+    log = read_changelog(spark, spec.path, stream.schema)
+    first, second = (log.where(F.col("batch") == b) for b in (0, 1))
+    whole = lambda part: {r.key: [tuple(e) for e in r.events] for r in whole_history(part).collect()}
+    assert whole(first) == {k: v for k, (_, v) in brute(data[:-1]).items()}
+    assert whole(second) == {k: v for k, (_, v) in brute(data).items() if k == data[-1][2]}
+    sizes = [len(r.events) for r in first.where("key = '1'").collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
